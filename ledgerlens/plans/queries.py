@@ -315,3 +315,112 @@ def clean_ledger(spark, data_dir):
 
     out = cleaning_job(spark, raw_lines(spark, data_dir), work_folder(spark, "clean"))
     return out["base"]
+
+
+# --- segmentation ---------------------------------------------------------------
+
+
+def _features_path(data_dir: str) -> str:
+    return _table(data_dir, "feature_export")
+
+
+def _run(spark, data_dir):
+    from ledgerlens.plans.segmentation import run_for
+
+    return run_for(spark, _features_path(data_dir))
+
+
+def model_input(spark, data_dir):
+    from ledgerlens.operators.clustering import model_input as validate
+
+    rows, _ = validate(spark.read.parquet(_features_path(data_dir)))
+    return rows
+
+
+def standardize_rfm(spark, data_dir):
+    return _run(spark, data_dir).z
+
+
+def kmeans_clusters(spark, data_dir, k: int = 3):
+    return _run(spark, data_dir).fit(k).labels.select("customer_id", "cluster")
+
+
+def silhouette_score(spark, data_dir, k: int = 3):
+    return _run(spark, data_dir).silhouette(k)
+
+
+def sampled_silhouette(spark, data_dir, k: int = 3):
+    from ledgerlens.operators.clustering import sampled_silhouette as sampled
+
+    return sampled(_run(spark, data_dir).fit(k).labels, k)
+
+
+def k_sweep(spark, data_dir):
+    return _run(spark, data_dir).k_eval_frame()
+
+
+def select_k(spark, data_dir):
+    best_k, chosen_k = _run(spark, data_dir).chosen()
+    return spark.createDataFrame([(best_k, chosen_k)], "best_k int, chosen_k int")
+
+
+def segment_customers(spark, data_dir):
+    from ledgerlens.plans.segmentation import segmentation_job
+    from ledgerlens.runtime import work_folder
+
+    return segmentation_job(spark, spark.read.parquet(_features_path(data_dir)), work_folder(spark, "segments"))["segments"]
+
+
+def _segments(spark, data_dir):
+    return _run(spark, data_dir).segments()
+
+
+def cluster_sizes(spark, data_dir):
+    from ledgerlens.operators.clustering import cluster_sizes as sizes
+
+    return sizes(_segments(spark, data_dir))
+
+
+def cluster_profile(spark, data_dir):
+    from ledgerlens.operators.clustering import cluster_profile as profile
+
+    return profile(_segments(spark, data_dir))
+
+
+def rfm_box_stats_by_cluster(spark, data_dir):
+    from ledgerlens.operators.clustering import rfm_box_stats
+
+    return rfm_box_stats(_segments(spark, data_dir))
+
+
+def name_clusters(spark, data_dir):
+    return _run(spark, data_dir).names()
+
+
+def segment_summary(spark, data_dir):
+    from ledgerlens.operators.clustering import segment_summary as summary
+
+    return summary(_segments(spark, data_dir))
+
+
+def pca_projection(spark, data_dir):
+    from ledgerlens.operators.clustering import pca_projection as project
+
+    return project(_run(spark, data_dir).z)
+
+
+def pca_variance(spark, data_dir):
+    from ledgerlens.operators.clustering import pca_variance as variance
+
+    a, b, c = variance(_run(spark, data_dir).z)
+    return spark.createDataFrame([(a, b, c)], "pc1_share double, pc2_share double, explained double")
+
+
+def value_histogram(spark, data_dir, bins: int = 30):
+    rows = model_input(spark, data_dir)
+    return profiling.equal_width_histogram(rows, ["recency", "frequency", "monetary"], bins)
+
+
+def density_curve(spark, data_dir, points: int = 200):
+    rows = model_input(spark, data_dir)
+    return profiling.density_curve(rows, ["recency", "frequency", "monetary"], points)
