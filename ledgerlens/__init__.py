@@ -8,3 +8,15 @@ driver except bounded scalars (counts, a handful of centroids, split points).
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so tasks run on workers without it installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -122,10 +122,177 @@ class KMeansResult:
         self.k, self.labels, self.means, self.inertia = k, labels, means, inertia
 
 
-def fit_kmeans(z: DataFrame, k: int, starts: int = 10, seed: int = 42, max_iter: int = 300, parallel: int = 4) -> KMeansResult:
+def _label_col(k: int) -> str:
+    return f"cluster_k{k}"
+
+
+def _means_all(labelled: DataFrame, ks) -> dict[int, np.ndarray]:
+    """Cluster means of every labelling in one aggregation (sum of k rows)."""
+    long = labelled.select(
+        *Z, F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(_label_col(k)).alias("c")) for k in ks])).alias("l")
+    )
+    rows = long.groupBy("l.k", "l.c").agg(*[F.avg(z).alias(z) for z in Z]).collect()
+    means = {k: np.full((k, 3), np.nan) for k in ks}
+    for r in rows:
+        means[r.k][r.c] = [r[z] for z in Z]
+    return means
+
+
+def _inertia_all(labelled: DataFrame, means: dict[int, np.ndarray]) -> dict[int, float]:
+    aggs = []
+    for k, m in means.items():
+        expr = None
+        for j, c in enumerate(m):
+            d = sum((F.col(z) - F.lit(float(c[i]))) ** 2 for i, z in enumerate(Z))
+            term = F.when(F.col(_label_col(k)) == j, d)
+            expr = term if expr is None else F.coalesce(expr, term)
+        aggs.append(F.sum(expr).alias(f"i{k}"))
+    row = labelled.agg(*aggs).first()
+    return {k: float(row[f"i{k}"] or 0.0) for k in means}
+
+
+def fit_kmeans_sweep(z: DataFrame, ks, starts: int = 10, seed: int = 42, max_iter: int = 300, key: str = "customer_id") -> dict[int, KMeansResult]:
+    """For every k, the best of ``starts`` k-means++ starts by inertia, all fitted in shared passes.
+
+    Each k's winner labels the points with its nearest centres; exact Lloyd
+    steps (all k in the same passes) then run until no label changes, so every
+    point's own cluster mean is its nearest mean. ``z`` should be persisted.
+    """
+    from ledgerlens.operators.kmeans import fit_many, lloyd
+
+    ks = list(ks)
+    models = [(k, s) for k in ks for s in range(starts)]
+    fits = fit_many(z, Z, models, seed=seed, max_iter=max_iter, key_col=key)
+    centers = {}
+    for k in ks:
+        cands = [(f["inertia"], s, f) for (kk, s), f in zip(models, fits) if kk == k and f["sizes"] is not None and (f["sizes"] > 0).all()]
+        if not cands:
+            cands = [(f["inertia"], s, f) for (kk, s), f in zip(models, fits) if kk == k]
+        centers[k] = min(cands, key=lambda t: (t[0], t[1]))[2]["centers"]
+    # carry each winner on to a fixed point, so the exact check below rarely moves a label
+    polished = lloyd(z.select(*Z), Z, [centers[k] for k in ks], tol=1e-24, max_iter=max_iter)
+    for k, f in zip(ks, polished):
+        if f["sizes"] is not None and (f["sizes"] > 0).all():
+            centers[k] = f["centers"]
+    labelled = freeze(z.select(key, *Z, *[nearest(centers[k]).alias(_label_col(k)) for k in ks]))
+    for _ in range(50):
+        means = _means_all(labelled, ks)
+        usable = [k for k in ks if not np.isnan(means[k]).any()]
+        relabelled = freeze(
+            labelled.select(
+                key, *Z,
+                *[(nearest(means[k]) if k in usable else F.col(_label_col(k))).alias(_label_col(k)) for k in ks],
+                *[F.col(_label_col(k)).alias(f"_old{k}") for k in ks],
+            )
+        )
+        changed = F.lit(False)
+        for k in ks:
+            changed = changed | (F.col(_label_col(k)) != F.col(f"_old{k}"))
+        moved = relabelled.where(changed).limit(1).count()
+        labelled = relabelled.drop(*[f"_old{k}" for k in ks])
+        if not moved:
+            break
+    means = _means_all(labelled, ks)
+    inertias = _inertia_all(labelled, means)
+    out = {}
+    for k in ks:
+        labels = labelled.select(key, *Z, F.col(_label_col(k)).alias("cluster"))
+        out[k] = KMeansResult(k, labels, means[k], inertias[k])
+    out["_labelled"] = labelled
+    return out
+
+
+def fit_kmeans(z: DataFrame, k: int, starts: int = 10, seed: int = 42, max_iter: int = 300) -> KMeansResult:
+    """Best of ``starts`` k-means++ starts for one k (see :func:`fit_kmeans_sweep`)."""
+    return fit_kmeans_sweep(z, [k], starts, seed, max_iter)[k]
+
+
+def _silhouette_partials_multi(anchors: np.ndarray, anchor_labels: np.ndarray, ks: list[int], block: int = 1024):
+    """Per task: for each labelling, per anchor and cluster, summed distances; plus cluster counts."""
+
+    def fn(batches):
+        import pandas as pd
+
+        a = anchors
+        sums = {k: np.zeros((len(a), k)) for k in ks}
+        counts = {k: np.zeros(k) for k in ks}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pts = pdf[Z].to_numpy(dtype=float)
+            labs = {k: pdf[f"cluster_k{k}"].to_numpy(dtype=np.int64) for k in ks}
+            for k in ks:
+                counts[k] += np.bincount(labs[k], minlength=k)[:k]
+            for s0 in range(0, len(pts), block):
+                p = pts[s0 : s0 + block]
+                for t in range(0, len(a), block):
+                    d = np.sqrt(((a[t : t + block, None, :] - p[None, :, :]) ** 2).sum(axis=2))
+                    for k in ks:
+                        lb = labs[k][s0 : s0 + block]
+                        for j in range(k):
+                            m = lb == j
+                            if m.any():
+                                sums[k][t : t + block, j] += d[:, m].sum(axis=1)
+        frames = []
+        for k in ks:
+            frames.append(
+                pd.DataFrame(
+                    {
+                        "k": k,
+                        "_a": np.repeat(np.arange(len(a)), k),
+                        "cluster_to": np.tile(np.arange(k), len(a)),
+                        "dsum": sums[k].ravel(),
+                        "cnt": np.tile(counts[k], len(a)),
+                    }
+                )
+            )
+        yield pd.concat(frames, ignore_index=True)
+
+    return fn
+
+
+def silhouettes_all(labelled: DataFrame, ks, key: str = "customer_id", anchors: DataFrame | None = None) -> DataFrame:
+    """Euclidean silhouette of every anchor for several labellings (columns ``cluster_k<k>``) in one pass.
+
+    Anchors default to all points, which must stay within the exact limit.
+    One distance block per task serves every labelling.
+    """
+    ks = list(ks)
+    if anchors is None:
+        n = labelled.count()
+        if n > EXACT_SILHOUETTE_LIMIT:
+            raise ValueError(f"{n} points exceed the exact silhouette limit {EXACT_SILHOUETTE_LIMIT}; use sampled_silhouette")
+        anchors = labelled
+    arows = anchors.select(key, *Z, *[_label_col(k) for k in ks]).orderBy(key).collect()
+    arr = np.array([[r[z] for z in Z] for r in arows], dtype=float).reshape(-1, 3)
+    labs = np.array([[r[_label_col(k)] for k in ks] for r in arows], dtype=np.int64).reshape(-1, len(ks))
+    spark = labelled.sparkSession
+    meta = spark.createDataFrame(
+        [(k, i, r[key], int(labs[i, j])) for j, k in enumerate(ks) for i, r in enumerate(arows)],
+        f"k int, _a long, {key} long, cluster int",
+    )
+    schema = "k int, _a long, cluster_to long, dsum double, cnt double"
+    parts = labelled.select(*Z, *[_label_col(k) for k in ks]).mapInPandas(_silhouette_partials_multi(arr, labs, ks), schema)
+    tot = parts.groupBy("k", "_a", "cluster_to").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
+    j = tot.join(F.broadcast(meta), ["k", "_a"])
+    own = F.col("cluster_to") == F.col("cluster")
+    per = j.groupBy("k", "_a", key, "cluster").agg(
+        F.max(F.when(own, F.col("dsum"))).alias("own_sum"),
+        F.max(F.when(own, F.col("cnt"))).alias("own_n"),
+        F.min(F.when(~own & (F.col("cnt") > 0), F.col("dsum") / F.col("cnt"))).alias("b"),
+    )
+    a = F.when(F.col("own_n") > 1, F.col("own_sum") / (F.col("own_n") - 1)).otherwise(F.lit(0.0))
+    out = per.select("k", key, "cluster", a.alias("a"), "b", "own_n")
+    sil = F.when((F.col("own_n") <= 1) | F.col("b").isNull(), F.lit(0.0)).otherwise(
+        F.try_divide(F.col("b") - F.col("a"), F.greatest(F.col("a"), F.col("b")))
+    )
+    return out.select("k", key, "cluster", "a", "b", F.coalesce(sil, F.lit(0.0)).alias("s"))
+
+
+def fit_kmeans_mllib(z: DataFrame, k: int, starts: int = 10, seed: int = 42, max_iter: int = 300, parallel: int = 4) -> KMeansResult:
     """Best of ``starts`` MLlib k-means runs by inertia, then exact refinement.
 
-    ``z`` must hold the key and the three z columns and should be persisted.
+    One model per fit; useful to cross-check the batched fitter.
     """
     data = _assemble(z)
 

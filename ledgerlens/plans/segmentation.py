@@ -34,19 +34,30 @@ class SegmentationRun:
         self.input = freeze(model_rows)
         self.z = freeze(cl.standardize(self.input)).persist(StorageLevel.MEMORY_AND_DISK)
         self._fits: dict[int, cl.KMeansResult] = {}
+        self._labelled: list[tuple[list[int], DataFrame]] = []
         self._sil: dict[int, DataFrame] = {}
         self._lock = threading.RLock()
 
     def fit(self, k: int) -> cl.KMeansResult:
+        """The fit at ``k``; the first request fits the whole sweep in shared passes."""
         with self._lock:
             if k not in self._fits:
-                self._fits[k] = cl.fit_kmeans(self.z, k, self.starts, self.seed)
+                ks = [x for x in self.ks if x not in self._fits] if k in self.ks else [k]
+                fits = cl.fit_kmeans_sweep(self.z, ks, self.starts, self.seed)
+                self._labelled.append((ks, fits.pop("_labelled")))
+                self._fits.update(fits)
             return self._fits[k]
 
     def silhouette(self, k: int) -> DataFrame:
+        """Exact per-customer silhouette at ``k``; all k of a sweep are scored in one pass."""
         with self._lock:
             if k not in self._sil:
-                self._sil[k] = freeze(cl.silhouette(self.fit(k).labels, k))
+                self.fit(k)
+                ks, labelled = next((ks, lab) for ks, lab in self._labelled if k in ks)
+                todo = [x for x in ks if x not in self._sil]
+                allk = freeze(cl.silhouettes_all(labelled, todo))
+                for x in todo:
+                    self._sil[x] = allk.where(F.col("k") == x).drop("k")
             return self._sil[k]
 
     def k_eval(self) -> list[tuple[int, float, float]]:

@@ -1,8 +1,8 @@
 """Session-level helpers shared by the operators.
 
-Lineage is cut with reliable checkpoints in the folder the session names in
+Lineage is cut by writing Parquet tables in the folder the session names in
 ``spark.checkpoint.dir``; results that must stay fixed across several actions
-(range-partition ids, sampled split points) are checkpointed before reuse.
+(range-partition ids, sampled split points) are frozen there before reuse.
 """
 
 from __future__ import annotations
@@ -47,9 +47,16 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Reliable, eager checkpoint: fixes nondeterministic columns and survives executor loss."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
+
+    Like a reliable checkpoint it cuts the lineage, fixes nondeterministic
+    columns (partition ids, sampled range bounds) and survives executor loss,
+    but it stores columns compressed instead of serialised rows.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, "frozen")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
