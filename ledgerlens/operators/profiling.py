@@ -337,9 +337,11 @@ def spearman_matrix(analysis: DataFrame, cols: list[str] = NUMERIC_COLUMNS) -> D
 
     Average ranks are computed per row set: all rows for columns without nulls,
     and rows where the nullable columns of the pair are present otherwise (so
-    pairs with customer_id leave guests out). All (row set, column) value counts
-    are ranked in one grouped pass; ranks are attached by value, then one
-    aggregation gives every pair's Pearson correlation of ranks.
+    pairs with customer_id leave guests out). Average ranks of a row set of n
+    rows always have mean (n + 1) / 2, so with centred ranks c the correlation is
+    sum(c_a c_b) / sqrt(sum(c_a^2) sum(c_b^2)): the squared sums come from the
+    small (value, count) rank tables and one pass over the lines adds the cross
+    products of every pair.
     """
     base = freeze(analysis.select(*[F.when(~_is_missing(analysis, c), F.col(c).cast("double")).alias(c) for c in cols]))
     null_counts = base.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first().asDict()
@@ -361,38 +363,52 @@ def spearman_matrix(analysis: DataFrame, cols: list[str] = NUMERIC_COLUMNS) -> D
     for c in cols:
         needed.setdefault((row_set(c, c), c), len(needed))
 
-    counts = None
-    for (s, c), t in needed.items():
-        part = (
-            base.where(present(s) & F.col(c).isNotNull())
-            .groupBy(F.col(c).alias("_v"))
-            .agg(F.count(F.lit(1)).alias("_w"))
-            .select(F.lit(t).alias("_t"), "_v", "_w")
-        )
-        counts = part if counts is None else counts.unionByName(part)
+    # one pass: every line contributes its value to each rank table whose row set it belongs to
+    entries = F.array(
+        *[F.when(present(s) & F.col(c).isNotNull(), F.struct(F.lit(t).alias("_t"), F.col(c).alias("_v"))) for (s, c), t in needed.items()]
+    )
+    counts = (
+        base.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
+        .groupBy("e._t", "e._v")
+        .agg(F.count(F.lit(1)).alias("_w"))
+    )
     ranks = ordered_positions(counts, ["_v"], weight="_w", group_by=["_t"])
-    ranks = ranks.select("_t", "_v", (F.col("_pos") + (F.col("_w") + 1) / 2.0).alias("_r"))
-
+    centred = F.col("_pos") + (F.col("_w") + 1) / 2.0 - (F.col("_total") + 1) / 2.0
+    ranks = freeze(ranks.select("_t", "_v", "_w", "_total", centred.alias("_c")))
+    spread = {
+        r["_t"]: (r["ss"], r["n"])
+        for r in ranks.groupBy("_t").agg(F.sum(F.col("_w") * F.col("_c") * F.col("_c")).alias("ss"), F.max("_total").alias("n")).collect()
+    }
+
+    lookup = broadcast_if_small(ranks.select("_t", "_v", "_c"))
     ranked = base
     for (s, c), t in needed.items():
-        table = ranks.where(F.col("_t") == t).select(F.col("_v").alias(f"_v{t}"), F.col("_r").alias(f"_r{t}"))
-        ranked = ranked.join(broadcast_if_small(table), F.col(c) == F.col(f"_v{t}"), "left").drop(f"_v{t}")
+        table = lookup.select(F.col("_t").alias(f"_t{t}"), F.col("_v").alias(f"_v{t}"), F.col("_c").alias(f"_c{t}"))
+        cond = (F.col(c) == F.col(f"_v{t}")) & (F.col(f"_t{t}") == F.lit(t))
+        ranked = ranked.join(table, cond, "left").drop(f"_v{t}", f"_t{t}")
 
-    pairs = []
-    for a in cols:
-        s = row_set(a, a)
-        ra = F.when(present(s) & F.col(a).isNotNull(), F.col(f"_r{needed[(s, a)]}"))
-        pairs.append((a, a, F.when(F.stddev_pop(ra) > 0, F.lit(1.0))))
-    for a, b in combinations(cols, 2):
+    pairs = list(combinations(cols, 2))
+    sums = []
+    for i, (a, b) in enumerate(pairs):
         s = row_set(a, b)
         ok = present(s) & F.col(a).isNotNull() & F.col(b).isNotNull()
-        ra, rb = F.when(ok, F.col(f"_r{needed[(s, a)]}")), F.when(ok, F.col(f"_r{needed[(s, b)]}"))
-        rho = F.try_divide(F.covar_pop(ra, rb), F.stddev_pop(ra) * F.stddev_pop(rb))
-        pairs.append((a, b, F.when(F.count(ra) >= 2, rho)))
-    one = ranked.agg(*[r.alias(f"p{i}") for i, (_, _, r) in enumerate(pairs)])
-    entries = []
-    for i, (a, b, _) in enumerate(pairs):
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"p{i}").alias("rho")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"p{i}").alias("rho")))
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+        sums.append(F.sum(F.when(ok, F.col(f"_c{needed[(s, a)]}") * F.col(f"_c{needed[(s, b)]}"))).alias(f"p{i}"))
+    row = ranked.agg(*sums).first()
+
+    def rho(a: str, b: str, cross) -> float | None:
+        s = row_set(a, b)
+        ss_a, n = spread.get(needed[(s, a)], (0.0, 0))
+        ss_b, _ = spread.get(needed[(s, b)], (0.0, 0))
+        if not n or n < 2 or not ss_a or not ss_b or cross is None:
+            return None
+        return float(cross) / float(np.sqrt(ss_a * ss_b))
+
+    out = []
+    for a in cols:
+        s = row_set(a, a)
+        ss, n = spread.get(needed[(s, a)], (0.0, 0))
+        out.append((a, a, 1.0 if n and n >= 2 and ss else None))
+    for i, (a, b) in enumerate(pairs):
+        r = rho(a, b, row[f"p{i}"])
+        out += [(a, b, r), (b, a, r)]
+    return analysis.sparkSession.createDataFrame(out, "col_a string, col_b string, rho double")

@@ -37,20 +37,37 @@ def _running_before(weight: str):
     return fn
 
 
+#: Tables up to this many rows are ordered with a window in one task per group.
+SMALL_SORT_ROWS = 1_000_000
+
+
 def ordered_positions(
     df: DataFrame,
     order_by: list[str],
     weight: str | None = None,
     group_by: list[str] | tuple = (),
     partitions: int | None = None,
+    small_rows: int = SMALL_SORT_ROWS,
 ) -> DataFrame:
     """Add ``_pos`` (rows, or summed ``weight``, strictly before the row within its
     group in the order ``order_by``) and ``_total`` (the group's size).
 
     ``order_by`` must give a total order within each group; ``group_by`` columns
-    must be non-null.
+    must be non-null. The input is frozen and counted first: a table of at most
+    ``small_rows`` rows is ordered by a window (one task per group, bounded by that
+    count); a larger one is range-partitioned and numbered in parallel.
     """
     group_by = list(group_by)
+    df = freeze(df)
+    if df.count() <= small_rows:
+        w = F.col(weight) if weight else F.lit(1)
+        in_group = Window.partitionBy(*group_by) if group_by else Window.partitionBy(F.lit(0))
+        before = in_group.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select(
+            "*",
+            F.coalesce(F.sum(w).over(before), F.lit(0)).cast("long").alias("_pos"),
+            F.sum(w).over(in_group).cast("long").alias("_total"),
+        )
     spark = df.sparkSession
     n_parts = partitions or shuffle_partitions(spark)
     keys = group_by + list(order_by)
