@@ -256,3 +256,67 @@ def segment_monthly_revenue(lines: DataFrame, features: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
     )
+
+
+def country_revenue_share(analysis: DataFrame) -> DataFrame:
+    """Net revenue per non-null country and its percent of all such revenue (countries are few)."""
+    g = analysis.where(F.col("country").isNotNull()).groupBy("country").agg(F.sum("revenue").alias("revenue"))
+    total = F.sum("revenue").over(Window.partitionBy(F.lit(0)))
+    return g.select("country", "revenue", (100 * F.col("revenue") / total).alias("share_pct"))
+
+
+def ledger_summary(raw: DataFrame, analysis: DataFrame, base: DataFrame) -> DataFrame:
+    """One-row summary of the ledger before and after cleaning.
+
+    Raw counts (rows, guests, missing descriptions, surplus duplicate copies,
+    negative quantities and prices, zero prices), the cleaned base ledger (rows,
+    customers, first and last time, months covered, share of returns), the top
+    country's share of revenue and the peak month - each from one aggregation.
+    """
+    spark = raw.sparkSession
+    r = raw.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(F.col("customer_id").isNull()).alias("missing_customer"),
+        F.count_if(F.col("description").isNull()).alias("missing_description"),
+        F.count_if(F.col("quantity") < 0).alias("negative_quantity"),
+        F.count_if(F.col("price") < 0).alias("negative_price"),
+        F.count_if(F.col("price") == 0).alias("zero_price"),
+    ).first()
+    distinct_raw = raw.select(*raw.columns).distinct().count()
+    b = base.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.min("invoice_date").alias("first"),
+        F.max("invoice_date").alias("last"),
+        F.count_distinct("year", "month").alias("months"),
+        F.count_if(F.col("quantity") < 0).alias("neg"),
+    ).first()
+    top = country_revenue_share(analysis).orderBy(F.desc("revenue"), F.asc("country")).first()
+    peak = revenue_by_month(analysis).orderBy(F.desc("revenue"), F.asc("year"), F.asc("month")).first()
+    row = (
+        r["raw_rows"],
+        r["missing_customer"],
+        r["missing_customer"] / r["raw_rows"] * 100 if r["raw_rows"] else None,
+        r["missing_description"],
+        r["raw_rows"] - distinct_raw,
+        r["negative_quantity"],
+        r["negative_price"],
+        r["zero_price"],
+        b["rows"],
+        b["customers"],
+        b["first"],
+        b["last"],
+        b["months"],
+        b["neg"] / b["rows"] * 100 if b["rows"] else None,
+        top["country"] if top else None,
+        top["share_pct"] if top else None,
+        peak["year_month"] if peak else None,
+        peak["revenue"] if peak else None,
+    )
+    schema = (
+        "raw_rows bigint, missing_customer bigint, missing_customer_pct double, missing_description bigint, "
+        "duplicate_rows bigint, negative_quantity bigint, negative_price bigint, zero_price bigint, cleaned_rows bigint, "
+        "customers bigint, first_invoice timestamp_ntz, last_invoice timestamp_ntz, months bigint, "
+        "negative_quantity_pct double, top_country string, top_country_share_pct double, peak_month string, peak_month_revenue double"
+    )
+    return spark.createDataFrame([row], schema)

@@ -424,3 +424,16 @@ def value_histogram(spark, data_dir, bins: int = 30):
 def density_curve(spark, data_dir, points: int = 200):
     rows = model_input(spark, data_dir)
     return profiling.density_curve(rows, ["recency", "frequency", "monetary"], points)
+
+
+# --- summaries ------------------------------------------------------------------
+
+
+def country_revenue_share(spark, data_dir):
+    return reports.country_revenue_share(_analysis(spark, data_dir))
+
+
+def ledger_summary(spark, data_dir):
+    raw = raw_lines(spark, data_dir)
+    analysis = freeze(cleaning.analysis_lines(raw))
+    return reports.ledger_summary(raw, analysis, cleaning.base_ledger(analysis))

@@ -447,6 +447,29 @@ SELECT grid.column_name, point_no, x,
 FROM grid JOIN long USING (column_name) GROUP BY grid.column_name, point_no, x, n, h"""
 
 
+COUNTRY_REVENUE_SHARE_SQL = f"""WITH {ANALYSIS_CTE},
+g AS (SELECT country, sum(revenue) AS revenue FROM analysis WHERE country IS NOT NULL GROUP BY 1)
+SELECT country, revenue, 100 * revenue / sum(revenue) OVER () AS share_pct FROM g"""
+
+LEDGER_SUMMARY_SQL = f"""WITH {ANALYSIS_CTE},
+r AS (SELECT count(*) AS raw_rows, count(*) FILTER (WHERE customer_id IS NULL) AS missing_customer,
+             count(*) FILTER (WHERE description IS NULL) AS missing_description,
+             count(*) FILTER (WHERE quantity < 0) AS negative_quantity, count(*) FILTER (WHERE price < 0) AS negative_price,
+             count(*) FILTER (WHERE price = 0) AS zero_price FROM invoice_lines),
+d AS (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM invoice_lines)),
+b AS (SELECT count(*) AS rows, count(DISTINCT customer_id) AS customers, min(invoice_date) AS first, max(invoice_date) AS last,
+             count(DISTINCT (year, month)) AS months, count(*) FILTER (WHERE quantity < 0) AS neg FROM base),
+c AS (SELECT country, sum(revenue) AS revenue FROM analysis WHERE country IS NOT NULL GROUP BY 1),
+top AS (SELECT country, 100 * revenue / (SELECT sum(revenue) FROM c) AS share FROM c ORDER BY revenue DESC, country LIMIT 1),
+m AS (SELECT printf('%04d-%02d', year, month) AS ym, sum(revenue) AS revenue FROM analysis GROUP BY year, month),
+peak AS (SELECT ym, revenue FROM m ORDER BY revenue DESC, ym LIMIT 1)
+SELECT raw_rows, missing_customer, missing_customer * 100.0 / raw_rows AS missing_customer_pct, missing_description,
+       raw_rows - distinct_rows AS duplicate_rows, negative_quantity, negative_price, zero_price, rows AS cleaned_rows,
+       customers, first AS first_invoice, last AS last_invoice, months, neg * 100.0 / rows AS negative_quantity_pct,
+       top.country AS top_country, top.share AS top_country_share_pct, peak.ym AS peak_month, peak.revenue AS peak_month_revenue
+FROM r, d, b, top, peak"""
+
+
 def all_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result the SQL fully states."""
     return {
@@ -506,4 +529,6 @@ def all_sql() -> dict[str, str]:
         "standardize_rfm": STANDARDIZE_RFM_SQL,
         "value_histogram": VALUE_HISTOGRAM_SQL,
         "density_curve": DENSITY_CURVE_SQL,
+        "country_revenue_share": COUNTRY_REVENUE_SHARE_SQL,
+        "ledger_summary": LEDGER_SUMMARY_SQL,
     }
