@@ -39,3 +39,8 @@ def add_calendar_parts(df: DataFrame, ts: str = "invoice_date") -> DataFrame:
         weekday_name(t).alias("day_of_week"),
         F.to_date(t).alias("date"),
     )
+
+
+def parse_timestamp(text: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Parse text to a zoneless timestamp; text that does not match the format raises."""
+    return F.to_timestamp_ntz(text, F.lit(fmt))

@@ -33,10 +33,28 @@ def revenue_by_month(analysis: DataFrame) -> DataFrame:
     return g.select("year", "month", label.alias("year_month"), "revenue")
 
 
-def revenue_month_pivot(by_month: DataFrame) -> DataFrame:
-    """Year x month matrix m01..m12; an absent month is null, not 0."""
-    p = by_month.groupBy("year").pivot("month", list(range(1, 13))).agg(F.first("revenue"))
-    return p.select("year", *[F.col(str(m)).cast("double").alias(f"m{m:02d}") for m in range(1, 13)])
+def pivot_wide(df: DataFrame, index: str, columns: str, value: str, keys: list, label: str = "{}") -> DataFrame:
+    """One row per ``index`` value and one column per listed ``keys`` value of ``columns``.
+
+    The input holds at most one row per (index, key) - e.g. monthly revenue or a
+    month-over-month change - so each cell is that row's value, null when absent.
+    """
+    p = df.groupBy(index).pivot(columns, list(keys)).agg(F.first(value))
+    return p.select(index, *[F.col(str(k)).alias(label.format(k)) for k in keys])
+
+
+def revenue_month_pivot(by_month: DataFrame, value: str = "revenue") -> DataFrame:
+    """Year x month matrix m01..m12 of ``value`` (revenue, mom_pct or yoy_pct); absent months are null, not 0."""
+    p = pivot_wide(by_month, "year", "month", value, list(range(1, 13)), "m{:02d}")
+    return p.select("year", *[F.col(f"m{m:02d}").cast("double") for m in range(1, 13)])
+
+
+def weekday_pivot(stats: DataFrame, value: str = "median") -> DataFrame:
+    """Year x weekday matrix (Monday first) of a weekday statistic such as the median or line count."""
+    from ledgerlens.functions.calendar import WEEKDAYS
+
+    p = stats.groupBy("year").pivot("weekday_no", list(range(1, 8))).agg(F.first(value))
+    return p.select("year", *[F.col(str(i + 1)).alias(d) for i, d in enumerate(WEEKDAYS)])
 
 
 def revenue_day_pivot(analysis: DataFrame) -> DataFrame:

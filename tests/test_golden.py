@@ -37,3 +37,14 @@ def test_sub_cent_price_keeps_revenue_rounding(spark):
     assert row.price == Decimal("0.00") and row.revenue == Decimal("0.00")
     lines = cleaning.customer_lines(base).where("invoice = '100007'").first()
     assert lines.revenue == Decimal("0.00")
+
+
+def test_month_pivots(spark):
+    from ledgerlens.operators import reports
+
+    a = cleaning.analysis_lines(golden_raw(spark))
+    bm = reports.revenue_by_month(a)
+    wide = {r.year: r for r in reports.revenue_month_pivot(bm).collect()}
+    assert wide[2011].m01 == 10.0 and wide[2011].m02 is None and wide[2010].m12 == 15.0
+    mom = reports.revenue_month_pivot(reports.revenue_mom(bm), "mom_pct")
+    assert {r.year for r in mom.collect()} == {2010, 2011}

@@ -73,3 +73,12 @@ def test_non_products_and_anomalies(spark):
     rules = [r.rule for r in cleaning.anomaly_rows(golden_raw(spark), "POST").collect()]
     assert rules.count("guest") == 2 and rules.count("invalid_cancellation") == 1 and rules.count("stock_code") == 1
     assert rules.count("zero_price") == 1 and rules.count("negative_price") == 1 and rules.count("negative_quantity") == 2
+
+
+def test_load_extracts_batch_report(spark, scratch):
+    rows = [_line(1, 1), _line(2, 1, quantity="x"), _line(2, 2), _line(3, 1, price="9.99"), _line(4, 1, month="13.5")]
+    df = spark.createDataFrame(rows, EXTRACT_SCHEMA)
+    report = extracts.load_extracts(spark, df, scratch, "raw_batch", "base_retail")
+    assert report["rejected"] == {2: 1, 4: 1}
+    assert report["published"]["extract_id"] == 3
+    assert [r.price for r in spark.table("raw_batch.base_retail").collect()] == [Decimal("9.99")]
