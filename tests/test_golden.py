@@ -48,3 +48,14 @@ def test_month_pivots(spark):
     assert wide[2011].m01 == 10.0 and wide[2011].m02 is None and wide[2010].m12 == 15.0
     mom = reports.revenue_month_pivot(reports.revenue_mom(bm), "mom_pct")
     assert {r.year for r in mom.collect()} == {2010, 2011}
+
+
+def test_distributed_and_windowed_scores_agree(spark, data_dir):
+    import os
+
+    lines = cleaning.customer_lines(cleaning.base_ledger(cleaning.analysis_lines(
+        spark.read.parquet(os.path.join(data_dir, "sf0.01", "invoice_lines.parquet")))))
+    feats = features.customer_features(lines)
+    small = features.ntile_scores(features.ranked_metrics(feats)).select("customer_id", "recency_score", "frequency_score", "monetary_score")
+    large = features.ntile_scores(features.ranked_metrics(feats, small_rows=0)).select("customer_id", "recency_score", "frequency_score", "monetary_score")
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
