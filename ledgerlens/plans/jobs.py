@@ -63,3 +63,56 @@ def feature_job(spark: SparkSession, raw: DataFrame, root: str, run_checks: bool
         checks.assert_unique(feats, "customer_id")
     result["csv_path"] = export_csv(feats, os.path.join(root, "features_csv"))
     return result
+
+
+def reports_job(spark: SparkSession, raw: DataFrame, root: str) -> dict:
+    """Every ledger report from one cleaned analysis table.
+
+    The analysis ledger is computed once (one de-duplication shuffle) and
+    written partitioned by year; each report then reads that table, so a year
+    filter prunes partitions and no report repeats the cleaning. Returns report
+    name -> path of its Parquet table.
+    """
+    from ledgerlens.operators import profiling, reports
+
+    analysis_path = write_table(cleaning.analysis_lines(raw), os.path.join(root, "analysis"), ["year"])
+    analysis = spark.read.parquet(analysis_path).select(*cleaning.ANALYSIS_COLUMNS)
+    by_month_path = write_table(reports.revenue_by_month(analysis), os.path.join(root, "revenue_by_month"))
+    by_month = spark.read.parquet(by_month_path)
+    by_country_path = write_table(reports.customers_by_country(analysis), os.path.join(root, "customers_by_country"))
+    by_country = spark.read.parquet(by_country_path)
+    builders = {
+        "revenue_by_year": lambda: reports.revenue_by_year(analysis),
+        "revenue_month_pivot": lambda: reports.revenue_month_pivot(by_month),
+        "revenue_mom": lambda: reports.revenue_mom(by_month),
+        "revenue_yoy": lambda: reports.revenue_yoy(by_month),
+        "revenue_day_pivot": lambda: reports.revenue_day_pivot(analysis),
+        "months_per_year": lambda: reports.months_per_year(analysis),
+        "weekday_line_stats": lambda: reports.weekday_line_stats(analysis),
+        "countries_top_with_others": lambda: reports.countries_top_with_others(by_country),
+        "country_revenue_share": lambda: reports.country_revenue_share(analysis),
+        "top_products_per_year": lambda: reports.top_products_per_year(analysis),
+        "top_customers": lambda: reports.top_customers(analysis),
+        "top_countries_per_year": lambda: reports.top_countries_per_year(analysis),
+        "customer_revenue_summary": lambda: reports.customer_revenue_summary(analysis),
+        "negative_revenue_customers": lambda: reports.negative_revenue_customers(analysis),
+        "priciest_items": lambda: reports.priciest_items(analysis),
+        "extreme_lines": lambda: reports.extreme_lines(analysis),
+        "numeric_summary": lambda: profiling.numeric_summary(analysis),
+        "iqr_outliers": lambda: profiling.iqr_outliers(analysis),
+        "quantity_box_stats_by_year": lambda: profiling.quantity_box_stats_by_year(analysis),
+        "log_magnitude_histogram": lambda: profiling.log_magnitude_histogram(analysis),
+        "spearman_matrix": lambda: profiling.spearman_matrix(analysis),
+        "guest_breakdown": lambda: reports.guest_breakdown(raw),
+        "price_anomaly_descriptions": lambda: reports.price_anomaly_descriptions(raw),
+        "column_profile": lambda: profiling.column_profile(raw),
+        "categorical_profile": lambda: profiling.categorical_profile(raw),
+        "missingness_by_month": lambda: profiling.missingness_by_month(raw),
+        "sign_audit": lambda: profiling.sign_audit(raw),
+        "duplicate_count": lambda: profiling.duplicate_count(raw),
+        "cleaning_funnel": lambda: profiling.cleaning_funnel(raw),
+    }
+    paths = {"analysis": analysis_path, "revenue_by_month": by_month_path, "customers_by_country": by_country_path}
+    for name, build in builders.items():
+        paths[name] = write_table(build(), os.path.join(root, name))
+    return paths
