@@ -272,7 +272,8 @@ def silhouettes_all(labelled: DataFrame, ks, key: str = "customer_id", anchors:
         f"k int, _a long, {key} long, cluster int",
     )
     schema = "k int, _a long, cluster_to long, dsum double, cnt double"
-    parts = labelled.select(*Z, *[_label_col(k) for k in ks]).mapInPandas(_silhouette_partials_multi(arr, labs, ks), schema)
+    points = _spread(labelled.select(*Z, *[_label_col(k) for k in ks]))
+    parts = points.mapInPandas(_silhouette_partials_multi(arr, labs, ks), schema)
     tot = parts.groupBy("k", "_a", "cluster_to").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
     j = tot.join(F.broadcast(meta), ["k", "_a"])
     own = F.col("cluster_to") == F.col("cluster")
@@ -348,7 +349,7 @@ def silhouette_for_anchors(labelled: DataFrame, anchors: DataFrame, k: int, key:
         [(i, r[key], r["cluster"]) for i, r in enumerate(arows)], f"_a long, {key} long, cluster int"
     )
     schema = "_a long, cluster_to long, dsum double, cnt double"
-    parts = labelled.select("cluster", *Z).mapInPandas(_silhouette_partials(arr, k), schema)
+    parts = _spread(labelled.select("cluster", *Z)).mapInPandas(_silhouette_partials(arr, k), schema)
     tot = parts.groupBy("_a", "cluster_to").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
     j = tot.join(F.broadcast(meta), "_a")
     own = F.col("cluster_to") == F.col("cluster")
@@ -365,6 +366,16 @@ def silhouette_for_anchors(labelled: DataFrame, anchors: DataFrame, k: int, key:
     return out.select(key, "cluster", "a", "b", F.coalesce(s, F.lit(0.0)).alias("s"))
 
 
+#: Points scored per task in a silhouette pass: bounds each task's work and its anchors x k output.
+SILHOUETTE_POINTS_PER_TASK = 10_000
+
+
+def _spread(points: DataFrame) -> DataFrame:
+    """Spread the points evenly over ceil(n / SILHOUETTE_POINTS_PER_TASK) tasks."""
+    n = points.count()
+    return points.repartition(max(1, math.ceil(n / SILHOUETTE_POINTS_PER_TASK)))
+
+
 #: Largest point count for the exact all-pairs silhouette; above it use :func:`sampled_silhouette`.
 EXACT_SILHOUETTE_LIMIT = 50_000
 
