@@ -154,27 +154,30 @@ class CustomerRfmSink:
         lines = cleaning.customer_lines(lines)
         per_invoice = lines.groupBy("customer_id", "invoice").agg(
             F.max("invoice_date").alias("last"), F.sum("revenue").alias("net")
-        ).persist()
+        )
+        try:
+            seen = (
+                spark.read.parquet(self.registry)
+                .where(F.col("batch") < batch_id)
+                .select("customer_id", "invoice", F.lit(True).alias("_seen"))
+            )
+            flagged = per_invoice.join(seen, ["customer_id", "invoice"], "left")
+        except AnalysisException:
+            flagged = per_invoice.withColumn("_seen", F.lit(None).cast("boolean"))
+        flagged = flagged.withColumn("_new", F.col("_seen").isNull()).persist()
         try:
-            try:
-                seen = spark.read.parquet(self.registry).where(F.col("batch") < batch_id).select("customer_id", "invoice")
-                fresh = per_invoice.join(seen, ["customer_id", "invoice"], "left_anti")
-            except AnalysisException:
-                fresh = per_invoice
-            fresh.select("customer_id", "invoice").write.mode("overwrite").parquet(
+            flagged.where("_new").select("customer_id", "invoice").write.mode("overwrite").parquet(
                 os.path.join(self.registry, f"batch={batch_id}")
             )
-            new_counts = spark.read.parquet(os.path.join(self.registry, f"batch={batch_id}")).groupBy("customer_id").agg(
-                F.count(F.lit(1)).alias("new_invoices")
+            delta = flagged.groupBy("customer_id").agg(
+                F.max("last").alias("d_last"), F.sum("net").alias("d_net"), F.count_if("_new").alias("new_invoices")
             )
-            delta = per_invoice.groupBy("customer_id").agg(F.max("last").alias("d_last"), F.sum("net").alias("d_net"))
-            delta = delta.join(new_counts, "customer_id", "left")
             prev = _latest_version(spark, self.log, batch_id)
             if prev is None:
                 merged = delta.select(
                     "customer_id",
                     F.col("d_last").alias("last_purchase_date"),
-                    F.coalesce("new_invoices", F.lit(0)).cast("bigint").alias("frequency"),
+                    F.col("new_invoices").cast("bigint").alias("frequency"),
                     F.col("d_net").cast(REVENUE_TYPE).alias("monetary"),
                 )
             else:
@@ -189,7 +192,7 @@ class CustomerRfmSink:
             merged.write.mode("overwrite").parquet(self.snapshot(batch_id))
             _commit(spark, self.log, batch_id)
         finally:
-            per_invoice.unpersist()
+            flagged.unpersist()
 
     def current(self, spark: SparkSession) -> DataFrame:
         """Customer table of the last committed batch, with recency against its latest line."""
