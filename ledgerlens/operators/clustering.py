@@ -10,6 +10,7 @@ the driver.
 
 from __future__ import annotations
 
+import logging
 import math
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,6 +24,8 @@ from pyspark.sql import types as T
 from ledgerlens.functions.scoring import CLUSTER_NAMES
 from ledgerlens.runtime import freeze
 
+log = logging.getLogger("ledgerlens.segmentation")
+
 RFM = ["recency", "frequency", "monetary"]
 Z = ["z_recency", "z_log_frequency", "z_log_monetary"]
 
@@ -43,8 +46,9 @@ def model_input(feats: DataFrame, key: str = "customer_id") -> tuple[DataFrame,
         raise MissingColumnsError(f"feature table lacks required columns: {', '.join(missing)}")
     nonnull = feats.select(key, *RFM).dropna(subset=RFM)
     in_range = (F.col("frequency") >= 0) & (F.col("monetary") > -1)
-    counts = nonnull.agg(F.count_if(~in_range).alias("dropped")).first()
-    return nonnull.where(in_range), int(counts["dropped"])
+    dropped = int(nonnull.agg(F.count_if(~in_range).alias("dropped")).first()["dropped"])
+    log.info("model input: %d rows with frequency < 0 or monetary <= -1 dropped as out of range", dropped)
+    return nonnull.where(in_range), dropped
 
 
 def log_inputs(df: DataFrame) -> DataFrame:

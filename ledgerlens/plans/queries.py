@@ -293,11 +293,13 @@ def check_not_null(spark, data_dir):
     lines = cleaning.customer_lines(base)
     feats = features.rfm_features(lines)
     layers = {"staging": cleaning.staged_lines(base), "intermediate": lines, "lines": lines, "features": feats}
-    return checks.not_null_counts(layers)
+    counts = freeze(checks.not_null_counts(layers))
+    return checks.assert_no_failures(counts)
 
 
 def check_unique_features(spark, data_dir):
-    return checks.duplicate_keys(features.rfm_features(_customer_lines(spark, data_dir)))
+    feats = freeze(features.rfm_features(_customer_lines(spark, data_dir)))
+    return checks.assert_unique(feats, "customer_id")
 
 
 def segment_distribution(spark, data_dir):

@@ -12,6 +12,7 @@ share one :class:`SegmentationRun`, so they describe the same labelling.
 
 from __future__ import annotations
 
+import logging
 import os
 import threading
 
@@ -25,6 +26,8 @@ from ledgerlens.sources.sinks import export_csv, write_table
 
 K_RANGE = tuple(range(2, 9))
 
+log = logging.getLogger("ledgerlens.segmentation")
+
 
 class SegmentationRun:
     def __init__(self, feats: DataFrame, ks=K_RANGE, starts: int = 10, seed: int = 42, floor: int = 3):
@@ -103,6 +106,9 @@ def segmentation_job(spark: SparkSession, feats: DataFrame, root: str, **kwargs)
     run = SegmentationRun(feats, **kwargs)
     k_eval = run.k_eval_frame()
     best_k, chosen_k = run.chosen()
+    for k, inertia, sil in run.k_eval():
+        log.info("k=%d inertia=%.4f silhouette=%.4f", k, inertia, sil)
+    log.info("best k %d, chosen k %d, %d rows dropped as out of range", best_k, chosen_k, run.dropped)
     write_table(k_eval, os.path.join(root, "k_eval"))
     seg_path = write_table(run.segments(), os.path.join(root, "segments"))
     segments = spark.read.parquet(seg_path)

@@ -57,3 +57,20 @@ def test_monthly_sink_replay_is_idempotent(spark, scratch):
     got = sorted((r.year, r.month, r.revenue) for r in sink.current(spark).collect())
     exp = sorted((r.year, r.month, r.revenue) for r in batch.collect())
     assert got == exp
+
+
+def test_checks_raise_on_violations(spark):
+    import pytest
+
+    from ledgerlens.operators import checks
+
+    # made-up feature rows with a repeated and a missing customer id
+    feats = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], "customer_id long, segment string")
+    with pytest.raises(checks.DataCheckError, match="not unique"):
+        checks.assert_unique(feats)
+    counts = checks.not_null_counts({"features": feats}, [("features", "customer_id")])
+    with pytest.raises(checks.DataCheckError, match="features.customer_id"):
+        checks.assert_no_failures(counts)
+    mism = {r.column_name: (r.mismatches, r.pct) for r in checks.reconcile(
+        feats.where("customer_id IS NOT NULL").limit(1), feats.where("segment = 'c'"), "customer_id", ["segment"]).collect()}
+    assert mism == {"segment": (2, 100.0)}
