@@ -1,21 +1,25 @@
 """Streaming jobs over invoice lines arriving as files.
 
-Lines arrive in file order, up to ``max_lateness`` after lines with later
-invoice times, and a repeated line may arrive after its original. Cleaning is
-stateless except for duplicate removal, which keeps one copy per distinct line
-in state until the event-time watermark passes the line's invoice time
-(repeats share the invoice time, so state stays bounded by the lateness
-window). Outputs are exactly-once:
-
-* base lines go to a file sink whose commit log makes each batch appear once;
-* monthly revenue and customer tables are upserted by ``foreachBatch`` into
-  snapshots named by batch id, so a batch replayed after a restart rewrites its
-  own snapshot from the previous one instead of adding twice.
+Lines arrive in file order; a line may arrive long after lines with later
+invoice times, and a repeated line may arrive after its original. Results
+must equal the batch jobs whatever the arrival order, so no line is ever
+discarded as late. Each micro-batch (``foreachBatch``):
+
+1. applies the stateless cleaning rules and removes repeats inside the batch;
+2. removes lines already stored by earlier batches - the stored lines are
+   partitioned by batch id and invoice month, and a repeat has the same invoice
+   time, so only the month partitions the batch touches are read;
+3. stores its new lines under its own batch id, then updates the outputs.
+
+Every write is keyed by the batch id and overwrites, so a batch replayed after
+a restart rewrites the same files instead of adding twice; Structured
+Streaming's checkpoint decides which batches are committed.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +31,6 @@ from ledgerlens.operators import cleaning
 from ledgerlens.operators.features import whole_days
 from ledgerlens.sources.ledger import RAW_COLUMNS, RAW_SCHEMA
 
-#: Watermark delay: larger than the longest lateness the ledger allows (45 days).
-MAX_LATENESS = "60 days"
-
 
 def read_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Invoice-line files as a stream, oldest first, with the raw schema."""
@@ -39,22 +40,13 @@ def read_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     return r.parquet(source_dir)
 
 
-def unique_clean_lines(stream: DataFrame, guests: bool, lateness: str = MAX_LATENESS) -> DataFrame:
-    """Stripped, filtered, de-duplicated raw lines (the analysis-ledger rules, streaming)."""
-    df = stream.select(*RAW_COLUMNS).withColumn(
-        "customer_id", F.when(~F.isnan("customer_id"), F.col("customer_id"))
-    )
+def clean_rows(batch: DataFrame, guests: bool) -> DataFrame:
+    """Stateless cleaning rules and in-batch de-duplication (the analysis-ledger rules)."""
+    df = batch.select(*RAW_COLUMNS).withColumn("customer_id", F.when(~F.isnan("customer_id"), F.col("customer_id")))
     df = cleaning.drop_invalid_cancellations(cleaning.drop_zero_price(cleaning.strip_descriptions(df)))
     if not guests:
         df = cleaning.drop_guests(df)
-    df = df.withColumn("_event", event_time(F.col("invoice_date")))
-    return df.withWatermark("_event", lateness).dropDuplicates([*RAW_COLUMNS, "_event"]).drop("_event")
-
-
-def event_time(ts):
-    """The zoneless invoice time read as UTC: an instant for watermarks, independent of the session zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
+    return cleaning.drop_duplicate_lines(df)
 
 
 def _analysis_columns(df: DataFrame) -> DataFrame:
@@ -62,24 +54,69 @@ def _analysis_columns(df: DataFrame) -> DataFrame:
     return add_calendar_parts(df).select(*cleaning.ANALYSIS_COLUMNS)
 
 
-def base_line_stream(stream: DataFrame, lateness: str = MAX_LATENESS) -> DataFrame:
-    """Streaming base lines: typed like the batch base ledger, guests removed before dedup."""
-    return cleaning.base_ledger(_analysis_columns(unique_clean_lines(stream, guests=False, lateness=lateness)))
+class UniqueLines:
+    """Cleaned lines stored once each, across batches and restarts, in any arrival order."""
 
+    def __init__(self, root: str, guests: bool):
+        self.path = os.path.join(root, "lines")
+        self.guests = guests
 
-def start_base_lines(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Append cleaned base lines to a Parquet table, exactly once per batch."""
-    w = (
-        base_line_stream(stream)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", out_dir)
-    )
+    def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store this batch's new lines and return them (analysis-ledger columns)."""
+        spark = batch.sparkSession
+        month = F.date_format("invoice_date", "yyyy-MM")
+        rows = clean_rows(batch, self.guests).withColumn("_month", month).persist()
+        try:
+            months = [r["_month"] for r in rows.select("_month").distinct().collect()]
+            fresh = rows
+            try:
+                stored = spark.read.parquet(self.path).where(
+                    (F.col("batch") < batch_id) & F.col("_month").isin(months)
+                )
+                same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(stored[c]) for c in [*RAW_COLUMNS, "_month"]])
+                fresh = rows.join(stored, same, "left_anti")
+            except AnalysisException:
+                pass
+            out = os.path.join(self.path, f"batch={batch_id}")
+            fresh.repartition("_month").write.mode("overwrite").partitionBy("_month").parquet(out)
+        finally:
+            rows.unpersist()
+        return _analysis_columns(spark.read.parquet(out).drop("_month"))
+
+    def all_lines(self, spark: SparkSession) -> DataFrame:
+        """Every stored line (analysis-ledger columns)."""
+        try:
+            return _analysis_columns(spark.read.parquet(self.path).drop("batch", "_month"))
+        except AnalysisException:
+            return _analysis_columns(spark.createDataFrame([], RAW_SCHEMA))
+
+
+def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool):
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
+class BaseLinesSink:
+    """Appends each batch's new base lines (guests removed) to the lines table."""
+
+    def __init__(self, root: str):
+        self.unique = UniqueLines(root, guests=False)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.unique(batch, batch_id)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The typed base ledger of every line stored so far."""
+        return cleaning.base_ledger(self.unique.all_lines(spark))
+
+
+def start_base_lines(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Clean arriving lines into the base ledger, each line stored exactly once."""
+    sink = BaseLinesSink(root)
+    return _start(stream, sink, checkpoint, available_now), sink
+
+
 def _latest_version(spark: SparkSession, log_dir: str, before: int) -> int | None:
     """Highest committed batch id below ``before`` (the log has one tiny row per batch)."""
     try:
@@ -96,22 +133,27 @@ def _commit(spark: SparkSession, log_dir: str, batch_id: int) -> None:
 
 
 class MonthlyRevenueSink:
-    """foreachBatch upsert of (year, month) revenue rows into batch-versioned snapshots."""
+    """Net revenue per (year, month): each batch adds its new lines to a snapshot named by batch id."""
 
     def __init__(self, root: str):
         self.root = root
         self.log = os.path.join(root, "_log")
+        self.unique = UniqueLines(root, guests=True)
 
     def snapshot(self, batch: int) -> str:
-        return os.path.join(self.root, f"v={batch}")
+        return os.path.join(self.root, "monthly", f"v={batch}")
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        lines = self.unique(batch, batch_id)
+        delta = lines.groupBy("year", "month").agg(F.sum("revenue").alias("d"))
         prev = _latest_version(spark, self.log, batch_id)
-        new = updates.select("year", "month", "revenue")
-        if prev is not None:
-            old = spark.read.parquet(self.snapshot(prev)).join(new.select("year", "month"), ["year", "month"], "left_anti")
-            new = old.unionByName(new)
+        if prev is None:
+            new = delta.select("year", "month", F.col("d").alias("revenue"))
+        else:
+            old = spark.read.parquet(self.snapshot(prev))
+            j = old.join(delta, ["year", "month"], "full")
+            new = j.select("year", "month", (F.coalesce("revenue", F.lit(0.0)) + F.coalesce("d", F.lit(0.0))).alias("revenue"))
         new.write.mode("overwrite").parquet(self.snapshot(batch_id))
         _commit(spark, self.log, batch_id)
 
@@ -125,12 +167,8 @@ class MonthlyRevenueSink:
 
 def start_monthly_revenue(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
     """Net revenue per calendar month, guests included; late lines update their own month."""
-    lines = _analysis_columns(unique_clean_lines(stream, guests=True))
-    agg = lines.groupBy("year", "month").agg(F.sum("revenue").alias("revenue"))
     sink = MonthlyRevenueSink(root)
-    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start(), sink
+    return _start(stream, sink, checkpoint, available_now), sink
 
 
 class CustomerRfmSink:
@@ -145,13 +183,14 @@ class CustomerRfmSink:
         self.root = root
         self.log = os.path.join(root, "_log")
         self.registry = os.path.join(root, "invoices")
+        self.unique = UniqueLines(root, guests=False)
 
     def snapshot(self, batch: int) -> str:
         return os.path.join(self.root, "customers", f"v={batch}")
 
-    def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        spark = lines.sparkSession
-        lines = cleaning.customer_lines(lines)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        lines = cleaning.customer_lines(cleaning.base_ledger(self.unique(batch, batch_id)))
         per_invoice = lines.groupBy("customer_id", "invoice").agg(
             F.max("invoice_date").alias("last"), F.sum("revenue").alias("net")
         )
@@ -214,8 +253,5 @@ class CustomerRfmSink:
 
 def start_customer_rfm(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
     """Keep the customer RFM table current as lines arrive (late and repeated lines included)."""
-    base = base_line_stream(stream)
     sink = CustomerRfmSink(root)
-    w = base.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start(), sink
+    return _start(stream, sink, checkpoint, available_now), sink

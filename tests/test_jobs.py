@@ -28,15 +28,16 @@ def test_feature_job_publishes_layers_and_checks(spark, scratch):
     assert csv.count() == 7
 
 
-def _base_batches(spark):
-    base = cleaning.base_ledger(cleaning.analysis_lines(golden_raw(spark)))
-    first = base.where(F.col("invoice_date") < F.lit("2011-06-02").cast("timestamp_ntz"))
-    second = base.where(F.col("invoice_date") >= F.lit("2011-06-02").cast("timestamp_ntz"))
-    return first, second
+def _raw_batches(spark):
+    raw = golden_raw(spark)
+    cut = F.lit("2011-06-02").cast("timestamp_ntz")
+    # the later batch also repeats an early line, as a late duplicate would
+    late_repeat = raw.where("invoice = '100002'")
+    return raw.where(F.col("invoice_date") < cut), raw.where(F.col("invoice_date") >= cut).unionByName(late_repeat)
 
 
 def test_customer_sink_replay_does_not_double_count(spark, scratch):
-    first, second = _base_batches(spark)
+    first, second = _raw_batches(spark)
     sink = CustomerRfmSink(os.path.join(scratch, "rfm"))
     sink(first, 0)
     sink(second, 1)
@@ -45,17 +46,17 @@ def test_customer_sink_replay_does_not_double_count(spark, scratch):
     twice = {r.customer_id: (r.frequency, r.monetary) for r in sink.current(spark).collect()}
     assert once == twice
     assert once[2] == (2, Decimal("18.00")) and once[5] == (2, Decimal("5.00"))
+    assert len(once) == 7
 
 
 def test_monthly_sink_replay_is_idempotent(spark, scratch):
-    a = cleaning.analysis_lines(golden_raw(spark))
+    first, second = _raw_batches(spark)
     sink = MonthlyRevenueSink(os.path.join(scratch, "monthly"))
-    batch = reports.revenue_by_month(a).select("year", "month", "revenue")
-    sink(batch.where("month <= 6"), 0)
-    sink(batch.where("month > 6"), 1)
-    sink(batch.where("month > 6"), 1)
+    sink(second, 0)  # arrival order does not matter
+    sink(first, 1)
+    sink(first, 1)
     got = sorted((r.year, r.month, r.revenue) for r in sink.current(spark).collect())
-    exp = sorted((r.year, r.month, r.revenue) for r in batch.collect())
+    exp = sorted((r.year, r.month, r.revenue) for r in reports.revenue_by_month(cleaning.analysis_lines(golden_raw(spark))).collect())
     assert got == exp
 
 
