@@ -313,63 +313,6 @@ def fit_kmeans_mllib(z: DataFrame, k: int, starts: int = 10, seed: int = 42, max
     return KMeansResult(k, labelled, means, inertia(labelled, means))
 
 
-def _silhouette_partials(anchors: np.ndarray, k: int, block: int = 1024):
-    """Per task: for every anchor, summed distances and counts to each cluster's points."""
-
-    def fn(batches):
-        import pandas as pd
-
-        a = anchors
-        sums = np.zeros((len(a), k))
-        counts = np.zeros(k)
-        for pdf in batches:
-            pts = pdf[Z].to_numpy(dtype=float)
-            lab = pdf["cluster"].to_numpy(dtype=np.int64)
-            for j in range(k):
-                counts[j] += int((lab == j).sum())
-            for s in range(0, len(pts), block):
-                p, lb = pts[s : s + block], lab[s : s + block]
-                for t in range(0, len(a), block):
-                    d = np.sqrt(((a[t : t + block, None, :] - p[None, :, :]) ** 2).sum(axis=2))
-                    for j in range(k):
-                        m = lb == j
-                        if m.any():
-                            sums[t : t + block, j] += d[:, m].sum(axis=1)
-        idx = np.repeat(np.arange(len(a)), k)
-        yield pd.DataFrame({"_a": idx, "cluster_to": np.tile(np.arange(k), len(a)), "dsum": sums.ravel(), "cnt": np.tile(counts, len(a))})
-
-    return fn
-
-
-def silhouette_for_anchors(labelled: DataFrame, anchors: DataFrame, k: int, key: str = "customer_id") -> DataFrame:
-    """Euclidean silhouette (a, b, s) of each anchor against every labelled point.
-
-    The anchor set is bounded by the caller and broadcast as an array; every
-    point is read once and each task returns only anchors x k partial sums.
-    """
-    arows = anchors.select(key, "cluster", *Z).orderBy(key).collect()
-    arr = np.array([[r[z] for z in Z] for r in arows], dtype=float).reshape(-1, 3)
-    meta = labelled.sparkSession.createDataFrame(
-        [(i, r[key], r["cluster"]) for i, r in enumerate(arows)], f"_a long, {key} long, cluster int"
-    )
-    schema = "_a long, cluster_to long, dsum double, cnt double"
-    parts = _spread(labelled.select("cluster", *Z)).mapInPandas(_silhouette_partials(arr, k), schema)
-    tot = parts.groupBy("_a", "cluster_to").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
-    j = tot.join(F.broadcast(meta), "_a")
-    own = F.col("cluster_to") == F.col("cluster")
-    per = j.groupBy("_a", key, "cluster").agg(
-        F.max(F.when(own, F.col("dsum"))).alias("own_sum"),
-        F.max(F.when(own, F.col("cnt"))).alias("own_n"),
-        F.min(F.when(~own & (F.col("cnt") > 0), F.col("dsum") / F.col("cnt"))).alias("b"),
-    )
-    a = F.when(F.col("own_n") > 1, F.col("own_sum") / (F.col("own_n") - 1)).otherwise(F.lit(0.0))
-    out = per.select(key, "cluster", a.alias("a"), "b", "own_n")
-    s = F.when((F.col("own_n") <= 1) | F.col("b").isNull(), F.lit(0.0)).otherwise(
-        F.try_divide(F.col("b") - F.col("a"), F.greatest(F.col("a"), F.col("b")))
-    )
-    return out.select(key, "cluster", "a", "b", F.coalesce(s, F.lit(0.0)).alias("s"))
-
-
 #: Points scored per task in a silhouette pass: bounds each task's work and its anchors x k output.
 SILHOUETTE_POINTS_PER_TASK = 10_000
 
@@ -385,11 +328,12 @@ EXACT_SILHOUETTE_LIMIT = 50_000
 
 
 def silhouette(labelled: DataFrame, k: int, key: str = "customer_id", limit: int = EXACT_SILHOUETTE_LIMIT) -> DataFrame:
-    """Exact silhouette of every point (all pairs count)."""
+    """Exact Euclidean silhouette (a, b, s) of every point: all pairs count."""
     n = labelled.count()
     if n > limit:
         raise ValueError(f"{n} points exceed the exact silhouette limit {limit}; use sampled_silhouette")
-    return silhouette_for_anchors(labelled, labelled, k, key)
+    one = labelled.withColumnRenamed("cluster", _label_col(k))
+    return silhouettes_all(one, [k], key, anchors=one).drop("k")
 
 
 def sample_anchors(labelled: DataFrame, size: int = 20_000, key: str = "customer_id") -> DataFrame:
@@ -398,9 +342,12 @@ def sample_anchors(labelled: DataFrame, size: int = 20_000, key: str = "customer
 
 
 def sampled_silhouette(labelled: DataFrame, k: int, size: int = 20_000, key: str = "customer_id") -> DataFrame:
-    """Mean silhouette over a fixed hash sample of anchors scored against all points."""
-    anchors = sample_anchors(labelled, size, key)
-    per = silhouette_for_anchors(labelled, anchors, k, key)
+    """Mean silhouette over a fixed hash sample of anchors, each scored against all points.
+
+    With at most ``size`` points every point is an anchor and the value is exact.
+    """
+    one = labelled.withColumnRenamed("cluster", _label_col(k))
+    per = silhouettes_all(one, [k], key, anchors=sample_anchors(one, size, key))
     return per.agg(F.count(F.lit(1)).alias("anchors"), F.avg("s").alias("silhouette"))
 
 
