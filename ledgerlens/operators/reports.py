@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import day_label, weekday_no, year_month
 from ledgerlens.operators.ranking import exact_quantiles
-from ledgerlens.runtime import broadcast_if_small
+from ledgerlens.runtime import broadcast_if_small, freeze
 from ledgerlens.sources.ledger import RAW_COLUMNS
 
 
@@ -220,7 +220,8 @@ def customer_revenue(analysis: DataFrame) -> DataFrame:
 
 
 def customer_revenue_summary(analysis: DataFrame) -> DataFrame:
-    per = customer_revenue(analysis)
+    """Count, mean, sample deviation, min, exact quartiles and max of net revenue per known customer."""
+    per = freeze(customer_revenue(analysis))
     stats = per.agg(
         F.count("revenue").alias("customers"),
         F.avg("revenue").alias("mean"),

@@ -104,7 +104,7 @@ def column_profile(spark, data_dir):
 
 def numeric_summary(spark, data_dir):
     """Count, mean, deviation, min, exact quartiles and max of each numeric analysis column."""
-    return profiling.numeric_summary(_analysis(spark, data_dir))
+    return profiling.numeric_summary(freeze(_analysis(spark, data_dir).select(*profiling.NUMERIC_COLUMNS)))
 
 
 def categorical_profile(spark, data_dir):
