@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.functions.calendar import add_calendar_parts
 from ledgerlens.functions.money import PRICE_TYPE, REVENUE_TYPE, line_revenue, to_cents
@@ -84,15 +83,10 @@ def drop_invalid_cancellations(df: DataFrame) -> DataFrame:
 def drop_duplicate_lines(df: DataFrame) -> DataFrame:
     """Keep one copy of each group of lines equal in every column, nulls equal.
 
-    Repeats are rare, so a map-side partial aggregation would hash every line
-    for little reduction. Instead lines are hash-partitioned on the whole row
-    (-0.0 folded into 0.0 so equal values meet) and de-duplicated after the
-    single shuffle, which the aggregation then reuses.
+    Copies are collapsed map-side before the shuffle, so even a group of copies
+    holding a large share of all lines sends one row per task to its reducer.
     """
-    doubles = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
-    cols = [F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(c) if c in doubles else F.col(c) for c in df.columns]
-    normal = df.select(*cols)
-    return normal.repartition(*normal.columns).dropDuplicates()
+    return df.dropDuplicates()
 
 
 def drop_non_products(df: DataFrame, codes=NON_PRODUCT_CODES, keywords=NON_PRODUCT_KEYWORDS) -> DataFrame:

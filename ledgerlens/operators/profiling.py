@@ -119,10 +119,19 @@ def sign_audit(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Every occurrence of a row that appears two or more times, with its group size."""
+    """Every occurrence of a row that appears two or more times, with its group size.
+
+    Group sizes come from a grouping that combines copies map-side; the raw
+    lines are then matched to the repeated groups with a null-safe join, where
+    adaptive execution can split a partition holding a very large copy group.
+    """
     cols = raw.columns
-    copies = F.count(F.lit(1)).over(Window.partitionBy(*cols))
-    return raw.select(*cols, copies.alias("copies")).where(F.col("copies") > 1)
+    groups = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    g = groups.select(*[F.col(c).alias(f"_g_{c}") for c in cols], "copies")
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    return raw.join(g, same, "inner").select(*cols, "copies")
 
 
 def duplicate_count(raw: DataFrame) -> DataFrame:
