@@ -153,3 +153,27 @@ def rfm_features(lines: DataFrame) -> DataFrame:
     """Customer lines -> one scored, segmented RFM row per customer."""
     feats = customer_features(lines)
     return with_segments(ntile_scores(ranked_metrics(feats))).select(*FEATURE_COLUMNS)
+
+
+def segment_transitions(lines: DataFrame, months_back: int = 6) -> DataFrame:
+    """Customers moving between rule-based segments from an earlier cut-off to now.
+
+    Features are computed twice with the same job: on the lines up to
+    ``months_back`` months before the latest line, and on all lines. One row per
+    (segment_from, segment_to) with its customers and their share of
+    segment_from; customers without lines before the cut-off come from 'none'.
+    """
+    lines = freeze(lines)
+    latest = lines.agg(F.max("invoice_date")).first()[0]
+    if latest is None:
+        return lines.sparkSession.createDataFrame([], "segment_from string, segment_to string, customers bigint, share_pct double")
+    cut = F.add_months(F.lit(latest).cast("timestamp_ntz"), -months_back)
+    before = lines.where(F.col("invoice_date") <= cut)
+    now = rfm_features(lines).select("customer_id", F.col("segment").alias("segment_to"))
+    then = rfm_features(before).select("customer_id", F.col("segment").alias("segment_from"))
+    j = now.join(then, "customer_id", "left").select(
+        F.coalesce("segment_from", F.lit("none")).alias("segment_from"), "segment_to"
+    )
+    g = j.groupBy("segment_from", "segment_to").agg(F.count(F.lit(1)).alias("customers"))
+    share = 100.0 * F.col("customers") / F.sum("customers").over(Window.partitionBy("segment_from"))
+    return g.select("segment_from", "segment_to", "customers", share.alias("share_pct"))

@@ -516,3 +516,8 @@ def ledger_summary(spark, data_dir):
     raw = raw_lines(spark, data_dir)
     analysis = freeze(cleaning.analysis_lines(raw))
     return reports.ledger_summary(raw, analysis, cleaning.base_ledger(analysis))
+
+
+def segment_transitions(spark, data_dir, months_back: int = 6):
+    """Customers moving between rule-based segments from six months before the latest line to now."""
+    return features.segment_transitions(_customer_lines(spark, data_dir), months_back)

@@ -59,3 +59,18 @@ def test_distributed_and_windowed_scores_agree(spark, data_dir):
     small = features.ntile_scores(features.ranked_metrics(feats)).select("customer_id", "recency_score", "frequency_score", "monetary_score")
     large = features.ntile_scores(features.ranked_metrics(feats, small_rows=0)).select("customer_id", "recency_score", "frequency_score", "monetary_score")
     assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+
+
+def test_segment_transitions_match_two_feature_runs(spark):
+    from pyspark.sql import functions as F
+
+    lines = cleaning.customer_lines(cleaning.base_ledger(cleaning.analysis_lines(golden_raw(spark))))
+    got = {(r.segment_from, r.segment_to): r.customers for r in features.segment_transitions(lines, 6).collect()}
+    cut = F.lit("2011-06-09 12:50:00").cast("timestamp_ntz")
+    then = {r.customer_id: r.segment for r in features.rfm_features(lines.where(F.col("invoice_date") <= cut)).collect()}
+    now = {r.customer_id: r.segment for r in features.rfm_features(lines).collect()}
+    expected = {}
+    for cid, seg in now.items():
+        key = (then.get(cid, "none"), seg)
+        expected[key] = expected.get(key, 0) + 1
+    assert got == expected and sum(got.values()) == 7
