@@ -106,7 +106,7 @@ def ranked_metrics(features: DataFrame, key: str = "customer_id", small_rows: in
         ranks = [F.row_number().over(every.orderBy(m, key)).cast("long").alias(f"{m}_rank") for m in SCORED]
         return df.select("*", *ranks, F.lit(n).cast("long").alias("n"))
     for m in SCORED:
-        df = add_rank(df, m, key, f"{m}_rank").withColumnRenamed("_total", f"_n_{m}")
+        df = add_rank(df, m, key, f"{m}_rank", small_rows).withColumnRenamed("_total", f"_n_{m}")
     return df.withColumnRenamed("_n_recency", "n").drop("_n_frequency", "_n_monetary")
 
 

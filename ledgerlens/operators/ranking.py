@@ -95,9 +95,9 @@ def ordered_positions(
     return out.withColumn("_pos", F.col("_cb") + F.col("_offset")).drop("_cb", "_offset", "_pid")
 
 
-def add_rank(df: DataFrame, metric: str, tie_break: str, name: str) -> DataFrame:
+def add_rank(df: DataFrame, metric: str, tie_break: str, name: str, small_rows: int = SMALL_SORT_ROWS) -> DataFrame:
     """1-based rank by (metric, tie_break) ascending as ``name``; ``_total`` is n."""
-    out = ordered_positions(df, [metric, tie_break])
+    out = ordered_positions(df, [metric, tie_break], small_rows=small_rows)
     return out.withColumn(name, (F.col("_pos") + 1).cast("long")).drop("_pos")
 
 
@@ -106,6 +106,7 @@ def exact_quantiles(
     value: str | Column,
     probs: dict[str, float],
     group_by: list[str] | tuple = (),
+    small_rows: int = SMALL_SORT_ROWS,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation at position p*(n-1) of the sorted values.
 
@@ -118,7 +119,7 @@ def exact_quantiles(
     v = value if isinstance(value, Column) else F.col(value)
     vals = df.select(*group_by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = vals.groupBy(*group_by, "_v").agg(F.count(F.lit(1)).alias("_w"))
-    pos = ordered_positions(counts, ["_v"], weight="_w", group_by=group_by)
+    pos = ordered_positions(counts, ["_v"], weight="_w", group_by=group_by, small_rows=small_rows)
     aggs = [F.max("_total").alias("_n")]
     for name, p in probs.items():
         h = F.lit(float(p)) * (F.col("_total") - 1)
