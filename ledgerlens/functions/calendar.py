@@ -44,3 +44,8 @@ def add_calendar_parts(df: DataFrame, ts: str = "invoice_date") -> DataFrame:
 def parse_timestamp(text: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Parse text to a zoneless timestamp; text that does not match the format raises."""
     return F.to_timestamp_ntz(text, F.lit(fmt))
+
+
+def ntz_literal(value) -> Column:
+    """A zoneless timestamp literal from a Python datetime, independent of any time zone setting."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.calendar import ntz_literal
 from ledgerlens.functions.money import REVENUE_TYPE, returns_part, sales_part
 from ledgerlens.functions.scoring import ntile_of_rank, qcut_of_rank, rf_code, rule_segment
 from ledgerlens.operators.ranking import SMALL_SORT_ROWS, add_rank
@@ -57,7 +58,7 @@ def fractional_days(start: Column, end: Column) -> Column:
 
 def with_features(rollup: DataFrame, anchor: dt.datetime) -> DataFrame:
     """Adds recency, return_ratio, avg_order_value and customer_tenure_days."""
-    a = F.lit(anchor).cast("timestamp_ntz")
+    a = ntz_literal(anchor)
     return rollup.select(
         "*",
         whole_days(F.col("last_purchase_date"), a).alias("recency"),
@@ -167,7 +168,7 @@ def segment_transitions(lines: DataFrame, months_back: int = 6) -> DataFrame:
     latest = lines.agg(F.max("invoice_date")).first()[0]
     if latest is None:
         return lines.sparkSession.createDataFrame([], "segment_from string, segment_to string, customers bigint, share_pct double")
-    cut = F.add_months(F.lit(latest).cast("timestamp_ntz"), -months_back)
+    cut = ntz_literal(latest) - F.make_ym_interval(F.lit(0), F.lit(months_back))
     before = lines.where(F.col("invoice_date") <= cut)
     now = rfm_features(lines).select("customer_id", F.col("segment").alias("segment_to"))
     then = rfm_features(before).select("customer_id", F.col("segment").alias("segment_from"))

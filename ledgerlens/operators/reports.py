@@ -171,7 +171,8 @@ def priciest_items(analysis: DataFrame, n: int = 5000) -> DataFrame:
 
 def extreme_lines(analysis: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` highest and lowest lines by quantity and by invoice time, in one pass."""
-    t = F.unix_micros(F.col("invoice_date").cast("timestamp"))
+    # microseconds since the epoch, computed on the zoneless time (no session time zone involved)
+    t = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("invoice_date"))
     q = F.col("quantity").cast("long")
     kinds = F.array(
         F.struct(F.lit("highest_quantity").alias("kind"), (-q).alias("key")),

@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.calendar import add_calendar_parts
+from ledgerlens.functions.calendar import add_calendar_parts, ntz_literal
 from ledgerlens.functions.money import REVENUE_TYPE, line_revenue
 from ledgerlens.operators import cleaning
 from ledgerlens.operators.features import whole_days
@@ -247,7 +247,7 @@ class CustomerRfmSink:
             "last_purchase_date",
             "frequency",
             "monetary",
-            whole_days(F.col("last_purchase_date"), F.lit(anchor).cast("timestamp_ntz")).alias("recency"),
+            whole_days(F.col("last_purchase_date"), ntz_literal(anchor)).alias("recency"),
         )
 
 

@@ -58,3 +58,20 @@ def test_monetary_sums_to_line_revenue(spark, data_dir):
     assert feats.agg(F.sum("monetary")).first()[0] == lines.agg(F.sum("revenue")).first()[0]
     assert feats.where(F.col("segment").isNull()).count() == 0
     assert feats.groupBy("customer_id").count().where("count > 1").count() == 0
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from ledgerlens.operators import reports
+
+    raw = golden_raw(spark)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    out = []
+    for zone in ("UTC", "America/New_York", "Europe/London"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            a = cleaning.analysis_lines(raw)
+            lines = cleaning.customer_lines(cleaning.base_ledger(a))
+            out.append((_rows(features.rfm_features(lines)), _rows(reports.extreme_lines(a, 3)), _rows(a)))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", before)
+    assert out[0] == out[1] == out[2]
