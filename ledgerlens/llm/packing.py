@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tokens import WordEncoder, vocabulary_path
+from ledgerlens.llm.tokens import vocabulary_path, word_encoder
 
 CONTEXT = 4096
 END_ID = 2
@@ -94,7 +94,7 @@ def _pack(path: str, context: int):
     def run(batches):
         from pyspark import TaskContext
 
-        encoder = WordEncoder(path)
+        encoder = word_encoder(path)
         end = END_ID.to_bytes(4, "little")
         next_id = next_step = TaskContext.get().partitionId() << 33
         docs: list[int] = []

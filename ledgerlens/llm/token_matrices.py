@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tokens import WordEncoder, vocabulary_path
+from ledgerlens.llm.tokens import vocabulary_path, word_encoder
 
 ROW_TOKENS = 2048
 END_ID = PAD_ID = 49407
@@ -77,7 +77,7 @@ def _matrices(path: str, row_tokens: int):
     def run(batches):
         from pyspark import TaskContext
 
-        encoder = WordEncoder(path)
+        encoder = word_encoder(path)
         row_id = TaskContext.get().partitionId() << 33
         docs: list[int] = []
         ids: list[np.ndarray] = []

@@ -1,20 +1,21 @@
 """Token ids of whole texts, encoded word by word with a memory of words already seen.
 
-The vocabularies used here never join characters across a space or line break, so the
-ids of a text are those of its space-separated parts in a row.
+The vocabulary ignores letter case and never joins characters across white space or across
+the border between a letter and a following full stop or comma. The ids of a text are thus
+those of such parts in a row, and a part is encoded only when a worker first meets it.
 """
 
 from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+from array import array
+from functools import lru_cache
 
 VOCABULARY = "word_bpe_49k.json"
-#: Words a worker remembers before it starts afresh.
-REMEMBERED = 400_000
-_BREAK = re.compile(r"[ \n]+")
+#: Parts a worker remembers before it starts afresh.
+REMEMBERED = 1_000_000
+_STOP = re.compile(rb"(?<=[a-z])([.,]+)(?=\s|\Z)")
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -29,18 +30,28 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        words = _BREAK.split(text)
+        if "<|" in text:  # may be a special token, which is spelled in one way only
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        parts = _STOP.sub(rb" \1", text.encode().lower()).split()
         known = self.known
-        missing = list({w for w in words if w not in known})
-        if missing:
-            if len(known) + len(missing) > REMEMBERED:
-                known.clear()
-                missing = list(set(words))
-            for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join([known[w] for w in words])
+        try:
+            return b"".join([known[p] for p in parts])
+        except KeyError:
+            missing = list(set(parts).difference(known))
+        if len(known) + len(missing) > REMEMBERED:
+            known.clear()
+            missing = list(set(parts))
+        found = self.tokenizer.encode_batch_fast([p.decode() for p in missing], add_special_tokens=False)
+        known.update(zip(missing, [array("I", f.ids).tobytes() for f in found]))
+        return b"".join([known[p] for p in parts])
+
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    """The worker's encoder for a vocabulary; its memory lasts from task to task."""
+    return WordEncoder(path)
