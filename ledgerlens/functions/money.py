@@ -14,6 +14,11 @@ def line_revenue(quantity: str = "quantity", price: str = "price") -> Column:
     return F.col(quantity) * F.col(price)
 
 
+def revenue_sum(col: str = "revenue") -> Column:
+    """Exact sum of line values: added as decimals, so ties and zeros come out as such."""
+    return F.sum(F.col(col).cast("decimal(28,10)")).cast("double")
+
+
 def to_cents(col: Column, dtype: str) -> Column:
     """Round half away from zero to two places into a decimal of the given type.
 

@@ -1,9 +1,7 @@
-"""Text helpers: whitespace stripping and column-name normalisation."""
+"""Text helpers: whitespace stripping."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,21 +19,3 @@ def strip_text(col: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace; inner text and case unchanged."""
     c = F.col(col) if isinstance(col, str) else col
     return F.btrim(c, F.lit(UNICODE_WHITESPACE))
-
-
-def snake_case(name: str) -> str:
-    """``Customer ID`` -> ``customer_id``, ``InvoiceDate`` -> ``invoice_date``."""
-    s = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name)
-    s = re.sub(r"[^0-9A-Za-z]+", "_", s)
-    return s.lower().strip("_")
-
-
-def snake_case_names(names: list[str]) -> list[str]:
-    """Normalise a header; raises when two names collapse to the same one."""
-    out = [snake_case(n) for n in names]
-    seen: dict[str, str] = {}
-    for original, new in zip(names, out):
-        if new in seen:
-            raise ValueError(f"columns {seen[new]!r} and {original!r} both normalise to {new!r}")
-        seen[new] = original
-    return out

@@ -45,7 +45,9 @@ def approx_scores(feats: DataFrame, key: str = "customer_id", accuracy: int = 10
     n = feats.count()
     if n == 0:
         return feats.select("*", *[F.lit(None).cast("int").alias(f"{m}_score") for m in _METRICS])
-    starts = ntile_starts(n, tiles)
+    starts = [s for s in ntile_starts(n, tiles) if s <= n]  # fewer customers than tiles fill the first ones
+    if not starts:
+        return feats.select("*", *[F.lit(tiles if m == "recency" else 1).alias(f"{m}_score") for m in _METRICS])
     fracs = [(s - 0.5) / n for s in starts]
     sk = feats.agg(*[F.percentile_approx(m, fracs, accuracy).alias(m) for m in _METRICS]).first()
     values = {m: list(sk[m]) for m in _METRICS}

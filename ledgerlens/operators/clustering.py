@@ -1,22 +1,18 @@
 """Customer segmentation: model input, scaling, k-means, silhouette, PCA and naming.
 
 The model space is recency, ln(1 + frequency) and ln(1 + monetary), each
-z-scored with the population standard deviation. k-means is MLlib's
-distributed Lloyd's algorithm, run from several seeds (concurrently) and
-finished with exact Lloyd steps so each customer sits with its nearest cluster
-mean. Only centroids, k-sized statistics and a bounded anchor set ever reach
-the driver.
+z-scored with the population standard deviation. k-means runs from several
+starts in shared passes and ends with exact Lloyd steps, so each customer sits
+with its nearest cluster mean. Only centroids and k-sized statistics reach the
+driver.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,10 +71,6 @@ def standardize(df: DataFrame, key: str = "customer_id", keep: list[str] | None
     return x.select(key, *(keep or []), *cols)
 
 
-def _assemble(z: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=Z, outputCol="features").transform(z)
-
-
 def nearest(centers: np.ndarray) -> Column:
     """Index of the nearest centre (squared Euclidean) as a column expression; ties go to the lower index."""
     best = None
@@ -89,14 +81,6 @@ def nearest(centers: np.ndarray) -> Column:
     return best["j"].cast("int")
 
 
-def cluster_means(labelled: DataFrame, k: int) -> np.ndarray:
-    rows = labelled.groupBy("cluster").agg(*[F.avg(z).alias(z) for z in Z], F.count(F.lit(1)).alias("n")).collect()
-    means = np.full((k, 3), np.nan)
-    for r in rows:
-        means[r.cluster] = [r[z] for z in Z]
-    return means
-
-
 def inertia(labelled: DataFrame, means: np.ndarray) -> float:
     """Sum of squared Euclidean distances to the assigned cluster means."""
     expr = None
@@ -107,20 +91,6 @@ def inertia(labelled: DataFrame, means: np.ndarray) -> float:
     return float(labelled.agg(F.sum(expr)).first()[0] or 0.0)
 
 
-def refine(z: DataFrame, labelled: DataFrame, k: int, max_steps: int = 50) -> tuple[DataFrame, np.ndarray]:
-    """Exact Lloyd steps until no label changes, so each point's own mean is its nearest mean."""
-    for _ in range(max_steps):
-        means = cluster_means(labelled, k)
-        if np.isnan(means).any():
-            break
-        relabelled = freeze(labelled.select(*z.columns, nearest(means).alias("cluster"), F.col("cluster").alias("_old")))
-        changed = relabelled.where(F.col("cluster") != F.col("_old")).limit(1).count()
-        labelled = relabelled.drop("_old")
-        if not changed:
-            return labelled, means
-    return labelled, cluster_means(labelled, k)
-
-
 class KMeansResult:
     def __init__(self, k: int, labels: DataFrame, means: np.ndarray, inertia: float):
         self.k, self.labels, self.means, self.inertia = k, labels, means, inertia
@@ -211,46 +181,34 @@ def fit_kmeans(z: DataFrame, k: int, starts: int = 10, seed: int = 42, max_iter:
     return fit_kmeans_sweep(z, [k], starts, seed, max_iter)[k]
 
 
-def _silhouette_partials_multi(anchors: np.ndarray, anchor_labels: np.ndarray, ks: list[int], block: int = 1024):
-    """Per task: for each labelling, per anchor and cluster, summed distances; plus cluster counts."""
+#: Points of a block in a silhouette pass; a task compares two blocks.
+SILHOUETTE_BLOCK = 4_000
+
 
-    def fn(batches):
+def _distance_sums(ks: list[int], key: str):
+    """For two blocks of points: per anchor, labelling and cluster, summed distances and counts."""
+
+    def fn(anchors, points):
         import pandas as pd
 
-        a = anchors
-        sums = {k: np.zeros((len(a), k)) for k in ks}
-        counts = {k: np.zeros(k) for k in ks}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pts = pdf[Z].to_numpy(dtype=float)
-            labs = {k: pdf[f"cluster_k{k}"].to_numpy(dtype=np.int64) for k in ks}
-            for k in ks:
-                counts[k] += np.bincount(labs[k], minlength=k)[:k]
-            for s0 in range(0, len(pts), block):
-                p = pts[s0 : s0 + block]
-                for t in range(0, len(a), block):
-                    d = np.sqrt(((a[t : t + block, None, :] - p[None, :, :]) ** 2).sum(axis=2))
-                    for k in ks:
-                        lb = labs[k][s0 : s0 + block]
-                        for j in range(k):
-                            m = lb == j
-                            if m.any():
-                                sums[k][t : t + block, j] += d[:, m].sum(axis=1)
+        a, p = anchors[Z].to_numpy(dtype=float), points[[f"to_{z}" for z in Z]].to_numpy(dtype=float)
+        d = np.sqrt(sum((a[:, i, None] - p[None, :, i]) ** 2 for i in range(len(Z))))
         frames = []
         for k in ks:
+            member = np.eye(k)[points[f"to_{_label_col(k)}"].to_numpy(dtype=np.int64)].reshape(-1, k)
             frames.append(
                 pd.DataFrame(
                     {
                         "k": k,
-                        "_a": np.repeat(np.arange(len(a)), k),
+                        key: np.repeat(anchors[key].to_numpy(), k),
+                        "cluster": np.repeat(anchors[_label_col(k)].to_numpy(), k),
                         "cluster_to": np.tile(np.arange(k), len(a)),
-                        "dsum": sums[k].ravel(),
-                        "cnt": np.tile(counts[k], len(a)),
+                        "dsum": (d @ member).ravel(),
+                        "cnt": np.tile(member.sum(axis=0), len(a)),
                     }
                 )
             )
-        yield pd.concat(frames, ignore_index=True)
+        return pd.concat(frames, ignore_index=True)
 
     return fn
 
@@ -258,30 +216,26 @@ def _silhouette_partials_multi(anchors: np.ndarray, anchor_labels: np.ndarray, k
 def silhouettes_all(labelled: DataFrame, ks, key: str = "customer_id", anchors: DataFrame | None = None) -> DataFrame:
     """Euclidean silhouette of every anchor for several labellings (columns ``cluster_k<k>``) in one pass.
 
-    Anchors default to all points, which must stay within the exact limit.
-    One distance block per task serves every labelling.
+    Anchors default to all points. Both sides are dealt by hash to blocks of bounded size,
+    each pair of blocks is compared in one task, and only sums per anchor and cluster leave it.
     """
     ks = list(ks)
-    if anchors is None:
-        n = labelled.count()
-        if n > EXACT_SILHOUETTE_LIMIT:
-            raise ValueError(f"{n} points exceed the exact silhouette limit {EXACT_SILHOUETTE_LIMIT}; use sampled_silhouette")
-        anchors = labelled
-    arows = anchors.select(key, *Z, *[_label_col(k) for k in ks]).orderBy(key).collect()
-    arr = np.array([[r[z] for z in Z] for r in arows], dtype=float).reshape(-1, 3)
-    labs = np.array([[r[_label_col(k)] for k in ks] for r in arows], dtype=np.int64).reshape(-1, len(ks))
-    spark = labelled.sparkSession
-    meta = spark.createDataFrame(
-        [(k, i, r[key], int(labs[i, j])) for j, k in enumerate(ks) for i, r in enumerate(arows)],
-        f"k int, _a long, {key} long, cluster int",
-    )
-    schema = "k int, _a long, cluster_to long, dsum double, cnt double"
-    points = _spread(labelled.select(*Z, *[_label_col(k) for k in ks]))
-    parts = points.mapInPandas(_silhouette_partials_multi(arr, labs, ks), schema)
-    tot = parts.groupBy("k", "_a", "cluster_to").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
-    j = tot.join(F.broadcast(meta), ["k", "_a"])
+    columns = [key, *Z, *[_label_col(k) for k in ks]]
+    anchors = (labelled if anchors is None else anchors).select(*columns)
+    points = labelled.select(*[F.col(c).alias(f"to_{c}") for c in columns])
+    rows, cols = (max(1, math.ceil(side.count() / SILHOUETTE_BLOCK)) for side in (anchors, points))
+
+    def dealt(side: DataFrame, name: str, own: str, n: int, other: str, m: int) -> DataFrame:
+        block = F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
+        return side.withColumn(own, block).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
+
+    left = dealt(anchors, key, "_row", rows, "_col", cols).groupBy("_row", "_col")
+    right = dealt(points, f"to_{key}", "_col", cols, "_row", rows).groupBy("_row", "_col")
+    schema = f"k int, {key} long, cluster int, cluster_to long, dsum double, cnt double"
+    parts = left.cogroup(right).applyInPandas(_distance_sums(ks, key), schema)
+    j = parts.groupBy("k", key, "cluster", "cluster_to").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
     own = F.col("cluster_to") == F.col("cluster")
-    per = j.groupBy("k", "_a", key, "cluster").agg(
+    per = j.groupBy("k", key, "cluster").agg(
         F.max(F.when(own, F.col("dsum"))).alias("own_sum"),
         F.max(F.when(own, F.col("cnt"))).alias("own_n"),
         F.min(F.when(~own & (F.col("cnt") > 0), F.col("dsum") / F.col("cnt"))).alias("b"),
@@ -294,46 +248,9 @@ def silhouettes_all(labelled: DataFrame, ks, key: str = "customer_id", anchors:
     return out.select("k", key, "cluster", "a", "b", F.coalesce(sil, F.lit(0.0)).alias("s"))
 
 
-def fit_kmeans_mllib(z: DataFrame, k: int, starts: int = 10, seed: int = 42, max_iter: int = 300, parallel: int = 4) -> KMeansResult:
-    """Best of ``starts`` MLlib k-means runs by inertia, then exact refinement.
-
-    One model per fit; useful to cross-check the batched fitter.
-    """
-    data = _assemble(z)
-
-    def run(s: int):
-        model = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(data)
-        return model.summary.trainingCost, s, model
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, starts))) as pool:
-        fits = list(pool.map(run, range(starts)))
-    cost, _, best = min(fits, key=lambda t: (t[0], t[1]))
-    labelled = freeze(best.transform(data).select(*z.columns, F.col("prediction").cast("int").alias("cluster")))
-    labelled, means = refine(z, labelled, k)
-    return KMeansResult(k, labelled, means, inertia(labelled, means))
-
-
-#: Points scored per task in a silhouette pass: bounds each task's work and its anchors x k output.
-SILHOUETTE_POINTS_PER_TASK = 10_000
-
-
-def _spread(points: DataFrame) -> DataFrame:
-    """Spread the points evenly over ceil(n / SILHOUETTE_POINTS_PER_TASK) tasks."""
-    n = points.count()
-    return points.repartition(max(1, math.ceil(n / SILHOUETTE_POINTS_PER_TASK)))
-
-
-#: Largest point count for the exact all-pairs silhouette; above it use :func:`sampled_silhouette`.
-EXACT_SILHOUETTE_LIMIT = 50_000
-
-
-def silhouette(labelled: DataFrame, k: int, key: str = "customer_id", limit: int = EXACT_SILHOUETTE_LIMIT) -> DataFrame:
+def silhouette(labelled: DataFrame, k: int, key: str = "customer_id") -> DataFrame:
     """Exact Euclidean silhouette (a, b, s) of every point: all pairs count."""
-    n = labelled.count()
-    if n > limit:
-        raise ValueError(f"{n} points exceed the exact silhouette limit {limit}; use sampled_silhouette")
-    one = labelled.withColumnRenamed("cluster", _label_col(k))
-    return silhouettes_all(one, [k], key, anchors=one).drop("k")
+    return silhouettes_all(labelled.withColumnRenamed("cluster", _label_col(k)), [k], key).drop("k")
 
 
 def sample_anchors(labelled: DataFrame, size: int = 20_000, key: str = "customer_id") -> DataFrame:

@@ -56,9 +56,9 @@ def fractional_days(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(float(_DAY_US))
 
 
-def with_features(rollup: DataFrame, anchor: dt.datetime) -> DataFrame:
+def with_features(rollup: DataFrame, anchor: dt.datetime | None) -> DataFrame:
     """Adds recency, return_ratio, avg_order_value and customer_tenure_days."""
-    a = ntz_literal(anchor)
+    a = F.lit(None).cast("timestamp_ntz") if anchor is None else ntz_literal(anchor)
     return rollup.select(
         "*",
         whole_days(F.col("last_purchase_date"), a).alias("recency"),

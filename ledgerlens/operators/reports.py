@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.money import revenue_sum
 from ledgerlens.functions.calendar import day_label, weekday_no, year_month
 from ledgerlens.operators.ranking import exact_quantiles
 from ledgerlens.runtime import broadcast_if_small, freeze
@@ -23,12 +24,12 @@ def _top(df: DataFrame, partition: list[str], order: list[Column], k: int, name:
 
 
 def revenue_by_year(analysis: DataFrame) -> DataFrame:
-    return analysis.groupBy("year").agg(F.sum("revenue").alias("revenue"))
+    return analysis.groupBy("year").agg(revenue_sum().alias("revenue"))
 
 
 def revenue_by_month(analysis: DataFrame) -> DataFrame:
     """Net revenue per (year, month) present; months without lines are not filled."""
-    g = analysis.groupBy("year", "month").agg(F.sum("revenue").alias("revenue"))
+    g = analysis.groupBy("year", "month").agg(revenue_sum().alias("revenue"))
     label = F.format_string("%04d-%02d", F.col("year"), F.col("month"))
     return g.select("year", "month", label.alias("year_month"), "revenue")
 
@@ -59,7 +60,7 @@ def weekday_pivot(stats: DataFrame, value: str = "median") -> DataFrame:
 
 def revenue_day_pivot(analysis: DataFrame) -> DataFrame:
     """Per (year, month): revenue of each day of the month in d01..d31."""
-    p = analysis.groupBy("year", "month").pivot("day", list(range(1, 32))).agg(F.sum("revenue"))
+    p = analysis.groupBy("year", "month").pivot("day", list(range(1, 32))).agg(revenue_sum())
     return p.select("year", "month", *[F.col(str(d)).cast("double").alias(f"d{d:02d}") for d in range(1, 32)])
 
 
@@ -71,7 +72,7 @@ def weekday_line_stats(analysis: DataFrame) -> DataFrame:
     """Median, sum and count of line revenue per (year, weekday), Monday = 1."""
     a = analysis.withColumn("weekday_no", weekday_no(F.col("invoice_date")))
     sums = a.groupBy("year", "weekday_no", "day_of_week").agg(
-        F.sum("revenue").alias("total"), F.count(F.lit(1)).alias("lines")
+        revenue_sum().alias("total"), F.count(F.lit(1)).alias("lines")
     )
     med = exact_quantiles(a, "revenue", {"median": 0.5}, ["year", "weekday_no"]).drop("_n")
     return sums.join(broadcast_if_small(med), ["year", "weekday_no"]).select(
@@ -190,7 +191,7 @@ def top_products_per_year(analysis: DataFrame, k: int = 10) -> DataFrame:
     g = (
         analysis.where(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
         .groupBy("year", "stock_code", "description")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(revenue_sum().alias("revenue"))
     )
     top = _top(g, ["year"], [F.desc("revenue"), F.asc("stock_code"), F.asc("description")], k)
     return top.select("year", F.col("rank").cast("int"), "stock_code", "description", "revenue")
@@ -200,7 +201,7 @@ def top_customers(analysis: DataFrame, k: int = 20) -> DataFrame:
     g = (
         analysis.where(F.col("customer_id").isNotNull() & F.col("country").isNotNull())
         .groupBy("customer_id", "country")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(revenue_sum().alias("revenue"))
     )
     order = [F.desc("revenue"), F.asc("customer_id"), F.asc("country")]
     top = g.orderBy(*order).limit(k)
@@ -209,7 +210,7 @@ def top_customers(analysis: DataFrame, k: int = 20) -> DataFrame:
 
 
 def top_countries_per_year(analysis: DataFrame, k: int = 5) -> DataFrame:
-    g = analysis.where(F.col("country").isNotNull()).groupBy("year", "country").agg(F.sum("revenue").alias("revenue"))
+    g = analysis.where(F.col("country").isNotNull()).groupBy("year", "country").agg(revenue_sum().alias("revenue"))
     top = _top(g, ["year"], [F.desc("revenue"), F.asc("country")], k)
     share = 100 * F.col("revenue") / F.sum("revenue").over(Window.partitionBy("year"))
     return top.select("year", F.col("rank").cast("int"), "country", "revenue", share.alias("share_pct"))
@@ -217,7 +218,7 @@ def top_countries_per_year(analysis: DataFrame, k: int = 5) -> DataFrame:
 
 def customer_revenue(analysis: DataFrame) -> DataFrame:
     """Net revenue per known customer (guests are never grouped as one customer)."""
-    return analysis.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.sum("revenue").alias("revenue"))
+    return analysis.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(revenue_sum().alias("revenue"))
 
 
 def customer_revenue_summary(analysis: DataFrame) -> DataFrame:
@@ -280,7 +281,7 @@ def segment_monthly_revenue(lines: DataFrame, features: DataFrame) -> DataFrame:
 
 def country_revenue_share(analysis: DataFrame) -> DataFrame:
     """Net revenue per non-null country and its percent of all such revenue (countries are few)."""
-    g = analysis.where(F.col("country").isNotNull()).groupBy("country").agg(F.sum("revenue").alias("revenue"))
+    g = analysis.where(F.col("country").isNotNull()).groupBy("country").agg(revenue_sum().alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy(F.lit(0)))
     return g.select("country", "revenue", (100 * F.col("revenue") / total).alias("share_pct"))
 

@@ -8,15 +8,19 @@ session's checkpoint root and return the published result.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import checks, cleaning, features, profiling, reports
-from ledgerlens.runtime import freeze
+from ledgerlens.runtime import freeze, work_folder
 from ledgerlens.sources import extracts as extract_io
 from ledgerlens.sources.ledger import read_invoice_lines
+from ledgerlens.sources.sinks import write_table
+
+log = logging.getLogger("ledgerlens.queries")
 
 
 def _table(data_dir: str, name: str) -> str:
@@ -45,8 +49,9 @@ def anomaly_lines(spark, data_dir, code: str = "C2"):
 
 
 def analysis_lines(spark, data_dir):
-    """The cleaned analysis ledger every revenue report reads, guests included."""
-    return _analysis(spark, data_dir)
+    """The cleaned analysis ledger every revenue report reads, guests included, stored as a table."""
+    path = write_table(_analysis(spark, data_dir), work_folder(spark, "analysis-lines"))
+    return spark.read.parquet(path)
 
 
 def non_product_free_lines(spark, data_dir):
@@ -60,8 +65,9 @@ def sales_only_lines(spark, data_dir):
 
 
 def customer_lines(spark, data_dir):
-    """Known customers' base lines, customer first, revenue recomputed from the rounded price."""
-    return _customer_lines(spark, data_dir)
+    """Known customers' base lines, customer first, revenue recomputed from the rounded price, stored as a table."""
+    path = write_table(_customer_lines(spark, data_dir), work_folder(spark, "customer-lines"))
+    return spark.read.parquet(path)
 
 
 def invoice_headers(spark, data_dir):
@@ -70,8 +76,10 @@ def invoice_headers(spark, data_dir):
 
 
 def load_base_extract(spark, data_dir):
-    """The base table after applying every text extract in order, all-or-nothing per extract."""
-    return extract_io.loaded_base(spark.read.parquet(_table(data_dir, "base_extract")))
+    """Load every text extract in order, all-or-nothing each; report rejects and publish the base table."""
+    extracts = spark.read.parquet(_table(data_dir, "base_extract"))
+    loaded = extract_io.load_extracts(spark, extracts, work_folder(spark, "base-extracts"))["published"]
+    return spark.read.parquet(loaded["path"]) if loaded else extract_io.typed_lines(extracts.limit(0))
 
 
 # --- profiling ------------------------------------------------------------------
@@ -394,7 +402,9 @@ def model_input(spark, data_dir):
     """Feature rows fit for clustering: required columns present, nulls and out-of-range rows removed."""
     from ledgerlens.operators.clustering import model_input as validate
 
-    rows, _ = validate(spark.read.parquet(_features_path(data_dir)))
+    rows, dropped = validate(spark.read.parquet(_features_path(data_dir)))
+    if dropped:
+        log.warning("%d feature rows are out of range and left out of the model", dropped)
     return rows
 
 

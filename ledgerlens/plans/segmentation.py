@@ -41,11 +41,11 @@ class SegmentationRun:
         self._sil: dict[int, DataFrame] = {}
         self._lock = threading.RLock()
 
-    def fit(self, k: int) -> cl.KMeansResult:
-        """The fit at ``k``; the first request fits the whole sweep in shared passes."""
+    def fit(self, k: int, *more: int) -> cl.KMeansResult:
+        """The fit at ``k``; fits for ``more`` values of k share its passes."""
         with self._lock:
-            if k not in self._fits:
-                ks = [x for x in self.ks if x not in self._fits] if k in self.ks else [k]
+            ks = [x for x in dict.fromkeys((k, *more)) if x not in self._fits]
+            if ks:
                 fits = cl.fit_kmeans_sweep(self.z, ks, self.starts, self.seed)
                 self._labelled.append((ks, fits.pop("_labelled")))
                 self._fits.update(fits)
@@ -64,6 +64,7 @@ class SegmentationRun:
             return self._sil[k]
 
     def k_eval(self) -> list[tuple[int, float, float]]:
+        self.fit(*self.ks)
         return [(k, self.fit(k).inertia, cl.mean_silhouette(self.silhouette(k))) for k in self.ks]
 
     def k_eval_frame(self) -> DataFrame:
@@ -88,17 +89,9 @@ class SegmentationRun:
         )
 
 
-_RUNS: dict[tuple[str, str], SegmentationRun] = {}
-_RUNS_LOCK = threading.Lock()
-
-
 def run_for(spark: SparkSession, features_path: str) -> SegmentationRun:
-    """The session's segmentation run over the feature table at ``features_path``."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(features_path))
-    with _RUNS_LOCK:
-        if key not in _RUNS:
-            _RUNS[key] = SegmentationRun(spark.read.parquet(features_path))
-        return _RUNS[key]
+    """A new segmentation run over the feature table as it is now."""
+    return SegmentationRun(spark.read.parquet(features_path))
 
 
 def segmentation_job(spark: SparkSession, feats: DataFrame, root: str, **kwargs) -> dict:

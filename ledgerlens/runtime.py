@@ -8,7 +8,6 @@ Lineage is cut by writing Parquet tables in the folder the session names in
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,25 +18,11 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
-
-    Read from ``spark.checkpoint.dir``. Only a local-mode session without the
-    setting gets a fresh private folder; a cluster session must name one.
-    """
+    """The shared folder for checkpoints and intermediate tables, from ``spark.checkpoint.dir``."""
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
+        raise RuntimeError("start the session with spark.checkpoint.dir set to a folder that all executors share")
     return root
 
 

@@ -2,7 +2,7 @@
 
 The raw ledger has eight columns and no key. It is always read with a declared
 schema; header names from CSV exports (``Customer ID``, ``InvoiceDate``) are
-normalised to snake_case first.
+matched to its columns first.
 """
 
 from __future__ import annotations
@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerlens.functions.text import snake_case_names
-
 RAW_SCHEMA = T.StructType(
     [
         T.StructField("invoice", T.StringType()),
@@ -45,9 +43,22 @@ BASE_SCHEMA = T.StructType(
 BASE_COLUMNS = [f.name for f in BASE_SCHEMA.fields]
 
 
+def declared_names(header: list[str]) -> list[str]:
+    """The declared column each header name stands for, whatever its case and separators.
+
+    Names of other columns stay as they are. Two names for one column are refused.
+    """
+    declared = {c.replace("_", ""): c for c in BASE_COLUMNS}
+    names = [declared.get("".join(filter(str.isalnum, h)).casefold(), h) for h in header]
+    twice = sorted({n for n in names if names.count(n) > 1})
+    if twice:
+        raise ValueError(f"several columns of the header {header} stand for {', '.join(twice)}")
+    return names
+
+
 def normalize_columns(df: DataFrame) -> DataFrame:
-    """Rename every column to snake_case, refusing names that would collide."""
-    return df.toDF(*snake_case_names(df.columns))
+    """Rename the columns that stand for declared ones."""
+    return df.toDF(*declared_names(df.columns))
 
 
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -55,16 +66,17 @@ def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     return normalize_columns(spark.read.schema(RAW_SCHEMA).parquet(path))
 
 
-def read_ledger_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+def read_ledger_csv(spark: SparkSession, path: str, infer: bool = False, multi_line: bool = False) -> DataFrame:
     """A ledger CSV export with a header row and doubled quotes.
 
     With ``infer`` the column types are guessed (exploration only); otherwise the
-    header is normalised and the raw schema is applied by position.
+    header is matched and the raw schema is applied by position. Line breaks inside
+    quotes need ``multi_line``, which reads each file in one task.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
     if infer:
         return normalize_columns(reader.option("inferSchema", True).csv(path))
     head = reader.csv(path).columns
-    names = snake_case_names(head)
+    names = declared_names(head)
     typed = T.StructType([T.StructField(n, RAW_SCHEMA[n].dataType if n in RAW_COLUMNS else T.StringType()) for n in names])
     return reader.schema(typed).option("enforceSchema", True).csv(path)

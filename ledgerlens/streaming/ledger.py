@@ -78,10 +78,10 @@ class UniqueLines:
             except AnalysisException:
                 pass
             out = os.path.join(self.path, f"batch={batch_id}")
-            fresh.repartition("_month").write.mode("overwrite").partitionBy("_month").parquet(out)
+            fresh.repartition("_month", F.pmod(F.xxhash64("invoice"), F.lit(16))).write.mode("overwrite").partitionBy("_month").parquet(out)
         finally:
             rows.unpersist()
-        return _analysis_columns(spark.read.parquet(out).drop("_month"))
+        return _analysis_columns(spark.read.schema(rows.schema).parquet(out).drop("_month"))
 
     def all_lines(self, spark: SparkSession) -> DataFrame:
         """Every stored line (analysis-ledger columns)."""
@@ -242,12 +242,13 @@ class CustomerRfmSink:
             )
         t = spark.read.parquet(self.snapshot(v))
         anchor = t.agg(F.max("last_purchase_date")).first()[0]
+        latest = F.lit(None).cast("timestamp_ntz") if anchor is None else ntz_literal(anchor)
         return t.select(
             "customer_id",
             "last_purchase_date",
             "frequency",
             "monetary",
-            whole_days(F.col("last_purchase_date"), ntz_literal(anchor)).alias("recency"),
+            whole_days(F.col("last_purchase_date"), latest).alias("recency"),
         )
 
 
