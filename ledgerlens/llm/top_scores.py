@@ -40,9 +40,10 @@ def _histogram(candidates: pa.Table, queries: pa.Table) -> pa.Table:
     counts = np.zeros(0, np.int64)
     if len(ids) and candidates.num_rows:
         low, width = np.asarray(queries.column("low"))[:, None], np.asarray(queries.column("width"))[:, None]
-        bins = np.floor((_scores(candidates, queries) - low) / width)
-        q, c = np.nonzero((bins >= 0) & (bins < BINS))
-        counts = np.bincount(q * BINS + bins[q, c].astype(np.int64), minlength=len(ids) * BINS)
+        above = _scores(candidates, queries) - low
+        q, c = np.nonzero((above >= 0) & (above < np.asarray(queries.column("span"))[:, None]))
+        bins = above[q, c] // width[q, 0]
+        counts = np.bincount(q * BINS + bins.astype(np.int64), minlength=len(ids) * BINS)
     full = np.flatnonzero(counts)
     return pa.table({"query_id": pa.array(ids[full // BINS], pa.int64()), "bin": pa.array(full % BINS, pa.int64()), "n": pa.array(counts[full], pa.int64())})
 
@@ -93,7 +94,7 @@ def best_matches(embeddings: DataFrame, every: int = 50, k: int = 5, scale: int
         return left.cogroup(queries.join(state, "query_id").groupBy("part", "block")).applyInArrow(run, schema)
 
     width = float(-(-(2 * bound + 1) // BINS))
-    state = whole.where(is_query).select(F.col("vec_id").alias("query_id"), F.lit(float(-bound)).alias("low"), F.lit(width).alias("width"), F.lit(k).cast("long").alias("need"))
+    state = whole.where(is_query).select(F.col("vec_id").alias("query_id"), F.lit(float(-bound)).alias("low"), F.lit(width).alias("width"), F.lit(width * BINS).alias("span"), F.lit(k).cast("long").alias("need"))
     while True:
         counted = each_block(state, _histogram, "query_id long, bin long, n long").groupBy("query_id", "bin").agg(F.sum("n").alias("n"))
         down = Window.partitionBy("query_id").orderBy(F.desc("bin"))
@@ -102,7 +103,7 @@ def best_matches(embeddings: DataFrame, every: int = 50, k: int = 5, scale: int
         # the bin with the k-th best score, or the lowest one where there are fewer scores
         state = freeze(
             reached.where("above < need").groupBy("query_id").agg(F.min_by(F.struct("bin", "above", "low", "width", "need"), "bin").alias("s"))
-            .select("query_id", (F.col("s.low") + F.col("s.bin") * F.col("s.width")).alias("low"), F.lit(finer).alias("width"), (F.col("s.need") - F.col("s.above")).alias("need"))
+            .select("query_id", (F.col("s.low") + F.col("s.bin") * F.col("s.width")).alias("low"), F.lit(finer).alias("width"), F.col("s.width").alias("span"), (F.col("s.need") - F.col("s.above")).alias("need"))
         )
         if width == 1:
             break

@@ -116,3 +116,15 @@ def test_best_matches_with_few_candidates(spark):
     df = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [-1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in top_scores.best_matches(df).orderBy("rank").collect()] == [(0, 1, 1, 131072), (0, 2, 2, -65536)]
     assert top_scores.best_matches(df.limit(0)).count() == 0
+
+
+def test_best_matches_of_a_table(spark, data_dir):
+    table = queries.table(spark, f"{data_dir}/sf0.1", "embeddings")
+    rows = table.select("vec_id", "embedding").orderBy("vec_id").collect()
+    ids = np.array([r[0] for r in rows])
+    x = np.floor(256 * np.array([r[1] for r in rows])).astype(int)
+    expected = set()
+    for i in np.flatnonzero(ids % 50 == 0):
+        order = [j for j in np.lexsort((ids, -(x @ x[i]))) if j != i][:5]
+        expected |= {(ids[i], k + 1, ids[j], x[i] @ x[j]) for k, j in enumerate(order)}
+    assert {tuple(r) for r in top_scores.best_matches(table).collect()} == expected
