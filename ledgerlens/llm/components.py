@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.runtime import freeze
 
+#: Edges that one task holds in memory.
+EDGES_PER_TASK = 250_000
+
 
 def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Link neighbours to the smallest node they share a neighbour with (one star per node)."""
@@ -23,19 +27,42 @@ def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     return out.where("a <> b").distinct()
 
 
-def components(edges: DataFrame) -> DataFrame:
+def _contract(batches):
+    """Stars around the smallest node of each component that this task's edges form."""
+    root: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := root.setdefault(x, x)) != x:
+            root[x] = x = root[up]
+        return x
+
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            a, b = top(a), top(b)
+            root[max(a, b)] = min(a, b)
+    stars = [(x, top(x)) for x in list(root) if root[x] != x]
+    yield pa.RecordBatch.from_arrays([pa.array([s[i] for s in stars], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
+def components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """(node, component) for every node with an edge in (a, b); the component is its smallest node.
 
-    Alternates between linking larger neighbours and linking smaller neighbours to the
-    smallest one until every component is a star, which takes a logarithmic number of passes.
+    Each pass turns the edges of every task into stars. While there is more than one task, it then
+    links larger and smaller neighbours to the smallest one, which ends after a logarithmic number
+    of passes with every component one star.
     """
     edges = freeze(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
+        tasks = -(-now[0] // edges_per_task)
+        if now == state or not tasks:
+            break
         state = now
-        edges = freeze(_towards_smallest(_towards_smallest(edges, True), False))
+        edges = edges.coalesce(tasks).mapInArrow(_contract, "a long, b long")
+        if tasks == 1:
+            edges = freeze(edges)
+            break
+        edges = freeze(_towards_smallest(_towards_smallest(freeze(edges), True), False))
+    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return stars.union(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -9,8 +9,10 @@ Frequencies come from counting all documents into a fixed number of buckets: any
 order gives exact results, and buckets are enough to push common passages back.
 Equal sets are one entry of the join. Inside the list of documents that share a
 shingle, neighbours by size are compared first; only lists that still hold several
-components afterwards are compared pair by pair, and only across components, so a
-large group of copies costs a number of pairs that grows with its size.
+components afterwards are compared pair by pair, and only across components. Long lists
+are dealt out in pairs of blocks, and a bitmap of each set tells most pairs apart inside
+the task. A first pass links each set with the closest one of another component, so that
+few pairs are left for the second, which passes on all that may still link.
 """
 
 from __future__ import annotations
@@ -30,6 +32,12 @@ from ledgerlens.runtime import broadcast_if_small, freeze
 PERCENT = 75
 FREQUENCY_BUCKETS = 1 << 18
 SUFFIX_CELLS = 32
+#: 64-bit words of a set's bitmap. It tells sets of up to about as many shingles as bits apart.
+BITMAP_WORDS = 16
+#: Entries of one shingle's list that are compared with as many others in one group.
+BLOCK = 2_000
+#: Pairs whose bitmaps are compared at once.
+PAIRS_AT_ONCE = 200_000
 #: Sets a task remembers in order not to repeat the prefix of an equal set.
 REMEMBERED = 500_000
 
@@ -42,25 +50,37 @@ def _set_key(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """One bit per hash value, flipped by each shingle that falls on it."""
+    flips = np.bincount((shingles & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64), minlength=64 * BITMAP_WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
     for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
         yield doc, shingle_set(text.as_py())
 
 
 def _measure(batches):
-    """Per document its set size and key; per task the filled frequency buckets."""
+    """Per document its set size, key and bitmap; per task the filled frequency buckets."""
     counts = np.zeros(FREQUENCY_BUCKETS, np.int64)
     for batch in batches:
-        docs, sizes, keys, filled = [], [], [], [np.empty(0, np.int64)]
+        docs, sizes, keys, bits, filled = [], [], [], [], [np.empty(0, np.int64)]
         for doc, s in _rows(batch):
             docs.append(doc)
             sizes.append(len(s))
             keys.append(_set_key(s))
+            bits.append(_bitmap(s))
             filled.append(_bucket(s))
         counts += np.bincount(np.concatenate(filled), minlength=FREQUENCY_BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], ["doc_id", "n", "key"])
+        yield _measured(pa.array(docs, pa.int64()), sizes, keys, bits)
     full = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.nulls(len(full), pa.int64()), pa.array(counts[full]), pa.array(full)], ["doc_id", "n", "key"])
+    yield _measured(pa.nulls(len(full), pa.int64()), counts[full], full, [None] * len(full))
+
+
+def _measured(docs: pa.Array, sizes, keys, bits) -> pa.RecordBatch:
+    columns = [docs, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bits, pa.list_(pa.int64()))]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "key", "bits"])
 
 
 def _prefixes(percent: int, frequency: np.ndarray):
@@ -104,6 +124,83 @@ def _may_link(percent: int):
     )
 
 
+def _across(g: dict[str, np.ndarray], percent: int, closest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of pairs of different components in one group that pass all filters.
+
+    Each bit that differs between two bitmaps stands for a shingle that only one set has.
+    With ``closest``, a set is paired only with the one whose bitmap is closest to its own.
+    """
+    key, n, pos, component, bits = g["key"], g["n"].astype(np.int64), g["pos"], g["component"], g["bits"]
+    step = max(1, PAIRS_AT_ONCE // len(key))
+    for at in range(0, len(key), step):
+        i = np.arange(at, min(at + step, len(key)))[:, None]
+        overlap = np.minimum(pos[i], pos) + np.minimum(n[i] - pos[i], n - pos)
+        may = (component[i] != component) & (g["block"][i] == g["other"]) & (g["other"][i] == g["block"])
+        may &= (100 + percent) * overlap >= percent * (n[i] + n)
+        may &= 100 * np.minimum(n[i], n) >= percent * np.maximum(n[i], n)
+        if not closest:
+            may &= key[i] < key
+        x, y = np.nonzero(may)
+        x += at
+        differ = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1, dtype=np.int64)
+        near = (100 + percent) * differ <= (100 - percent) * (n[x] + n[y])
+        x, y, differ = x[near], y[near], differ[near]
+        if closest:
+            order = np.lexsort((key[y], differ / (n[x] + n[y]), x))
+            order = order[np.unique(x[order], return_index=True)[1]]
+            x, y = x[order], y[order]
+        yield np.minimum(key[x], key[y]), np.maximum(key[x], key[y])
+
+
+def _compare(percent: int, closest: bool):
+    """Candidate pairs of lists that arrive sorted by group."""
+    names = ["group", "key", "n", "pos", "component", "block", "other"]
+
+    def run(batches):
+        rest: dict[str, np.ndarray] = {}
+
+        def pairs(g, starts):
+            found = [(np.empty(0, np.int64),) * 2]
+            component = g["component"]
+            for lo, hi in zip(starts, starts[1:]):
+                if hi - lo > 2 and (component[lo:hi] != component[lo]).any() or hi - lo == 2 and component[lo] != component[lo + 1]:
+                    found += _across({c: v[lo:hi] for c, v in g.items()}, percent, closest)
+            both = np.unique(np.stack([np.concatenate(c) for c in zip(*found)], axis=1), axis=0)
+            return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            g = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in names}
+            g["bits"] = batch.column("bits").flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP_WORDS)
+            if rest:
+                g = {c: np.concatenate([rest[c], v]) for c, v in g.items()}
+            starts = np.flatnonzero(np.diff(g["group"], prepend=~g["group"][0]))
+            yield pairs(g, starts)
+            rest = {c: v[starts[-1] :] for c, v in g.items()}
+        if rest:
+            yield pairs(rest, np.array([0, len(rest["key"])]))
+
+    return run
+
+
+def _candidates(lists: DataFrame, joined: DataFrame, bitmaps: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs (a, b) of different components that share a listed shingle and may link."""
+    lists = lists.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    sizes = lists.groupBy("shingle").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.ceil(F.count("*") / BLOCK).alias("blocks")
+    )
+    still_open = lists.join(sizes.where("lo <> hi").select("shingle", "blocks"), "shingle")
+    dealt = (
+        still_open.withColumn("block", F.expr("pmod(xxhash64(key), blocks)"))
+        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        .withColumn("group", F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")))
+        .join(bitmaps, "key")
+    )
+    dealt = dealt.select("group", "key", "n", "pos", "component", "block", "other", "bits")
+    return dealt.repartition("group").sortWithinPartitions("group").mapInArrow(_compare(percent, closest), "a long, b long").distinct()
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose full sets are similar enough."""
     keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
@@ -130,11 +227,11 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     repeated rows of one document give repeated results. An empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    measured = freeze(docs.mapInArrow(_measure, "doc_id long, n long, key long"))
+    measured = freeze(docs.mapInArrow(_measure, "doc_id long, n long, key long, bits array<long>"))
     frequency = np.zeros(FREQUENCY_BUCKETS, np.int64)
     for row in measured.where("doc_id is null").groupBy("key").agg(F.sum("n")).collect():  # one row a bucket
         frequency[row[0]] = row[1]
-    members = measured.where("doc_id is not null")
+    members = measured.where("doc_id is not null").select("doc_id", "n", "key")
     sized = members.where("n > 0")
 
     rows = docs.mapInArrow(_prefixes(percent, frequency), "shingle long, key long, n int, pos int")
@@ -153,17 +250,14 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = freeze(_verified(pairs, docs, sized, percent))
     joined = components(links)
 
-    lists = shared.select("shingle", "key", "n", "pos").join(joined.withColumnRenamed("node", "key"), "key", "left")
-    lists = lists.withColumn("component", F.coalesce("component", "key"))
-    open_lists = lists.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-    lists = freeze(lists.join(open_lists.select("shingle"), "shingle", "left_semi"))
-    left = lists.select("shingle", F.col("key").alias("a"), F.col("n").alias("n1"), F.col("pos").alias("pos1"), F.col("component").alias("ca"))
-    right = lists.select(F.col("shingle").alias("shingle2"), F.col("key").alias("b"), F.col("n").alias("n2"), F.col("pos").alias("pos2"), F.col("component").alias("cb"))
-    rest = left.join(right, F.expr("shingle = shingle2 AND a < b AND ca <> cb") & _may_link(percent))
-    rest = freeze(rest.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = freeze(_verified(rest, docs, sized, percent))
-    if not more.isEmpty():
-        joined = components(links.union(more))
+    lists = shared.select("shingle", "key", "n", "pos")
+    bitmaps = measured.where("doc_id is not null").select("key", "bits").dropDuplicates(["key"])
+    for closest in (True, False):
+        rest = freeze(_candidates(lists, joined, bitmaps, percent, closest).join(pairs, ["a", "b"], "left_anti"))
+        more = freeze(_verified(rest, docs, sized, percent))
+        if not more.isEmpty():
+            pairs, links = pairs.union(rest), links.union(more)
+            joined = components(links)
 
     first = sized.groupBy("key").agg(F.min("doc_id").alias("first"))
     grouped = first.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))

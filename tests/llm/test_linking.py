@@ -2,6 +2,7 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import jaccard_join, queries, sketches, top_scores
@@ -65,9 +66,26 @@ def test_no_documents(spark):
     assert sketches.edited_likeness(empty).count() == 0
 
 
-def test_components_of_a_chain(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(60) if i != 30], "a long, b long")
-    assert {tuple(r) for r in components(edges).collect()} == {(i, 0 if i <= 30 else 31) for i in range(61)}
+@pytest.mark.parametrize("edges_per_task", [10, 1000])
+def test_components_of_a_chain(spark, edges_per_task):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(60) if i != 30], "a long, b long").repartition(7)
+    found = components(edges, edges_per_task)
+    assert sorted(tuple(r) for r in found.collect()) == [(i, 0 if i <= 30 else 31) for i in range(61)]
+
+
+def test_large_group_split_into_blocks(spark, monkeypatch):
+    """Made-up edits of one text: some close to each other, many close to none."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 20)
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(120)]
+    docs = []
+    for d in range(150):
+        edited = list(words)
+        for _ in range(rng.randrange(7)):
+            edited[rng.randrange(120)] = f"x{rng.randrange(10**6)}"
+        docs.append((d, " ".join(edited)))
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+    assert {tuple(r) for r in jaccard_join.similar_documents(df).collect()} == brute_force(docs)
 
 
 def test_edited_likeness(spark):
