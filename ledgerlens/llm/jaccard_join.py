@@ -185,12 +185,16 @@ def _compare(percent: int, closest: bool):
 
 
 def _candidates(lists: DataFrame, joined: DataFrame, bitmaps: DataFrame, percent: int, closest: bool) -> DataFrame:
-    """Pairs (a, b) of different components that share a listed shingle and may link."""
+    """Pairs (a, b) of different components that share a listed shingle and may link.
+
+    Lists of two are left out: their entries are neighbours, which have been compared.
+    """
     lists = lists.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     sizes = lists.groupBy("shingle").agg(
-        F.min("component").alias("lo"), F.max("component").alias("hi"), F.ceil(F.count("*") / BLOCK).alias("blocks")
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("entries")
     )
-    still_open = lists.join(sizes.where("lo <> hi").select("shingle", "blocks"), "shingle")
+    sizes = sizes.where("lo <> hi AND entries > 2").select("shingle", F.ceil(F.col("entries") / BLOCK).alias("blocks"))
+    still_open = lists.join(sizes, "shingle")
     dealt = (
         still_open.withColumn("block", F.expr("pmod(xxhash64(key), blocks)"))
         .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
