@@ -149,7 +149,7 @@ def fit_kmeans_sweep(z: DataFrame, ks, starts: int = 10, seed: int = 42, max_ite
         if f["sizes"] is not None and (f["sizes"] > 0).all():
             centers[k] = f["centers"]
     labelled = freeze(z.select(key, *Z, *[nearest(centers[k]).alias(_label_col(k)) for k in ks]))
-    for _ in range(50):
+    for _ in range(max_iter):
         means = _means_all(labelled, ks)
         usable = [k for k in ks if not np.isnan(means[k]).any()]
         relabelled = freeze(
@@ -166,6 +166,8 @@ def fit_kmeans_sweep(z: DataFrame, ks, starts: int = 10, seed: int = 42, max_ite
         labelled = relabelled.drop(*[f"_old{k}" for k in ks])
         if not moved:
             break
+    else:
+        log.warning("k-means labels were still moving after %d refinement steps", max_iter)
     means = _means_all(labelled, ks)
     inertias = _inertia_all(labelled, means)
     out = {}

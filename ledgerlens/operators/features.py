@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.calendar import ntz_literal
 from ledgerlens.functions.money import REVENUE_TYPE, returns_part, sales_part
 from ledgerlens.functions.scoring import ntile_of_rank, qcut_of_rank, rf_code, rule_segment
-from ledgerlens.operators.ranking import SMALL_SORT_ROWS, add_rank
+from ledgerlens.operators.ranking import add_rank
 from ledgerlens.runtime import freeze
 
 _DAY_US = 86_400_000_000
@@ -93,21 +93,15 @@ def interpurchase_days(headers: DataFrame) -> DataFrame:
 SCORED = ["recency", "frequency", "monetary"]
 
 
-def ranked_metrics(features: DataFrame, key: str = "customer_id", small_rows: int = SMALL_SORT_ROWS) -> DataFrame:
+def ranked_metrics(features: DataFrame, key: str = "customer_id") -> DataFrame:
     """Adds exact ranks ``recency_rank``, ``frequency_rank``, ``monetary_rank`` and ``n``.
 
-    The customer table is frozen and counted once; up to ``small_rows``
-    customers the three orders are windows over that bounded table, beyond it
-    each metric is ranked with range partitioning and partition offsets.
+    The customer table is frozen once; each metric is then ranked with range
+    partitioning and partition offsets.
     """
     df = freeze(features)
-    n = df.count()
-    if n <= small_rows:
-        every = Window.partitionBy(F.lit(0))
-        ranks = [F.row_number().over(every.orderBy(m, key)).cast("long").alias(f"{m}_rank") for m in SCORED]
-        return df.select("*", *ranks, F.lit(n).cast("long").alias("n"))
     for m in SCORED:
-        df = add_rank(df, m, key, f"{m}_rank", small_rows).withColumnRenamed("_total", f"_n_{m}")
+        df = add_rank(df, m, key, f"{m}_rank").withColumnRenamed("_total", f"_n_{m}")
     return df.withColumnRenamed("_n_recency", "n").drop("_n_frequency", "_n_monetary")
 
 

@@ -22,9 +22,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Per-task partial rows (tasks x centres) summed on the driver; beyond this a shuffle combines them.
-DIRECT_COMBINE_ROWS = 1_000_000
-
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
 _M2 = np.uint64(0x94D049BB133111EB)
 
@@ -128,19 +125,11 @@ def fit_many(
     tol = tol * float(np.mean([v or 0.0 for v in variances]))
     centers = [np.zeros((k, d)) for k, _ in models]
     seed_schema = "model long, race double, " + ", ".join(f"c{j} double" for j in range(d))
-    tasks = data.rdd.getNumPartitions()
     for rank in range(max(k for k, _ in models)):
         props = data.mapInPandas(_seed_pass(centers, models, rank, seed, cols, key_col), seed_schema)
-        if tasks * len(models) <= DIRECT_COMBINE_ROWS:
-            # each task proposes at most one point per model: keep the smallest race key on the driver
-            t = props.toPandas()
-            for m, grp in t.groupby("model"):
-                r = grp.loc[grp["race"].idxmin()]
-                centers[int(m)][rank] = [r[f"c{j}"] for j in range(d)]
-        else:
-            best = props.groupBy("model").agg(F.min_by(F.struct(*[F.col(f"c{j}") for j in range(d)]), F.col("race")).alias("p"))
-            for r in best.collect():
-                centers[r.model][rank] = [r.p[f"c{j}"] for j in range(d)]
+        best = props.groupBy("model").agg(F.min_by(F.struct(*[F.col(f"c{j}") for j in range(d)]), F.col("race")).alias("p"))
+        for r in best.collect():  # one row a model
+            centers[r.model][rank] = [r.p[f"c{j}"] for j in range(d)]
     return lloyd(data, cols, centers, tol, max_iter)
 
 
@@ -155,7 +144,6 @@ def lloyd(data: DataFrame, cols: list[str], centers: list[np.ndarray], tol: floa
     result = [dict(centers=centers[m], inertia=float("inf"), sizes=None, iterations=0) for m in range(len(centers))]
     schema = "idx long, n double, cost double, " + ", ".join(f"s{j} double" for j in range(d))
     names = ["n", "cost", *[f"s{j}" for j in range(d)]]
-    tasks = data.rdd.getNumPartitions()
     for it in range(max_iter):
         live = [m for m in range(len(centers)) if not done[m]]
         if not live:
@@ -163,17 +151,9 @@ def lloyd(data: DataFrame, cols: list[str], centers: list[np.ndarray], tol: floa
         live_centers = [centers[m] for m in live]
         total = sum(len(c) for c in live_centers)
         part = data.mapInPandas(_lloyd_pass(live_centers, cols), schema)
-        if tasks * total <= DIRECT_COMBINE_ROWS:
-            # each task returns one row per centre: sum them on the driver (tasks x centres rows)
-            t = part.toArrow()
-            idx = t.column("idx").to_numpy()
-            acc = {c: np.bincount(idx, weights=t.column(c).to_numpy(), minlength=total) for c in names}
-        else:
-            agg = part.groupBy("idx").agg(*[F.sum(c).alias(c) for c in names]).collect()
-            acc = {c: np.zeros(total) for c in names}
-            for r in agg:
-                for c in names:
-                    acc[c][r.idx] = r[c]
+        sums = part.groupBy("idx").agg(*[F.sum(c).alias(c) for c in names]).toArrow()  # one row a centre
+        idx = sums.column("idx").to_numpy()
+        acc = {c: np.bincount(idx, weights=sums.column(c).to_numpy(), minlength=total) for c in names}
         live_off = np.cumsum([0] + [len(c) for c in live_centers])
         for li, m in enumerate(live):
             lo, hi = live_off[li], live_off[li + 1]

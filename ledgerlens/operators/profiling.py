@@ -19,7 +19,7 @@ from ledgerlens.functions.calendar import year_month
 from ledgerlens.functions.text import strip_text
 from ledgerlens.operators.cleaning import invalid_cancellation
 from ledgerlens.operators.ranking import exact_quantiles, ordered_positions
-from ledgerlens.runtime import BROADCAST_ROW_LIMIT, broadcast_if_small, freeze
+from ledgerlens.runtime import broadcast_if_small, freeze
 from ledgerlens.sources.ledger import RAW_COLUMNS
 
 TEXT_COLUMNS = ["invoice", "stock_code", "description", "country"]
@@ -381,27 +381,20 @@ def spearman_matrix(analysis: DataFrame, cols: list[str] = NUMERIC_COLUMNS) -> D
         .groupBy("e._t", "e._v")
         .agg(F.count(F.lit(1)).alias("_w"))
     )
-    ranks = ordered_positions(counts, ["_v"], weight="_w", group_by=["_t"])
+    ranks = ordered_positions(freeze(counts), ["_v"], weight="_w", group_by=["_t"])
     centred = F.col("_pos") + (F.col("_w") + 1) / 2.0 - (F.col("_total") + 1) / 2.0
     ranks = freeze(ranks.select("_t", "_v", "_w", "_total", centred.alias("_c")))
     stats = ranks.groupBy("_t").agg(
-        F.sum(F.col("_w") * F.col("_c") * F.col("_c")).alias("ss"), F.max("_total").alias("n"), F.count(F.lit(1)).alias("rows")
+        F.sum(F.col("_w") * F.col("_c") * F.col("_c")).alias("ss"), F.max("_total").alias("n")
     ).collect()
     spread = {r["_t"]: (r["ss"], r["n"]) for r in stats}
-    rows_of = {r["_t"]: r["rows"] for r in stats}
 
-    # small rank tables travel together in one broadcast; large ones are joined by shuffle, one at a time
-    small = [t for t in needed.values() if rows_of.get(t, 0) <= BROADCAST_ROW_LIMIT // max(1, len(needed))]
-    lookup = F.broadcast(ranks.where(F.col("_t").isin(small)).select("_t", "_v", "_c")) if small else None
+    # one table per column holds the ranks of its values in every row set
     ranked = base
-    for (s, c), t in needed.items():
-        if t in small:
-            table = lookup.select(F.col("_t").alias(f"_t{t}"), F.col("_v").alias(f"_v{t}"), F.col("_c").alias(f"_c{t}"))
-            cond = (F.col(c) == F.col(f"_v{t}")) & (F.col(f"_t{t}") == F.lit(t))
-            ranked = ranked.join(table, cond, "left").drop(f"_v{t}", f"_t{t}")
-        else:
-            table = ranks.where(F.col("_t") == t).select(F.col("_v").alias(f"_v{t}"), F.col("_c").alias(f"_c{t}"))
-            ranked = ranked.join(table, F.col(c) == F.col(f"_v{t}"), "left").drop(f"_v{t}")
+    for column in cols:
+        own = [t for (_, c), t in needed.items() if c == column]
+        table = ranks.where(F.col("_t").isin(own)).groupBy("_v").agg(*[F.max(F.when(F.col("_t") == t, F.col("_c"))).alias(f"_c{t}") for t in own])
+        ranked = ranked.join(table, F.col(column) == F.col("_v"), "left").drop("_v")
 
     pairs = list(combinations(cols, 2))
     sums = []

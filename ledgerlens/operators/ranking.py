@@ -37,37 +37,21 @@ def _running_before(weight: str):
     return fn
 
 
-#: Tables up to this many rows are ordered with a window in one task per group.
-SMALL_SORT_ROWS = 1_000_000
-
-
 def ordered_positions(
     df: DataFrame,
     order_by: list[str],
     weight: str | None = None,
     group_by: list[str] | tuple = (),
     partitions: int | None = None,
-    small_rows: int = SMALL_SORT_ROWS,
 ) -> DataFrame:
     """Add ``_pos`` (rows, or summed ``weight``, strictly before the row within its
     group in the order ``order_by``) and ``_total`` (the group's size).
 
     ``order_by`` must give a total order within each group; ``group_by`` columns
-    must be non-null. The input is frozen and counted first: a table of at most
-    ``small_rows`` rows is ordered by a window (one task per group, bounded by that
-    count); a larger one is range-partitioned and numbered in parallel.
+    must be non-null. ``df`` is read twice (to sample range bounds, then to sort), so
+    freeze it first if it is costly to compute.
     """
     group_by = list(group_by)
-    df = freeze(df)
-    if df.count() <= small_rows:
-        w = F.col(weight) if weight else F.lit(1)
-        in_group = Window.partitionBy(*group_by) if group_by else Window.partitionBy(F.lit(0))
-        before = in_group.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-        return df.select(
-            "*",
-            F.coalesce(F.sum(w).over(before), F.lit(0)).cast("long").alias("_pos"),
-            F.sum(w).over(in_group).cast("long").alias("_total"),
-        )
     spark = df.sparkSession
     n_parts = partitions or shuffle_partitions(spark)
     keys = group_by + list(order_by)
@@ -95,9 +79,9 @@ def ordered_positions(
     return out.withColumn("_pos", F.col("_cb") + F.col("_offset")).drop("_cb", "_offset", "_pid")
 
 
-def add_rank(df: DataFrame, metric: str, tie_break: str, name: str, small_rows: int = SMALL_SORT_ROWS) -> DataFrame:
+def add_rank(df: DataFrame, metric: str, tie_break: str, name: str) -> DataFrame:
     """1-based rank by (metric, tie_break) ascending as ``name``; ``_total`` is n."""
-    out = ordered_positions(df, [metric, tie_break], small_rows=small_rows)
+    out = ordered_positions(df, [metric, tie_break])
     return out.withColumn(name, (F.col("_pos") + 1).cast("long")).drop("_pos")
 
 
@@ -106,7 +90,6 @@ def exact_quantiles(
     value: str | Column,
     probs: dict[str, float],
     group_by: list[str] | tuple = (),
-    small_rows: int = SMALL_SORT_ROWS,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation at position p*(n-1) of the sorted values.
 
@@ -118,8 +101,8 @@ def exact_quantiles(
     group_by = list(group_by)
     v = value if isinstance(value, Column) else F.col(value)
     vals = df.select(*group_by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = vals.groupBy(*group_by, "_v").agg(F.count(F.lit(1)).alias("_w"))
-    pos = ordered_positions(counts, ["_v"], weight="_w", group_by=group_by, small_rows=small_rows)
+    counts = freeze(vals.groupBy(*group_by, "_v").agg(F.count(F.lit(1)).alias("_w")))
+    pos = ordered_positions(counts, ["_v"], weight="_w", group_by=group_by)
     aggs = [F.max("_total").alias("_n")]
     for name, p in probs.items():
         h = F.lit(float(p)) * (F.col("_total") - 1)

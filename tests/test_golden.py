@@ -50,15 +50,19 @@ def test_month_pivots(spark):
     assert {r.year for r in mom.collect()} == {2010, 2011}
 
 
-def test_distributed_and_windowed_scores_agree(spark, data_dir):
+def test_scores_equal_sql_ntile(spark, data_dir):
     import os
 
     lines = cleaning.customer_lines(cleaning.base_ledger(cleaning.analysis_lines(
         spark.read.parquet(os.path.join(data_dir, "sf0.01", "invoice_lines.parquet")))))
     feats = features.customer_features(lines)
-    small = features.ntile_scores(features.ranked_metrics(feats)).select("customer_id", "recency_score", "frequency_score", "monetary_score")
-    large = features.ntile_scores(features.ranked_metrics(feats, small_rows=0)).select("customer_id", "recency_score", "frequency_score", "monetary_score")
-    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+    feats.createOrReplaceTempView("scored_customers")
+    expected = spark.sql("""
+        SELECT customer_id, 6 - ntile(5) OVER (ORDER BY recency, customer_id),
+               ntile(5) OVER (ORDER BY frequency, customer_id), ntile(5) OVER (ORDER BY monetary, customer_id)
+        FROM scored_customers""")
+    scores = features.ntile_scores(features.ranked_metrics(feats)).select("customer_id", "recency_score", "frequency_score", "monetary_score")
+    assert sorted(map(tuple, scores.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_segment_transitions_match_two_feature_runs(spark):

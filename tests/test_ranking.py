@@ -42,26 +42,24 @@ def test_ntile_and_qcut_disagree_on_three_ranks_at_5847(spark):
     assert df.where("a != b").count() == 3
 
 
-@pytest.mark.parametrize("small_rows", [0, 1_000_000])
-def test_distributed_rank_equals_brute_force(spark, small_rows):
+def test_distributed_rank_equals_brute_force(spark):
     rng = np.random.default_rng(7)
     pdf = pd.DataFrame({"k": np.arange(3000), "m": rng.integers(0, 20, 3000)})
     # one metric value holds a third of the rows
     pdf.loc[:999, "m"] = 5
     df = spark.createDataFrame(pdf).repartition(7)
-    got = add_rank(df, "m", "k", "r", small_rows=small_rows).toPandas().sort_values("k")
+    got = add_rank(df, "m", "k", "r").toPandas().sort_values("k")
     expected = pdf.sort_values(["m", "k"]).assign(r=np.arange(1, 3001)).sort_values("k")
     assert (got["r"].to_numpy() == expected["r"].to_numpy()).all()
     assert (got["_total"] == 3000).all()
 
 
-@pytest.mark.parametrize("small_rows", [0, 1_000_000])
-def test_weighted_grouped_positions(spark, small_rows):
+def test_weighted_grouped_positions(spark):
     rng = np.random.default_rng(3)
     pdf = pd.DataFrame({"g": rng.integers(0, 4, 500), "v": rng.normal(size=500), "w": rng.integers(1, 9, 500)})
     pdf = pdf.drop_duplicates(["g", "v"])
     got = ordered_positions(
-        spark.createDataFrame(pdf), ["v"], weight="w", group_by=["g"], partitions=5, small_rows=small_rows
+        spark.createDataFrame(pdf), ["v"], weight="w", group_by=["g"], partitions=5
     ).toPandas()
     got = got.sort_values(["g", "v"])
     exp = pdf.sort_values(["g", "v"]).copy()
@@ -71,12 +69,11 @@ def test_weighted_grouped_positions(spark, small_rows):
     assert (got["_total"].to_numpy() == exp["tot"].to_numpy()).all()
 
 
-@pytest.mark.parametrize("small_rows", [0, 1_000_000])
-def test_exact_quantiles_match_numpy(spark, small_rows):
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(11)
     pdf = pd.DataFrame({"g": rng.integers(0, 3, 2000), "x": rng.integers(-50, 50, 2000) / 4.0})
     got = exact_quantiles(
-        spark.createDataFrame(pdf), "x", {"q1": 0.25, "med": 0.5, "q3": 0.75}, ["g"], small_rows=small_rows
+        spark.createDataFrame(pdf), "x", {"q1": 0.25, "med": 0.5, "q3": 0.75}, ["g"]
     ).toPandas()
     for _, row in got.iterrows():
         vals = pdf.loc[pdf.g == row.g, "x"].to_numpy()
