@@ -27,6 +27,8 @@ class WordEncoder:
     """Little-endian unsigned 32-bit ids of texts."""
 
     def __init__(self, path: str):
+        # Spark already runs a task on every core, so the tokenizer needs no threads of its own
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
