@@ -15,7 +15,7 @@ from functools import lru_cache
 VOCABULARY = "word_bpe_49k.json"
 #: Parts a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
-_STOP = re.compile(rb"(?<=[a-z])([.,]+)(?=\s|\Z)")
+_STOP = re.compile(rb"[.,](?<=[a-z][.,])[.,]*(?=\s|\Z)")
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -39,7 +39,7 @@ class WordEncoder:
             return b""
         if "<|" in text:  # may be a special token, which is spelled in one way only
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        parts = _STOP.sub(rb" \1", text.encode().lower()).split()
+        parts = _STOP.sub(rb" \g<0>", text.encode().lower()).split()
         known = self.known
         try:
             return b"".join([known[p] for p in parts])
