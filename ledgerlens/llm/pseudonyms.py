@@ -50,6 +50,8 @@ def permute_symbols(text: str, alphabet: str, tweak: bytes, key: bytes) -> str:
 
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Digits alone count as a form of their own.
+HEXADECIMAL = (DIGITS, DIGITS + LOWER[:6], DIGITS + UPPER[:6])
 
 
 def permute_by_class(text: str, tweak: bytes, key: bytes) -> str:
@@ -142,8 +144,17 @@ def email(value: str, key: bytes) -> str:
     return (new.upper() if local.isupper() else new) + "@" + domain
 
 
+def _alphabet(value: str) -> str | None:
+    return next((a for a in HEXADECIMAL if not value.strip(a)), None)
+
+
 def secret(value: str, key: bytes) -> str:
-    return permute_by_class(value, b"secret", key)
+    """Credentials: numbers map to numbers, hexadecimal ones to hexadecimal ones, others to others."""
+    alphabet = _alphabet(value)
+    while True:  # walk the cycle until the result has the same form
+        value = permute_symbols(value, alphabet, b"secret", key) if alphabet else permute_by_class(value, b"secret", key)
+        if _alphabet(value) == alphabet:
+            return value
 
 
 #: What marks a kind of value (a cheap test of the whole text), how it looks, and its permutation.

@@ -88,3 +88,11 @@ def test_derived_records_refer_to_their_response(spark, scratch):
         assert head.startswith(b"WARC/1.1\r\n") and b"WARC-Refers-To: <urn:uuid:1>" in head and rest[size : size + 4] == b"\r\n\r\n"
         data, seen = rest[size + 4 :], seen + 1
     assert seen == 2
+
+
+def test_credentials_keep_their_form_and_stay_distinct():
+    # made-up credentials
+    few = {pseudonyms.secret(f"{i:02x}", b"k") for i in range(256)}
+    assert few == {f"{i:02x}" for i in range(256)}
+    assert not pseudonyms.secret("ab8ca1b325bc4f85", b"k").strip("0123456789abcdef")
+    assert pseudonyms.secret("HUNTER2x", b"k") != "HUNTER2x"
