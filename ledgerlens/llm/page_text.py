@@ -1,10 +1,11 @@
 """Main text of web pages by a style tree for each site.
 
 The element trees of all pages of a host are merged: a node stands for one kind of branch
-(its element names and classes). A node whose text repeats from page to page says little;
-its importance is one minus the mean entropy of its texts over the host's pages. Branches
-below the threshold are removed from every page. Elements that declare what they are
-(article, nav, footer, ...) have a fixed importance, so small sites work as well.
+(its element names and classes), and below it one for each text found there. A text that
+repeats from page to page says little: its importance is one minus its entropy over the
+host's pages. A branch is as important as the texts it brings to a page. Nodes below the
+threshold are removed from every page; inside an article they count for more. Only elements
+that declare themselves furniture (nav, footer, ...) are left out without statistics.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from ledgerlens.runtime import broadcast_if_small, freeze
 
 IMPORTANT = 0.4
+#: How much more a node inside an article counts.
+ARTICLE_WEIGHT = 1.5
 #: Pages a host needs before repetition counts.
 PAGES = 5
 
@@ -30,6 +33,8 @@ _MARKUP = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"""(?:\bclass|\bid|\brole)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Numbers in names (post-1234) differ from page to page.
+_NUMBER = re.compile(r"\d+")
 #: Elements inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,7 +51,7 @@ CLOSED_BY_BLOCK = frozenset(["p"])
 
 def _signature(tag: str, rest: str) -> str:
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(rest)).lower() if "=" in rest else ""
-    return f"{tag}.{'.'.join(names.split())}" if names else tag
+    return f"{tag}.{'.'.join(_NUMBER.sub('0', names).split())}" if names else tag
 
 
 def _kind(node: str, within_article: bool) -> str:
@@ -98,30 +103,49 @@ def blocks(page: str | None) -> list[tuple[str, str, str]]:
     return out
 
 
-def main_text(page: str | None, removed: frozenset[str] = frozenset()) -> str:
-    """The page's blocks without furniture and without the site's ``removed`` branches."""
-    found = blocks(page)
-    article = any(kind == "a" for _, kind, _ in found)
-    return "\n".join(t for branch, kind, t in found if kind == "a" or not article and kind != "x" and branch not in removed)
+def _nodes(branch: str, text: str) -> tuple[int, int]:
+    """The tree's nodes for a branch and for one text on it."""
+    return xxhash.xxh3_64_intdigest(branch) - (1 << 63), xxhash.xxh3_64_intdigest(f"{branch}\n{text}") - (1 << 63)
+
+
+def main_text(page: str | None, removed: frozenset[int] = frozenset()) -> str:
+    """The page's blocks without furniture and without the site's ``removed`` nodes."""
+    return "\n".join(t for branch, kind, t in blocks(page) if kind != "x" and not (removed and removed.intersection(_nodes(branch, t))))
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """(host, branch, importance) over the pages (host, html) of each host."""
+    """(host, removed): the nodes below the threshold, over the pages (host, html) of each host.
+
+    Pages of a host that say the same count once, so an article stored under several
+    addresses does not pass for a repeated text.
+    """
 
     def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [
-                (host, branch, text)
-                for host, page in zip(batch["host"], batch["html"])
-                for branch, text in {(b, xxhash.xxh3_64_intdigest(t) - (1 << 63)) for b, kind, t in blocks(page) if not kind}
-            ]
-            yield pd.DataFrame(rows, columns=["host", "branch", "text"])
-
-    seen = pages.select("host", "html").mapInPandas(merged, "host string, branch string, text long")
-    texts = seen.groupBy("host", "branch", "text").agg(F.count("*").alias("n"))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= PAGES)
-    entropy = F.least(F.lit(1.0), F.log(F.col("n")) / F.log(F.col("pages")))
-    return texts.join(sizes, "host").groupBy("host", "branch").agg((1 - F.sum(F.col("n") * entropy) / F.sum("n")).alias("importance"))
+            rows = []
+            for host, page in zip(batch["host"], batch["html"]):
+                found = {(*_nodes(b, t), kind == "a") for b, kind, t in blocks(page) if kind != "x"}
+                if found:
+                    # a branch is listed as its own node too: that counts the pages that have it
+                    nodes = sorted(found | {(b, b, a) for b, _, a in found})
+                    rows.append((host, xxhash.xxh3_64_intdigest(repr(nodes)) - (1 << 63), *map(list, zip(*nodes))))
+            yield pd.DataFrame(rows, columns=["host", "page", "branch", "node", "article"])
+
+    schema = "host string, page long, branch array<long>, node array<long>, article array<boolean>"
+    seen = pages.select("host", "html").mapInPandas(merged, schema).dropDuplicates(["host", "page"])
+    seen = freeze(seen)
+    sizes = seen.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= PAGES)
+    nodes = seen.select("host", F.explode(F.arrays_zip("branch", "node", "article")).alias("at")).select("host", "at.*")
+    counted = nodes.groupBy("host", "branch", "node", "article").agg(F.count("*").alias("n")).join(sizes, "host")
+    weight = F.when(F.col("article"), ARTICLE_WEIGHT).otherwise(1.0)
+    text = F.col("node") != F.col("branch")
+    rated = counted.withColumn("importance", 1 - F.log("n") / F.log("pages"))
+    branches = rated.groupBy("host", "branch", "article").agg(
+        (F.sum(F.when(text, F.col("n") * F.col("importance"))) / F.max(F.when(~text, F.col("n")))).alias("importance"),
+        F.collect_list(F.when(text & (F.col("importance") * weight < IMPORTANT), F.col("node"))).alias("repeated"),
+    )
+    low = F.when(F.col("importance") * weight < IMPORTANT, F.array("branch")).otherwise(F.col("repeated"))
+    return branches.select("host", low.alias("nodes")).where(F.size("nodes") > 0).groupBy("host").agg(F.flatten(F.collect_list("nodes")).alias("removed"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -131,8 +155,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows and further columns do no harm.
     """
     pages = pages.select("page_id", "url", "html", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit("")).alias("host"))
-    low = style_tree(pages).where(F.col("importance") < IMPORTANT).groupBy("host").agg(F.sort_array(F.collect_set("branch")).alias("removed"))
-    with_tree = pages.join(broadcast_if_small(freeze(low), 20_000), "host", "left")
+    with_tree = pages.join(broadcast_if_small(freeze(style_tree(pages)), 20_000), "host", "left")
 
     @F.pandas_udf("string")
     def text(html_column: pd.Series, removed: pd.Series) -> pd.Series:

@@ -69,6 +69,16 @@ def test_repeated_branches_of_a_site_go(spark):
     assert got == {i: f"Story {i} is new" for i in range(12)} | {90: "", 91: "Welcome"}
 
 
+def test_statistics_decide_inside_articles_too(spark):
+    """Repeated lines of an article go; main text beside a teaser stays, and so does an article under many addresses."""
+    page = "<body><article class=teaser><p>Read our guide</p></article><div id=post-{0}><p>Story {0} is new</p><p>All rights reserved.</p></div></body>"
+    rows = [(i, "http://a.example/x", page.format(i)) for i in range(12)]
+    rows += [(20 + i, "http://b.example/x", f"<article><p>Piece {i}</p><p>Follow us</p></article>") for i in range(12)]
+    rows += [(40 + i, f"http://b.example/y?{i}", "<article><p>Often stored</p><p>Follow us</p></article>") for i in range(30)]
+    got = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i} is new" for i in range(12)} | {20 + i: f"Piece {i}" for i in range(12)} | {40 + i: "Often stored" for i in range(30)}
+
+
 def test_derived_records_refer_to_their_response(spark, scratch):
     http = "HTTP/1.1 200 OK\r\nX: 1\r\n\r\n" + PAGE + "<a href='/é'>é</a>"
     rows = [("<urn:uuid:1>", "http://a.example/", "2024-01-01T00:00:00Z", http, 1), ("<urn:uuid:2>", None, None, None, 2)]
