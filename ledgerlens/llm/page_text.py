@@ -38,12 +38,15 @@ _NUMBER = re.compile(r"\d+")
 #: Elements inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements and class words of page furniture.
+#: Elements of page furniture, and whole class, id and role names that mean nothing else.
 FURNITURE = frozenset("nav footer aside form button select dialog menu head".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu nav navbar "
-    "navigation newsletter notice popup promo promotion related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget complementary contentinfo".split()
+FURNITURE_NAMES = frozenset(
+    "ad ads advert advertisement adverts ad-banner banner breadcrumb breadcrumbs comments cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice "
+    "footer site-footer masthead site-header nav navbar navigation main-navigation site-navigation newsletter newsletter-signup popup promo related related-posts "
+    "share share-buttons sharing sidebar signup social-links social-share sponsor sponsored subscribe toolbar complementary contentinfo".split()
 )
+#: Elements that hold a page or an article, whatever their names say (no-sidebar, comments-open).
+HOLDERS = frozenset(["html", "body", "article", "main"])
 ARTICLE = frozenset(["article", "main"])
 #: Elements that a new block closes when they are still open.
 CLOSED_BY_BLOCK = frozenset(["p"])
@@ -57,10 +60,10 @@ def _signature(tag: str, rest: str) -> str:
 def _kind(node: str, within_article: bool) -> str:
     """'x' for furniture, 'a' for the article, '' if the site's statistics decide."""
     tag, _, names = node.partition(".")
-    words = set(re.split(r"[^a-z]+", names))
-    if tag in FURNITURE or words & FURNITURE_WORDS or (tag == "header" and not within_article):
+    names = set(names.split("."))
+    if tag in FURNITURE or (tag not in HOLDERS and names & FURNITURE_NAMES) or (tag == "header" and not within_article):
         return "x"
-    return "a" if tag in ARTICLE or "main" in words else ""
+    return "a" if tag in ARTICLE or "main" in names else ""
 
 
 def blocks(page: str | None) -> list[tuple[str, str, str]]:

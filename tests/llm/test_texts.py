@@ -62,6 +62,11 @@ def test_main_text_of_an_article():
     assert page_text.main_text(None) == page_text.main_text("<") .strip("<") == ""
 
 
+def test_names_of_holders_are_no_furniture():
+    page = '<body class="no-sidebar sidebar"><article class="post category-social comments-open share"><p>Kept</p><div class="widget-text">Too</div><div class="wide share">Share</div></article>'
+    assert page_text.main_text(page) == "Kept\nToo"
+
+
 def test_repeated_branches_of_a_site_go(spark):
     rows = [(i, "http://a.example/x", f"<body><div class=top>Welcome</div><div class=story><p>Story {i} is new</div></body>") for i in range(12)]
     rows += [(90, None, None), (91, "http://b.example", "<div class=top>Welcome</div>")]
