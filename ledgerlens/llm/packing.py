@@ -1,11 +1,11 @@
 """Hierarchical packing of tokenised documents into windows of several lengths.
 
-Documents are routed by length to context tiers (powers of two up to the longest
-window). Full windows are cut off overlong documents first. Then each tier is packed
-from the longest down: a window opens with the longest document left, its gap is filled
-with the largest documents of the shorter tiers that fit, and the last gap by cutting
-one document. What remains at the end goes to windows of smaller powers of two, so no
-window needs padding. Windows are dealt to training steps so that each step holds
+Each document is routed to the smallest context tier that holds it (powers of two up to the
+longest window). Full windows are cut off overlong documents first. Then the tiers are packed
+from the longest down, each in windows of its own size: a window opens with the longest
+document left, its gap is filled with the largest documents of the shorter tiers that fit,
+and the last gap by cutting one document, whose rest is routed anew. What remains at the end
+goes to windows of smaller powers of two, so no window needs padding. Windows are dealt to training steps so that each step holds
 windows of one length and about equal attention cost.
 
 Every task packs its own documents in bounded groups, so nothing is shuffled and a lost
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.tokens import vocabulary_path, word_encoder
 
 CONTEXT = 4096
+#: The shortest tier; it holds all documents up to this length, several to a window.
+SHORTEST = 256
 END_ID = 2
 #: Tokens a task gathers before it packs them.
 GROUP_TOKENS = 4_000_000
@@ -38,7 +40,8 @@ SCHEMA = (
 def pack_lengths(lengths: list[int], context: int = CONTEXT) -> list[list[tuple[int, int, int]]]:
     """Windows as lists of (document index, start, length), covering every token exactly once.
 
-    All windows are full, except that the last tokens fill windows of smaller powers of two.
+    A window has the size of the smallest tier that holds its longest document. All windows are
+    full, except that the last tokens fill windows of smaller powers of two.
     """
     windows: list[list[tuple[int, int, int]]] = []
     waiting: list[tuple[int, int, int]] = []  # (tokens left, document, start), ascending
@@ -51,8 +54,8 @@ def pack_lengths(lengths: list[int], context: int = CONTEXT) -> list[list[tuple[
             waiting.append((n - at, doc, at))
     waiting.sort()
     left = sum(w[0] for w in waiting)
-    size = context
     while left:
+        size = min(context, max(SHORTEST, 1 << (waiting[-1][0] - 1).bit_length()))
         while size > left:
             size //= 2
         gap, window = size, []

@@ -37,6 +37,18 @@ def test_packed_pieces_cover_every_id_once(spark, table):
     assert all(n <= 4096 and n & (n - 1) == 0 for n in windows.values())
 
 
+def test_documents_go_to_the_smallest_tier_that_holds_them():
+    sizes = [sum(p[2] for p in w) for w in packing.pack_lengths([300] * 2000)]
+    assert max(sizes) == 512 and sizes.count(512) > 1000
+    lengths = [3000] * 50 + [1500] * 50 + [700] * 100 + [400] * 200 + [90] * 300
+    windows = packing.pack_lengths(lengths)
+    assert sum(p[2] for w in windows for p in w) == sum(lengths)
+    for w in windows[:-8]:  # the last ones take what remains
+        longest = max(p[2] for p in w)
+        assert sum(p[2] for p in w) == max(256, 1 << (longest - 1).bit_length())
+    assert {4096, 2048, 1024, 512} <= {sum(p[2] for p in w) for w in windows}
+
+
 def test_steps_hold_one_window_length():
     windows = packing.pack_lengths([5000, 100, 3000, 70, 4096, 1] * 40)
     step = packing.steps(windows, 4)
