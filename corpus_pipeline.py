@@ -16,9 +16,9 @@ from ledgerlens.runtime import freeze
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents below the toxicity threshold; documents without text stay."""
+    """Documents below the toxicity threshold and those without text; without usable labels, all."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    kept = model.score(docs, name="_toxicity").where(F.col("_toxicity") < toxicity.THRESHOLD)
+    kept = model.score(docs, name="_toxicity").where(F.col("_toxicity") < model.threshold)
     return kept.drop("_toxicity")
 
 

@@ -47,8 +47,9 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A toxicity score for every document, from a model fitted on three quarters of the labels."""
     docs = table(spark, sf_dir, "documents")
-    scored = toxicity.fit_toxicity(docs, table(spark, sf_dir, "labels")).score(docs.select("doc_id", "text"))
-    return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+    model = toxicity.fit_toxicity(docs, table(spark, sf_dir, "labels"))
+    scored = model.score(docs.select("doc_id", "text"))
+    return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= model.threshold).cast("int").alias("predicted"))
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -67,6 +67,8 @@ class ToxicityModel:
 
     def __init__(self, terms: dict[int, int], bias: float, weights: np.ndarray, vectors: np.ndarray):
         self.terms, self.bias, self.weights, self.vectors = terms, bias, weights, vectors
+        #: Scores from here on mean a toxic text.
+        self.threshold = THRESHOLD
 
     def score_text(self, text: str | None, memory: dict[str, tuple[int, ...]]) -> float:
         def known(word: str) -> tuple[int, ...]:
@@ -107,7 +109,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on labelled documents of (doc_id, text) and (doc_id, toxic) outside the held-out quarter.
 
     Rows without a label or text are left out and equal texts count once. Without both
-    classes among the labels the model gives every text the share of toxic labels.
+    classes among the labels the model gives every text the share of toxic labels, and its
+    threshold is out of reach: nothing is known that tells toxic texts apart.
     """
     usable = labels.where(F.col("toxic").isNotNull() & ~held_out()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
@@ -118,7 +121,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     bad, good = size.get(1, 0), size.get(0, 0)
     if not bad or not good:
         share = (bad + 0.5) / (bad + good + 1.0)
-        return ToxicityModel({}, float(np.log(share / (1 - share))), np.zeros(0), np.zeros((0, 1)))
+        model = ToxicityModel({}, float(np.log(share / (1 - share))), np.zeros(0), np.zeros((0, 1)))
+        model.threshold = float("inf")
+        return model
     counts = rows.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("toxic").alias("b"), F.count("*").alias("n"))
     share = bad / (bad + good)
     evidence = F.expr(f"2 * (b * ln(b / (n * {share}D)) + if(n > b, (n - b) * ln((n - b) / (n * {1 - share}D)), 0D))")

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlens.llm import page_text, pseudonyms, queries, toxicity, warc
 
 KEY = b"k" * 32
@@ -52,6 +53,17 @@ def test_toxicity_without_labels(spark):
     assert [r.score for r in toxicity.fit_toxicity(docs, labels).score(docs).collect()] == [0.5] * 3
 
 
+def test_without_labels_nothing_is_toxic(spark, scratch):
+    docs = spark.createDataFrame([(i, f"plain words {i}") for i in range(8)] + [(8, None), (9, "")], "doc_id long, text string")
+    for n, labels in enumerate(([], [(i, 1) for i in range(10)])):
+        folder = f"{scratch}/{n}"
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        docs.write.parquet(f"{folder}/documents.parquet")
+        assert corpus_pipeline.without_toxic(spark, docs, folder).count() == 10
+        assert queries.toxicity_scores(spark, folder).where("predicted = 1").count() == 0
+        assert corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() == 10
+
+
 PAGE = """<html><head><title>T</title></head><body><header>Site</header><nav><ul><li>Menu</ul></nav><div class="cookie-notice">Accept</div>
 <article><header><h1>Head &amp; tail</h1></header><p>One <b>two</b><br>three<p>Four&nbsp;<i>fi</i>ve<div class="share">Share</div></article>
 <div id=comments><p>First!</div><aside>More</aside><script>var a = "<p>";</script><footer>(c)</footer></body></html>"""
