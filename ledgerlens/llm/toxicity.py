@@ -2,8 +2,11 @@
 
 Besides a weight for each term the model learns a small vector for each, so that pairs of
 terms (an insult and the mention of a group) count for more than their separate weights.
-Terms are whole words and word openings, which catch unseen forms of a known stem. A word
-counts as present or absent; an opening counts by its share of the text's words.
+Marked terms, which point to toxic texts by themselves, are whole words and word openings;
+openings catch unseen forms of a known stem. A marked word counts as present or absent, a
+marked opening by its share of the text's words. All other words of the training texts are
+hashed to a fixed number of slots, as words that are harmless alone may be toxic together;
+they share a length of one in each text, so long texts do not drown the marked terms.
 """
 
 from __future__ import annotations
@@ -27,7 +30,9 @@ HASH_BITS = 22
 OPENINGS = (4, 5, 6)
 #: Labelled texts used for fitting, at most (those with the smallest hash of their id).
 TRAINING_ROWS = 20_000
-#: Terms in the model, at most, and the least log-likelihood ratio of a chosen term.
+#: Slots of the words that are no marked terms.
+SLOTS = 1 << 13
+#: Marked terms, at most, and their least log-likelihood ratio.
 TERMS, EVIDENCE = 512, 18.0
 THRESHOLD = 0.3
 REMEMBERED = 300_000
@@ -50,6 +55,10 @@ def _values(words: Counter, terms_of) -> dict[int, float]:
     return {t: min(1.0, v) for t, v in out.items()}
 
 
+def _slot(word_term: int) -> int:
+    return (word_term >> 1) % SLOTS
+
+
 def _training_terms(batches):
     for batch in batches:
         rows = []
@@ -63,7 +72,10 @@ def _training_terms(batches):
 
 
 class ToxicityModel:
-    """A fitted machine: terms, bias, weights and pair vectors; scores any table of texts."""
+    """A fitted machine: marked terms, bias, weights and pair vectors; scores any table of texts.
+
+    Weights and vectors are those of the marked terms, then those of the slots.
+    """
 
     def __init__(self, terms: dict[int, int], bias: float, weights: np.ndarray, vectors: np.ndarray):
         self.terms, self.bias, self.weights, self.vectors = terms, bias, weights, vectors
@@ -71,19 +83,31 @@ class ToxicityModel:
         self.threshold = THRESHOLD
 
     def score_text(self, text: str | None, memory: dict[str, tuple[int, ...]]) -> float:
+        if not len(self.weights):
+            return float(1 / (1 + np.exp(-self.bias)))
+        first = len(self.terms)
+
         def known(word: str) -> tuple[int, ...]:
+            """The word's marked terms, and the place of its slot as a negative number."""
             found = memory.get(word)
             if found is None:
-                found = memory[word] = tuple(t for t in _hashed(word) if t in self.terms)
+                whole, *openings = _hashed(word)
+                found = tuple(t for t in openings if t in self.terms)
+                found = memory[word] = (whole if whole in self.terms else -first - _slot(whole) - 1, *found)
             return found
 
-        values = _values(Counter(_WORD.findall((text or "").lower())), known)
+        words = Counter(_WORD.findall((text or "").lower()))
+        terms = {w: known(w) for w in words}
         if len(memory) > REMEMBERED:
             memory.clear()
+        slots = {-t[0] - 1 for t in terms.values() if t[0] < 0}
+        marked = {w: t if t[0] >= 0 else t[1:] for w, t in terms.items() if t[0] >= 0 or len(t) > 1}
+        values = _values(words, lambda w: marked.get(w, ()))
         total = self.bias
-        if values:
-            at = [self.terms[t] for t in values]
-            x = np.array(list(values.values()))
+        if words:
+            at = [self.terms[t] for t in values] + list(slots)
+            x = np.full(len(at), len(slots) ** -0.5 if slots else 0.0)
+            x[: len(values)] = list(values.values())
             v = self.vectors[at] * x[:, None]
             total += float(self.weights[at] @ x + 0.5 * ((v.sum(0) ** 2).sum() - (v**2).sum()))
         return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
@@ -129,12 +153,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     evidence = F.expr(f"2 * (b * ln(b / (n * {share}D)) + if(n > b, (n - b) * ln((n - b) / (n * {1 - share}D)), 0D))")
     best = counts.where(f"b >= 3 and b > n * {share}D").withColumn("g", evidence).where(F.col("g") >= EVIDENCE)
     terms = {r.term: i for i, r in enumerate(best.orderBy(F.desc("g"), "term").limit(TERMS).collect())}
-    width = max(1, len(terms))
+    first, width = len(terms), len(terms) + SLOTS
 
     @F.udf(VectorUDT())
     def vector(found, values):
-        return Vectors.sparse(width, sorted((terms[t], float(v)) for t, v in zip(found, values) if t in terms))
+        slots = sorted({first + _slot(t) for t in found if not t & 1 and t not in terms})
+        marked = sorted((terms[t], float(v)) for t, v in zip(found, values) if t in terms)
+        return Vectors.sparse(width, marked + [(s, len(slots) ** -0.5) for s in slots])
 
     data = freeze(rows.select(F.col("toxic").cast("double").alias("label"), vector("terms", "vals").alias("features")).repartition(4))
     machine = FMClassifier(factorSize=4, maxIter=120, stepSize=0.1, regParam=1e-4, initStd=0.05, seed=7, tol=1e-5).fit(data)
-    return ToxicityModel(terms, float(machine.intercept), machine.linear.toArray(), machine.factors.toArray())
+    weights, vectors = machine.linear.toArray().copy(), machine.factors.toArray().copy()
+    # slots without a training word still hold their random start
+    used = rows.select(F.explode("terms").alias("term")).where("term % 2 = 0").select(F.expr(f"shiftright(term, 1) % {SLOTS}").alias("slot"))
+    unused = np.ones(width, bool)
+    unused[:first] = False
+    unused[[first + r.slot for r in used.distinct().collect()]] = False  # at most SLOTS rows
+    weights[unused], vectors[unused] = 0.0, 0.0
+    return ToxicityModel(terms, float(machine.intercept), weights, vectors)

@@ -1,6 +1,8 @@
 import gzip
 import glob
+import itertools
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -53,6 +55,20 @@ def test_toxicity_without_labels(spark):
     assert [r.score for r in toxicity.fit_toxicity(docs, labels).score(docs).collect()] == [0.5] * 3
 
 
+def test_words_that_are_toxic_only_together(spark):
+    """Made-up texts: each of the four words is as common in toxic as in clean ones, two pairs are toxic."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(1600):
+        a, b = rng.randrange(2), rng.randrange(2)
+        words = [f"{x}{y}" for x, y in itertools.product("klmnprst", ("ab", "eb", "ib", "ob"))]
+        rows.append((i, " ".join([*rng.sample(words, 8), ("red", "blue")[a], ("fox", "owl")[b], str(i)]), int(a == b)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    held = model.score(table.where(toxicity.held_out())).collect()
+    assert sum((r.score >= model.threshold) == bool(r.toxic) for r in held) > 0.9 * len(held)
+
+
 def test_without_labels_nothing_is_toxic(spark, scratch):
     docs = spark.createDataFrame([(i, f"plain words {i}") for i in range(8)] + [(8, None), (9, "")], "doc_id long, text string")
     for n, labels in enumerate(([], [(i, 1) for i in range(10)])):
