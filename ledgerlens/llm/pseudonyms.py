@@ -104,6 +104,19 @@ def account(value: str, key: bytes) -> str:
     return "".join(c if c == " " else next(new) for c in value)
 
 
+def whole_account(found: str) -> str:
+    """The longest beginning of ``found`` that is a valid account number, or nothing.
+
+    Capital words and numbers that follow an account number look like a part of it.
+    """
+    for end in range(len(found), 14, -1):
+        if found[end - 1] != " " and not found[end : end + 1].isalnum():
+            plain = found[:end].replace(" ", "")
+            if 15 <= len(plain) <= 34 and _mod97(plain[:2], plain[2:4], plain[4:]) == 1:
+                return found[:end]
+    return ""
+
+
 def address(value: str, key: bytes) -> str:
     """IPv4 addresses; four numbers that are no address stay as they are."""
     parts = [int(p) for p in value.split(".")]
@@ -113,20 +126,87 @@ def address(value: str, key: bytes) -> str:
     return ".".join(map(str, n.to_bytes(4, "big")))
 
 
+#: Month names by language, as they are written inside a sentence.
+MONTHS = tuple(
+    tuple(names.split())
+    for names in (
+        "January February March April May June July August September October November December",
+        "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec",
+        "Januar Februar März April Mai Juni Juli August September Oktober November Dezember",
+        "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+        "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
+    )
+)
+_MONTH = "|".join(sorted({m for names in MONTHS for m in names} | {"Sept"}, key=len, reverse=True))
+_DATE_PART = re.compile(r"\d+(?:st|nd|rd|th|er)?|[^\W\d_]+", re.I)
+
+
+def _month(word: str) -> tuple[tuple[str, ...], int] | None:
+    """The list of names a month's name is from, and its number."""
+    word = "Sep" if word.lower() == "sept" else word
+    for same in (str, str.lower):
+        for names in MONTHS:
+            for i, name in enumerate(names):
+                if same(name) == same(word):
+                    return names, i + 1
+    return None
+
+
+def _other_day(day: dt.date, key: bytes) -> dt.date | None:
+    """Another day from 1900 to 2099. Days after the 12th stay after it, so that a date whose
+    day and month cannot be mixed up gets the same pseudonym in every notation."""
+    size = LAST_DAY - FIRST_DAY + 1
+    at = day.toordinal() - FIRST_DAY
+    if not 0 <= at < size:
+        return None
+    while True:
+        at = permute_number(at, 271, 271, b"date", key)
+        if at < size and ((new := dt.date.fromordinal(at + FIRST_DAY)).day > 12) == (day.day > 12):
+            return new
+
+
 def date(value: str, key: bytes) -> str:
-    """Calendar dates (year first) from 1900 to 2099; impossible dates stay as they are."""
-    sep = value[4]
+    """Calendar dates from 1900 to 2099 in numbers or with a month's name; impossible dates stay as they are.
+
+    Of two leading numbers that could both be the month, the second is taken for it.
+    """
+    parts = list(_DATE_PART.finditer(value))
+    named = [(i, m) for i, p in enumerate(parts) if (m := _month(p[0]))]
+    numbers = [i for i, p in enumerate(parts) if p[0][0] in DIGITS]
+    read = [int(re.match(r"\d+", parts[i][0])[0]) for i in numbers]
+    if named:
+        day_at, year_at, month_at = numbers[0], numbers[1], named[0][0]
+        day, year, month = read[0], read[1], named[0][1][1]
+    elif len(parts[0][0]) == 4:
+        (year_at, month_at, day_at), (year, month, day) = numbers, read
+    elif read[1] > 12:
+        (month_at, day_at, year_at), (month, day, year) = numbers, read
+    else:
+        (day_at, month_at, year_at), (day, month, year) = numbers, read
     try:
-        day = dt.date(*map(int, value.split(sep))).toordinal() - FIRST_DAY
+        new = _other_day(dt.date(year, month, day), key)
     except ValueError:
         return value
-    size = LAST_DAY - FIRST_DAY + 1
-    if not 0 <= day < size:
+    if new is None:
         return value
-    while True:
-        day = permute_number(day, 271, 271, b"date", key)
-        if day < size:
-            return dt.date.fromordinal(day + FIRST_DAY).strftime(f"%Y{sep}%m{sep}%d")
+    wide = named and parts[day_at][0][0] == "0" or not named and all(len(parts[i][0]) > 1 for i in numbers)
+    number = "02d" if wide else "d"
+    ending = parts[day_at][0].lstrip(DIGITS)
+    if ending.lower() == "er":
+        ending = ending if new.day == 1 else ""
+    elif ending:
+        ending = "th" if new.day in (11, 12, 13) else {1: "st", 2: "nd", 3: "rd"}.get(new.day % 10, "th")
+    month_text = f"{new.month:{number}}"
+    if named:
+        word = parts[month_at][0]
+        month_text = named[0][1][0][new.month - 1]
+        month_text = month_text.upper() if word.isupper() else month_text.capitalize() if word[0].isupper() else month_text.lower()
+    changed = {day_at: f"{new.day:{number}}{ending}", month_at: month_text, year_at: f"{new.year:04d}"}
+    out, at = [], 0
+    for i, p in enumerate(parts):
+        out += [value[at : p.start()], changed.get(i, p[0])]
+        at = p.end()
+    return "".join([*out, value[at:]])
 
 
 def phone(value: str, key: bytes) -> str:
@@ -157,13 +237,38 @@ def secret(value: str, key: bytes) -> str:
             return value
 
 
+#: Names of credentials, then a separator and the value, in quotes or up to the next space. A
+#: bare word after "secret: " or "key: " may be prose and must hold a digit.
+_CREDENTIAL = re.compile(
+    r"""(?:(?P<pass>passw(?:or)?d|passphrase|passwort|pwd)|secret|token|(?:api|access|private|auth|account|signing|encryption|secret)[ _-]?key)\w*"""
+    r"""["']?\s{0,3}(?:=>|:=|[:=])\s{0,3}(?:"(?P<a>[^"\n]{4,})"|'(?P<b>[^'\n]{4,})'|(?P<c>(?(pass)|(?:(?<==)|(?=[^\s"']*\d)))[^\s"']{6,}))""",
+    re.I,
+)
+_CREDENTIAL_NAMES = ("passw", "passphrase", "pwd", "secret", "token", "key")
+
 #: What marks a kind of value (a cheap test of the whole text), how it looks, and its permutation.
 KINDS: tuple[tuple[str, re.Pattern, Callable[[str, bytes], str]], ...] = (
     ("@", re.compile(r"(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), email),
     ("AKIA", re.compile(r"(?<=AKIA)[0-9A-Z]{16}(?![0-9A-Za-z])"), secret),
-    ("=", re.compile(r"(?i)(?<=password=)[^\s\"']{6,}|(?<=token = \")[^\s\"]{6,}|(?<=secret=)[^\s\"']{6,}"), secret),
+    ("credential", _CREDENTIAL, secret),
     ("", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"), address),
-    ("", re.compile(r"(?<![\w-])(?:19|20)\d\d([-/])\d\d\1\d\d(?![\w-])"), date),
+    (
+        "",
+        re.compile(
+            r"(?<![\w-])(?:19|20)\d\d([-/.])\d\d?\1\d\d?(?:(?![\w-])|(?=[Tt_]\d\d))"
+            r"|(?<![\w./-])\d\d?([-/.])\d\d?\2(?:19|20)\d\d(?:(?![\w-])|(?=[Tt_]\d\d))"
+        ),
+        date,
+    ),
+    (
+        "month",
+        re.compile(
+            rf"(?<!\w)(?:\d\d?(?:st|nd|rd|th|er|\.)?(?: of| de|-)?[ -]?(?:{_MONTH})\.?,?(?: de| del)?[ -]?(?:19|20)\d\d"
+            rf"|(?:{_MONTH})\.? \d\d?(?:st|nd|rd|th)?,? (?:19|20)\d\d)(?!\w)",
+            re.I,
+        ),
+        date,
+    ),
     ("", re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?!\w)"), account),
     ("", re.compile(r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"), card),
     (
@@ -176,6 +281,32 @@ KINDS: tuple[tuple[str, re.Pattern, Callable[[str, bytes], str]], ...] = (
     ),
 )
 _HAS_DIGIT = re.compile(r"\d\D?\d")
+_YEAR_BY_MONTH = re.compile(r"[^\W\d_]\.?,?[ -](?:19|20)\d\d(?!\d)|\d(?:st|nd|rd|th)?,? (?:19|20)\d\d(?!\d)", re.I)
+
+
+def _marked(mark: str, text: str, digits: bool) -> bool:
+    if mark == "credential":
+        if "=" not in text and ":" not in text:
+            return False
+        low = text.lower()
+        return any(name in low for name in _CREDENTIAL_NAMES)
+    if mark == "month":
+        return digits and _YEAR_BY_MONTH.search(text) is not None
+    return mark in text if mark else digits
+
+
+def _found(pattern: re.Pattern, change: Callable, text: str) -> Iterator[tuple[int, int]]:
+    """Where values of a kind are; account numbers without the words that follow them."""
+    at = 0
+    while m := pattern.search(text, at):
+        if change is account:
+            size = len(whole_account(m[0]))
+            at = m.start() + (size or 1)
+            if size:
+                yield m.start(), at
+        else:
+            at = m.end()
+            yield m.span(next((g for g in "abc" if m[g] is not None), 0) if pattern is _CREDENTIAL else 0)
 
 
 def pseudonymize_text(text: str, key: bytes) -> str:
@@ -183,11 +314,11 @@ def pseudonymize_text(text: str, key: bytes) -> str:
     spans: list[tuple[int, int, str]] = []
     digits = _HAS_DIGIT.search(text) is not None
     for mark, pattern, change in KINDS:
-        if mark not in text or not (mark or digits):
+        if not _marked(mark, text, digits):
             continue
-        for m in pattern.finditer(text):
-            if all(m.end() <= a or b <= m.start() for a, b, _ in spans):
-                spans.append((m.start(), m.end(), change(m[0], key)))
+        for start, end in _found(pattern, change, text):
+            if all(end <= a or b <= start for a, b, _ in spans):
+                spans.append((start, end, change(text[start:end], key)))
     if not spans:
         return text
     out, at = [], 0

@@ -25,6 +25,22 @@ def test_pseudonyms_keep_format_and_links():
     assert new.startswith("Ann ") and pseudonyms.pseudonymize_text("on 1 May, 12 men, v1.2", KEY) == "on 1 May, 12 men, v1.2"
 
 
+def test_personal_values_in_many_notations():
+    # all values are made up for this test
+    for before, value, after in (
+        ("on ", "28/02/2001", "."), ("", "02/28/2001", ""), ("am ", "28.02.2001", ", "), ("", "28 February 2001", ""), ("", "Feb. 28th, 2001", " "), ("le ", "1er mars 2001", ""),
+        ("el ", "28 de febrero de 2001", ""), ("", "2001-02-28", "T10:00:00Z"), ("IBAN ", "ES91 2100 0418 4502 0005 1332", " BIC CAIX"), ("token=\"", "abcdefgh1", "\""),
+        ("password: ", "hunter2x", ""), ("api_key=", "a1b2c3d4e5", " x"), ('"client_secret": "', "Zx81qqqq", '"'),
+    ):
+        new = pseudonyms.pseudonymize_text(before + value + after, KEY)
+        assert new.startswith(before) and new.endswith(after) and value not in new, (value, new)
+    same = [pseudonyms.date(d, KEY) for d in ("2001-02-28", "28/02/2001", "02/28/2001", "28 February 2001")]
+    year, month, day = same[0].split("-")
+    assert same[1:3] == [f"{day}/{month}/{year}", f"{month}/{day}/{year}"] and same[3].startswith(f"{int(day)} ") and same[3].endswith(year)
+    for kept in ("31/02/2001", "30 February 2001", "the secret: everything changes", "ES92 2100 0418 4502 0005 1332"[:9]):
+        assert pseudonyms.pseudonymize_text(kept, KEY) == kept
+
+
 def test_permutations_are_one_to_one():
     assert len({pseudonyms.permute_symbols(f"{i:03d}", "0123456789", b"t", KEY) for i in range(1000)}) == 1000
     days = {pseudonyms.date(f"2020-{m:02d}-{d:02d}", KEY) for m in range(1, 13) for d in range(1, 29)}
