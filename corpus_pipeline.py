@@ -23,10 +23,10 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, and all others."""
-    groups = jaccard_join.similar_documents(docs)
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, that with the smallest id, and all others."""
+    rows = jaccard_join.numbered(docs)
+    extra = jaccard_join.linked_rows(rows).where("row <> first.row").select("row")
+    return rows.join(extra, "row", "left_anti").select(docs.columns)
 
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _measure(batches):
-    """Per document its set size, key and bitmap; per task the filled frequency buckets."""
+    """Per row its set size, key and bitmap; per task the filled frequency buckets, which have no row number."""
     counts = np.zeros(FREQUENCY_BUCKETS, np.int64)
     for batch in batches:
         docs, sizes, keys, bits, filled = [], [], [], [], [np.empty(0, np.int64)]
@@ -80,7 +80,7 @@ def _measure(batches):
 
 def _measured(docs: pa.Array, sizes, keys, bits) -> pa.RecordBatch:
     columns = [docs, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bits, pa.list_(pa.int64()))]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "key", "bits"])
+    return pa.RecordBatch.from_arrays(columns, ["row", "n", "key", "bits"])
 
 
 def _prefixes(percent: int, frequency: np.ndarray):
@@ -208,8 +208,8 @@ def _candidates(lists: DataFrame, joined: DataFrame, bitmaps: DataFrame, percent
 def _verified(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose full sets are similar enough."""
     keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    one = members.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(keys, "key", "left_semi").select("doc_id")
-    text = docs.join(broadcast_if_small(freeze(one), 1_000_000), "doc_id", "left_semi").select("doc_id", "text")
+    one = members.groupBy("key").agg(F.min("row").alias("row")).join(keys, "key", "left_semi").select("row")
+    text = docs.join(broadcast_if_small(freeze(one), 1_000_000), "row", "left_semi").select("row", "text")
     sets = freeze(text.mapInArrow(_sets, "key long, shingles array<long>, cells array<int>"))
     a = sets.select(F.col("key").alias("a"), F.col("shingles").alias("s1"), F.col("cells").alias("c1"))
     b = sets.select(F.col("key").alias("b"), F.col("shingles").alias("s2"), F.col("cells").alias("c2"))
@@ -222,27 +222,44 @@ def _verified(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: in
     return pairs.join(a, "a").join(b, "b").where(F.expr(enough)).select("a", "b")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a unique number ``row`` for each row, as ids may be null or repeated."""
+    return freeze(docs.withColumn("row", F.monotonically_increasing_id()))
+
+
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per document of (doc_id, text): ``n_shingles`` and ``component_id``.
 
     Documents are linked when ``100 * intersection >= percent * union`` of their shingle
     sets; the component is the smallest doc_id reachable over links. Texts that are null or
     hold no words have no shingles and are linked with nothing. Further columns are ignored;
-    repeated rows of one document give repeated results. An empty table gives an empty result.
+    repeated rows of one document give repeated results. Rows without a doc_id are linked like
+    others; a group of such rows only has no component_id. An empty table gives an empty result.
+    """
+    rows = numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    return linked_rows(rows, percent).select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def linked_rows(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(row, doc_id, n_shingles, first) for rows of :func:`numbered`.
+
+    ``first`` holds the doc_id and row of the group's row with the smallest doc_id; it is null
+    for texts without shingles.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    measured = freeze(docs.mapInArrow(_measure, "doc_id long, n long, key long, bits array<long>"))
+    ids = docs.select("row", F.col("doc_id").cast("long").alias("doc_id"))
+    docs = docs.select("row", "text")
+    measured = freeze(docs.mapInArrow(_measure, "row long, n long, key long, bits array<long>"))
     frequency = np.zeros(FREQUENCY_BUCKETS, np.int64)
-    for row in measured.where("doc_id is null").groupBy("key").agg(F.sum("n")).collect():  # one row a bucket
+    for row in measured.where("row is null").groupBy("key").agg(F.sum("n")).collect():  # one row a bucket
         frequency[row[0]] = row[1]
-    members = measured.where("doc_id is not null").select("doc_id", "n", "key")
+    members = measured.where("row is not null").select("row", "n", "key")
     sized = members.where("n > 0")
 
-    rows = docs.mapInArrow(_prefixes(percent, frequency), "shingle long, key long, n int, pos int")
+    prefixes = docs.mapInArrow(_prefixes(percent, frequency), "shingle long, key long, n int, pos int")
     listed = Window.partitionBy("shingle").orderBy("n", "key")
     before = F.lag(F.struct("key", "n", "pos")).over(listed)
     shared = freeze(
-        rows.select("*", before.alias("before"), F.lead("key").over(listed).alias("after"))
+        prefixes.select("*", before.alias("before"), F.lead("key").over(listed).alias("after"))
         .where("before is not null or after is not null")
         .where("before.key is null or before.key <> key")
     )
@@ -255,7 +272,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     joined = components(links)
 
     lists = shared.select("shingle", "key", "n", "pos")
-    bitmaps = measured.where("doc_id is not null").select("key", "bits").dropDuplicates(["key"])
+    bitmaps = measured.where("row is not null").select("key", "bits").dropDuplicates(["key"])
     for closest in (True, False):
         rest = freeze(_candidates(lists, joined, bitmaps, percent, closest).join(pairs, ["a", "b"], "left_anti"))
         more = freeze(_verified(rest, docs, sized, percent))
@@ -263,9 +280,10 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             pairs, links = pairs.union(rest), links.union(more)
             joined = components(links)
 
-    first = sized.groupBy("key").agg(F.min("doc_id").alias("first"))
+    members = members.join(ids, "row")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+    first = members.where("n > 0").groupBy("key").agg(F.min(order).alias("first"))
     grouped = first.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    by_key = grouped.join(smallest, "component").select("key", "component_id")
-    linked = members.join(by_key, "key", "left")
-    return linked.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    by_key = grouped.drop("first").join(smallest, "component").select("key", "first")
+    return members.join(by_key, "key", "left").select("row", "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("first")).alias("first"))

@@ -164,8 +164,9 @@ def encode_pieces(docs: DataFrame, model: str | None = None, chunk: int = CHUNK)
     """(doc_id, part, n_tokens, ids) of every document of (doc_id, text), ``ids`` as 32-bit integers.
 
     Documents up to ``chunk`` characters are one part; longer ones have a part for each chunk,
-    in order. Null and empty texts have one part without ids. ``doc_id`` must be unique; other
-    columns are ignored. Decoding a document's ids gives its text (see :func:`decode_pieces`).
+    in order. Null and empty texts have one part without ids. Each row is encoded by itself,
+    also where ``doc_id`` is null or repeated; other columns are ignored. Decoding a document's
+    ids gives its text (see :func:`decode_pieces`, which needs unique ids).
     """
     path = model_path(model)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -186,13 +187,13 @@ def encode_pieces(docs: DataFrame, model: str | None = None, chunk: int = CHUNK)
         pieces = Pieces(path)
         for batch in batches:
             batch["matrix"] = [pieces.transfer(c, a).tobytes() for c, a in zip(batch["chunk"], batch["ahead"])]
-            yield batch[["doc_id", "part", "matrix"]]
+            yield batch[["row", "part", "matrix"]]
 
     def crossed(matrices: pd.DataFrame) -> pd.DataFrame:
         matrices = matrices.sort_values("part")
         loaded = [np.frombuffer(m).reshape(int((len(m) / 8) ** 0.5), -1) for m in matrices["matrix"]]
         cuts = crossings(loaded)
-        return pd.DataFrame({"doc_id": matrices["doc_id"], "part": matrices["part"], "skip": cuts[:-1], "over": cuts[1:]})
+        return pd.DataFrame({"row": matrices["row"], "part": matrices["part"], "skip": cuts[:-1], "over": cuts[1:]})
 
     def placed(batches):
         pieces = Pieces(path)
@@ -204,13 +205,13 @@ def encode_pieces(docs: DataFrame, model: str | None = None, chunk: int = CHUNK)
     long_text = F.length("text") >= chunk
     small = docs.where(~F.coalesce(long_text, F.lit(False))).mapInArrow(short, schema)
     marked = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
-    giant = docs.where(long_text).withColumn("marked", marked)
-    parts = giant.select("doc_id", "marked", F.explode(F.sequence(F.lit(0), F.floor((F.length("marked") - 1) / chunk).cast("int"))).alias("part"))
+    giant = docs.where(long_text).withColumn("marked", marked).withColumn("row", F.monotonically_increasing_id())
+    parts = giant.select("row", "doc_id", "marked", F.explode(F.sequence(F.lit(0), F.floor((F.length("marked") - 1) / chunk).cast("int"))).alias("part"))
     start = F.col("part") * chunk + 1
-    parts = freeze(parts.select("doc_id", "part", F.substring("marked", start, F.lit(chunk)).alias("chunk"), F.substring("marked", start + chunk, F.lit(64)).alias("ahead")))
-    states = parts.repartition("doc_id", "part").mapInPandas(measured, "doc_id long, part int, matrix binary")
-    cuts = states.groupBy("doc_id").applyInPandas(crossed, "doc_id long, part int, skip int, over int")
-    return small.union(parts.join(cuts, ["doc_id", "part"]).mapInArrow(placed, schema))
+    parts = freeze(parts.select("row", "doc_id", "part", F.substring("marked", start, F.lit(chunk)).alias("chunk"), F.substring("marked", start + chunk, F.lit(64)).alias("ahead")))
+    states = parts.repartition("row", "part").mapInPandas(measured, "row long, part int, matrix binary")
+    cuts = states.groupBy("row").applyInPandas(crossed, "row long, part int, skip int, over int")
+    return small.union(parts.join(cuts, ["row", "part"]).mapInArrow(placed, schema))
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:

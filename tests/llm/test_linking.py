@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlens.llm import jaccard_join, queries, sketches, top_scores
 from ledgerlens.llm.components import components
 
@@ -60,6 +61,16 @@ def test_similar_documents_of_a_table(spark, data_dir):
     assert {tuple(r) for r in jaccard_join.similar_documents(docs).collect()} == expected
 
 
+def test_rows_with_null_and_repeated_ids(spark):
+    texts = [(None, "a b c d e f g"), (None, "a b c d e f g"), (4, "one two three four five six"), (4, "one two three four five six"), (3, "x y z"), (None, "x y z"), (7, None), (None, "")]
+    df = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    found = [tuple(r) for r in jaccard_join.similar_documents(df).collect()]
+    expected = [(None, 3, None)] * 2 + [(4, 2, 4)] * 2 + [(3, 1, 3), (None, 1, 3), (7, 0, 7), (None, 0, None)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    kept = [tuple(r) for r in corpus_pipeline.without_near_copies(spark, df, "").collect()]
+    assert sorted(kept, key=str) == sorted([texts[i] for i in (0, 2, 4, 6, 7)], key=str)
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.similar_documents(empty).count() == 0

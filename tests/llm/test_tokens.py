@@ -84,6 +84,17 @@ def test_pieces_round_trip(spark, table):
     assert back == {doc: (text or "").replace("▁", " ") for doc, text, _ in table.collect()}
 
 
+def test_long_rows_with_null_and_repeated_ids(spark):
+    text = " ".join(f"word{i}" for i in range(300))
+    df = spark.createDataFrame([(None, text), (None, text + " end"), (5, text), (5, text)], "doc_id long, text string")
+    rows = piece_scan.encode_pieces(df, chunk=700).collect()
+    whole = {d: sum(r.n_tokens for r in piece_scan.encode_pieces(df.where("doc_id is null" if d is None else "doc_id = 5").limit(1), chunk=10**6).collect()) for d in (None, 5)}
+    parts = -(-(len(text) + 1) // 700)
+    assert len([r for r in rows if r.doc_id == 5]) == 2 * parts
+    assert sum(r.n_tokens for r in rows if r.doc_id == 5) == 2 * whole[5]
+    assert sum(r.n_tokens for r in rows if r.doc_id is None) == 2 * whole[None] + 1
+
+
 def test_chunks_reach_the_best_score(spark):
     pieces = piece_scan.Pieces(piece_scan.model_path())
     for text in ("internationalization" * 30, "the cat sat on the mat " * 20, "ab" * 200 + " x" * 50):
