@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import jaccard_join, packing, page_text, piece_scan, pseudonyms, sketches, token_matrices, top_scores, toxicity
+from ledgerlens.llm import fill_in_middle, jaccard_join, packing, page_text, piece_scan, pseudonyms, sketches, token_matrices, top_scores, toxicity
 
 #: The key of the pseudonyms where the session sets none; production runs set their own.
 DEMONSTRATION_KEY = "demonstration"
@@ -65,3 +65,10 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_main_text(table(spark, sf_dir, "pages"))
+
+
+def fill_in_middle_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle sample, with digests of the sample and of the text restored from it."""
+    samples = fill_in_middle.fill_in_middle(table(spark, sf_dir, "documents"))
+    back = fill_in_middle.restored_text("output", "form")
+    return samples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2(back, 256).alias("restored_sha256"))
