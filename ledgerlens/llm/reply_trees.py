@@ -66,24 +66,28 @@ class ChatTemplate:
 
 
 def _reaches(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Each message's way up to its root, and tables of steps over 1, 2, 4, ... messages."""
-    reach = freeze(messages.select("message_id", F.col("parent_id").alias("up"), F.col("message_id").alias("root"), F.lit(1).cast("long").alias("turns"), F.coalesce("score", F.lit(0.0)).alias("total")))
-    count, steps = reach.count(), []
-    while not reach.where("up IS NOT NULL").isEmpty():
+    """Each message's way up to its root, and tables of steps over 1, 2, 4, ... messages.
+
+    Messages whose way has reached the root take no part in further joins.
+    """
+    start = messages.select("message_id", F.col("parent_id").alias("up"), F.col("message_id").alias("root"), F.lit(1).cast("long").alias("turns"), F.coalesce("score", F.lit(0.0)).alias("total"))
+    reach, count = freeze(start), messages.count()
+    done, steps = reach.where("up IS NULL"), []
+    while not (under_way := reach.where("up IS NOT NULL")).isEmpty():
         if 1 << len(steps) > count:
             raise ValueError("some messages reply to each other in a circle")
-        steps.append(reach.where("up IS NOT NULL").select("message_id", "up"))
-        above = reach.select(F.col("message_id").alias("up"), *[F.col(c).alias(f"{c}_above") for c in ("up", "root", "turns", "total")])
-        reach = freeze(
-            reach.join(above, "up", "left").select(
-                "message_id",
-                F.col("up_above").alias("up"),
-                F.coalesce("root_above", "root").alias("root"),
-                (F.col("turns") + F.coalesce("turns_above", F.lit(0))).alias("turns"),
-                (F.col("total") + F.coalesce("total_above", F.lit(0.0))).alias("total"),
-            )
+        steps.append(under_way.select("message_id", "up"))
+        above = done.union(under_way).toDF("up", *[f"{c}_above" for c in ("up", "root", "turns", "total")])
+        further = under_way.join(above, "up").select(
+            "message_id",
+            F.col("up_above").alias("up"),
+            F.col("root_above").alias("root"),
+            (F.col("turns") + F.col("turns_above")).alias("turns"),
+            (F.col("total") + F.col("total_above")).alias("total"),
         )
-    return reach, steps
+        reach = freeze(further)
+        done = done.union(reach.where("up IS NULL"))
+    return done, steps
 
 
 def format_branches(messages: DataFrame, branches: int = 1, trained_role: str = "assistant", template: ChatTemplate = ChatTemplate()) -> DataFrame:
