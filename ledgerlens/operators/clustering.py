@@ -57,18 +57,24 @@ def log_inputs(df: DataFrame) -> DataFrame:
     )
 
 
+def scaling(df: DataFrame) -> tuple[list[float], list[float]]:
+    """Mean and population deviation of each model input."""
+    x = log_inputs(df)
+    stats = x.agg(*[f(c) for f in (F.avg, F.stddev_pop) for c in ("_x0", "_x1", "_x2")]).first()
+    return [v or 0.0 for v in stats[:3]], [v or 0.0 for v in stats[3:]]
+
+
+def scaled(df: DataFrame, means: list[float], deviations: list[float], key: str = "customer_id", keep: list[str] | None = None) -> DataFrame:
+    """Model inputs less ``means`` and over ``deviations``; a column whose deviation is 0 becomes 0."""
+    cols = [
+        ((F.col(f"_x{i}") - F.lit(mean)) / F.lit(sd) if sd else F.lit(0.0)).alias(z) for i, (z, mean, sd) in enumerate(zip(Z, means, deviations))
+    ]
+    return log_inputs(df).select(key, *(keep or []), *cols)
+
+
 def standardize(df: DataFrame, key: str = "customer_id", keep: list[str] | None = None) -> DataFrame:
     """z-score each model input with its mean and population deviation; a constant column becomes 0."""
-    x = log_inputs(df)
-    stats = x.agg(*[f(c).alias(f"{n}{i}") for i, c in enumerate(["_x0", "_x1", "_x2"]) for n, f in (("m", F.avg), ("s", F.stddev_pop))]).first()
-    cols = []
-    for i, z in enumerate(Z):
-        mean, sd = stats[f"m{i}"], stats[f"s{i}"]
-        if mean is None or not sd:
-            cols.append(F.lit(0.0).alias(z))
-        else:
-            cols.append(((F.col(f"_x{i}") - F.lit(mean)) / F.lit(sd)).alias(z))
-    return x.select(key, *(keep or []), *cols)
+    return scaled(df, *scaling(df), key, keep)
 
 
 def nearest(centers: np.ndarray) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.calendar import ntz_literal
 from ledgerlens.functions.money import REVENUE_TYPE, returns_part, sales_part
 from ledgerlens.functions.scoring import ntile_of_rank, qcut_of_rank, rf_code, rule_segment
-from ledgerlens.operators.ranking import add_rank
+from ledgerlens.operators.ranking import ordered_positions
 from ledgerlens.runtime import freeze
 
 _DAY_US = 86_400_000_000
@@ -93,16 +93,19 @@ def interpurchase_days(headers: DataFrame) -> DataFrame:
 SCORED = ["recency", "frequency", "monetary"]
 
 
-def ranked_metrics(features: DataFrame, key: str = "customer_id") -> DataFrame:
+def ranked_metrics(features: DataFrame, key: str = "customer_id", within: list[str] | tuple = ()) -> DataFrame:
     """Adds exact ranks ``recency_rank``, ``frequency_rank``, ``monetary_rank`` and ``n``.
 
-    The customer table is frozen once; each metric is then ranked with range
-    partitioning and partition offsets.
+    The customer table is frozen once and all metrics are ranked in one pass, by value and then
+    by ``key``; with ``within``, in each group of these columns (e.g. a snapshot). ``key`` is
+    unique in each group, and neither is null.
     """
-    df = freeze(features)
-    for m in SCORED:
-        df = add_rank(df, m, key, f"{m}_rank").withColumnRenamed("_total", f"_n_{m}")
-    return df.withColumnRenamed("_n_recency", "n").drop("_n_frequency", "_n_monetary")
+    df, within = freeze(features), list(within)
+    values = F.array(*[F.col(m).cast(REVENUE_TYPE) for m in SCORED])
+    long = df.select(*within, key, F.posexplode(values).alias("metric", "value"))
+    placed = ordered_positions(long, ["value", key], group_by=[*within, "metric"])
+    ranks = [F.max(F.when(F.col("metric") == i, F.col("_pos") + 1)).alias(f"{m}_rank") for i, m in enumerate(SCORED)]
+    return df.join(placed.groupBy(*within, key).agg(*ranks, F.max("_total").alias("n")), [*within, key])
 
 
 def score_columns(tile) -> list[Column]:

@@ -68,8 +68,8 @@ QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 
 def numeric_summary(analysis: DataFrame, cols: list[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max per numeric column."""
-    long = _long(analysis, cols).where(F.col("value").isNotNull())
+    """Count, mean, sample std, min, exact quartiles and max per numeric column, one without values included."""
+    long = _long(analysis, cols)
     stats = long.groupBy("column_name").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
@@ -78,6 +78,8 @@ def numeric_summary(analysis: DataFrame, cols: list[str] = NUMERIC_COLUMNS) -> D
         F.max("value").alias("max"),
     )
     q = exact_quantiles(long, "value", QUARTILES, ["column_name"]).drop("_n")
+    every = analysis.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    stats = F.broadcast(every).join(stats, "column_name", "left").withColumn("count", F.coalesce("count", F.lit(0)))
     return stats.join(broadcast_if_small(q), "column_name", "left").select(
         "column_name", "count", "mean", "std", "min", "q25", "median", "q75", "max"
     )

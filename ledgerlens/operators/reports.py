@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import revenue_sum
-from ledgerlens.functions.calendar import day_label, weekday_no, year_month
+from ledgerlens.functions.calendar import WEEKDAYS, day_label, weekday_no, year_month
 from ledgerlens.operators.ranking import exact_quantiles
 from ledgerlens.runtime import broadcast_if_small, freeze
 from ledgerlens.sources.ledger import RAW_COLUMNS
@@ -50,12 +50,25 @@ def revenue_month_pivot(by_month: DataFrame, value: str = "revenue") -> DataFram
     return p.select("year", *[F.col(f"m{m:02d}").cast("double") for m in range(1, 13)])
 
 
-def weekday_pivot(stats: DataFrame, value: str = "median") -> DataFrame:
-    """Year x weekday matrix (Monday first) of a weekday statistic such as the median or line count."""
-    from ledgerlens.functions.calendar import WEEKDAYS
+def revenue_growth_matrix(by_month: DataFrame) -> DataFrame:
+    """Two rows per year: growth over the month before (``mom``) and over the year before (``yoy``), m01 to m12."""
+    mom = revenue_month_pivot(revenue_mom(by_month), "mom_pct").select(F.lit("mom").alias("measure"), "*")
+    yoy = revenue_month_pivot(revenue_yoy(by_month), "yoy_pct").select(F.lit("yoy").alias("measure"), "*")
+    return mom.union(yoy)
 
-    p = stats.groupBy("year").pivot("weekday_no", list(range(1, 8))).agg(F.first(value))
-    return p.select("year", *[F.col(str(i + 1)).alias(d) for i, d in enumerate(WEEKDAYS)])
+
+def weekday_matrix(stats: DataFrame) -> DataFrame:
+    """Two rows per year from :func:`weekday_line_stats`: median line revenue and number of lines, Monday to Sunday.
+
+    A weekday without lines is null in both.
+    """
+    out = None
+    for measure in ("median", "lines"):
+        p = stats.groupBy("year").pivot("weekday_no", list(range(1, 8))).agg(F.first(measure))
+        days = [F.col(str(i + 1)).cast("double").alias(d.lower()) for i, d in enumerate(WEEKDAYS)]
+        one = p.select(F.lit(measure).alias("measure"), "year", *days)
+        out = one if out is None else out.union(one)
+    return out
 
 
 def revenue_day_pivot(analysis: DataFrame) -> DataFrame:

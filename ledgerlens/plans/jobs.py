@@ -12,6 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import checks, cleaning, features
+from ledgerlens.plans.segmentation import segmentation_job
+from ledgerlens.sources.extracts import TIME_FORMAT, load_base_csv, load_extracts
+from ledgerlens.sources.ledger import read_ledger_csv
 from ledgerlens.sources.sinks import export_csv, parquet_ref, publish, publish_query, write_table
 
 
@@ -21,7 +24,7 @@ def cleaning_job(spark: SparkSession, raw: DataFrame, root: str) -> dict:
     analysis = spark.read.parquet(analysis_path).select(*cleaning.ANALYSIS_COLUMNS)
     base_path = write_table(cleaning.base_ledger(analysis), os.path.join(root, "base"))
     base = spark.read.parquet(base_path)
-    csv_path = export_csv(base, os.path.join(root, "base_csv"))
+    csv_path = export_csv(base, os.path.join(root, "base_csv"), TIME_FORMAT)
     return {"analysis": analysis, "base": base, "base_path": base_path, "csv_path": csv_path}
 
 
@@ -33,38 +36,65 @@ def _intermediate_sql(base_path: str) -> str:
     )
 
 
-def feature_job(spark: SparkSession, raw: DataFrame, root: str, run_checks: bool = True) -> dict:
-    """Base ledger -> published layers -> one scored RFM row per customer.
+def publish_features(spark: SparkSession, base_path: str, root: str, run_checks: bool = True) -> dict:
+    """Stored base ledger -> one scored RFM row per customer, published only once it is checked.
 
-    Layers: ``staging.stg_retail`` and ``intermediate.int_retail_cleaned`` are
-    views over the base table, ``dim.dim_customers`` is the stored customer-lines
-    table and ``mart.mart_customer_rfm_features`` the stored features. With
-    ``run_checks`` the not-null and uniqueness tests gate the run: any failure raises.
+    Customer lines and features are written to ``root``, a folder of this run alone, and
+    checked there: invoice, time, quantity and price of every base line, and one row for each
+    customer. Only then do the views ``staging.stg_retail``, ``intermediate.int_retail_cleaned``,
+    ``dim.dim_customers`` and ``mart.mart_customer_rfm_features`` move to the new tables. If a
+    check fails, it raises and readers keep what was published before.
     """
-    cleaned = cleaning_job(spark, raw, os.path.join(root, "clean"))
-    base_path = cleaned["base_path"]
-    publish(spark, "staging", "stg_retail", base_path)
-    publish_query(spark, "intermediate", "int_retail_cleaned", _intermediate_sql(base_path))
-    lines_path = write_table(spark.table("intermediate.int_retail_cleaned"), os.path.join(root, "lines"))
-    publish(spark, "dim", "dim_customers", lines_path)
-    lines = spark.table("dim.dim_customers")
+    staged = cleaning.staged_lines(spark.read.parquet(base_path))
+    lines_path = write_table(cleaning.customer_lines(staged), os.path.join(root, "lines"))
+    lines = spark.read.parquet(lines_path)
     feats_path = write_table(features.rfm_features(lines), os.path.join(root, "features"))
-    publish(spark, "mart", "mart_customer_rfm_features", feats_path)
-    feats = spark.table("mart.mart_customer_rfm_features")
+    feats = spark.read.parquet(feats_path)
     result = {"lines": lines, "features": feats}
     if run_checks:
-        layers = {
-            "staging": spark.table("staging.stg_retail"),
-            "intermediate": spark.table("intermediate.int_retail_cleaned"),
-            "lines": lines,
-            "features": feats,
-        }
+        layers = {"staging": staged, "intermediate": lines, "lines": lines, "features": feats}
         result["not_null"] = checks.assert_no_failures(checks.not_null_counts(layers))
         checks.assert_unique(feats, "customer_id")
+    publish(spark, "staging", "stg_retail", base_path)
+    publish_query(spark, "intermediate", "int_retail_cleaned", _intermediate_sql(base_path))
+    publish(spark, "dim", "dim_customers", lines_path)
+    publish(spark, "mart", "mart_customer_rfm_features", feats_path)
     result["csv_path"] = export_csv(feats, os.path.join(root, "features_csv"))
     return result
 
 
+def feature_job(spark: SparkSession, raw: DataFrame, root: str, run_checks: bool = True) -> dict:
+    """Raw lines -> cleaned base ledger -> checked and published customer features."""
+    cleaned = cleaning_job(spark, raw, os.path.join(root, "clean"))
+    return publish_features(spark, cleaned["base_path"], root, run_checks)
+
+
+def extract_feature_job(spark: SparkSession, extracts: DataFrame, root: str) -> dict:
+    """Text extracts of the base ledger -> the loaded base table -> published customer features.
+
+    Extracts with a bad line are reported and leave the loaded table as it was. Without any
+    valid extract nothing is published and there are no ``features``.
+    """
+    loaded = load_extracts(spark, extracts, os.path.join(root, "loaded"))
+    if loaded["published"] is None:
+        return {"loaded": loaded, "features": None}
+    return {"loaded": loaded, **publish_features(spark, loaded["published"]["path"], root)}
+
+
+def csv_segmentation_job(spark: SparkSession, csv_path: str, root: str) -> dict:
+    """CSV ledger exports -> named customer segments, each step from the files of the one before.
+
+    The ledger is cleaned and exported, the export is loaded typed and whole or not at all,
+    features are published once they pass their checks, and customers are clustered.
+    """
+    cleaned = cleaning_job(spark, read_ledger_csv(spark, csv_path), os.path.join(root, "clean"))
+    loaded = load_base_csv(spark, cleaned["csv_path"], os.path.join(root, "loaded"))
+    if not loaded["published"]:
+        raise ValueError(f"the exported base ledger has {loaded['bad_count']} lines that can't be loaded, e.g. {loaded['bad_lines'][:3]}")
+    made = publish_features(spark, loaded["path"], os.path.join(root, "features"))
+    return {"features": made["features"], **segmentation_job(spark, made["features"], os.path.join(root, "segments"))}
+
+
 def reports_job(spark: SparkSession, raw: DataFrame, root: str) -> dict:
     """Every ledger report from one cleaned analysis table.
 

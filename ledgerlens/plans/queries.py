@@ -14,7 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import checks, cleaning, features, profiling, reports
+from ledgerlens.operators import checks, cleaning, features, profiling, purchases, reports
+from ledgerlens.operators.history import cohort_retention as retention
+from ledgerlens.operators.history import feature_history
 from ledgerlens.runtime import freeze, work_folder
 from ledgerlens.sources import extracts as extract_io
 from ledgerlens.sources.ledger import read_invoice_lines
@@ -248,6 +250,16 @@ def revenue_yoy(spark, data_dir):
     return reports.revenue_yoy(reports.revenue_by_month(_analysis(spark, data_dir)))
 
 
+def revenue_growth_matrix(spark, data_dir):
+    """Year by month matrices of revenue growth over the month and over the year before."""
+    return reports.revenue_growth_matrix(freeze(reports.revenue_by_month(_analysis(spark, data_dir))))
+
+
+def weekday_matrix(spark, data_dir):
+    """Year by weekday matrices of median line revenue and number of lines."""
+    return reports.weekday_matrix(freeze(weekday_line_stats(spark, data_dir)))
+
+
 def approx_line_revenue_quantiles(spark, data_dir):
     """Percentiles of line revenue from a quantile sketch with bounded rank error."""
     return reports.approx_line_revenue_quantiles(_analysis(spark, data_dir))
@@ -349,6 +361,43 @@ def customer_rfm_features(spark, data_dir):
     return out["features"]
 
 
+def loaded_base_features(spark, data_dir):
+    """Customer features of the base table that the text extracts leave, published after their checks."""
+    from ledgerlens.plans.jobs import extract_feature_job
+
+    made = extract_feature_job(spark, spark.read.parquet(_table(data_dir, "base_extract")), work_folder(spark, "loaded-features"))["features"]
+    return made if made is not None else features.rfm_features(_customer_lines(spark, data_dir).limit(0))
+
+
+def customer_feature_history(spark, data_dir):
+    """Features, scores and segment of every customer as known at each month's end, stored by month."""
+    history = feature_history(freeze(_customer_lines(spark, data_dir)))
+    path = write_table(history, work_folder(spark, "feature-history"), ["snapshot_month"])
+    return spark.read.schema(history.schema).parquet(path).select(*history.columns)
+
+
+def cohort_retention(spark, data_dir):
+    """How many customers of each month's newcomers are active in later months, and their revenue."""
+    return retention(_customer_lines(spark, data_dir))
+
+
+def match_returns_to_sales(spark, data_dir):
+    """Each returned line with the customer's latest earlier purchase of the product."""
+    return purchases.match_returns(freeze(_customer_lines(spark, data_dir)))
+
+
+def products_bought_together(spark, data_dir):
+    """The ten products most often bought on the same invoice as each product."""
+    return purchases.bought_together(cleaning.drop_returns(non_product_free_lines(spark, data_dir)))
+
+
+def repurchase_forecast(spark, data_dir):
+    """The probability that a customer buys within 90 days, tested on the last 90 days."""
+    from ledgerlens.plans.forecast import forecast_job
+
+    return forecast_job(spark, _customer_lines(spark, data_dir), work_folder(spark, "forecast"))["forecast"]
+
+
 def check_not_null(spark, data_dir):
     """Null violations of the not-null rules over the staged, intermediate, lines and features layers; raises on any."""
     base = freeze(cleaning.base_ledger(_analysis(spark, data_dir)))
@@ -449,6 +498,14 @@ def segment_customers(spark, data_dir):
     return segmentation_job(spark, spark.read.parquet(_features_path(data_dir)), work_folder(spark, "segments"))["segments"]
 
 
+def score_ledger_customers(spark, data_dir):
+    """The ledger's customers placed in the stored segments of an earlier feature table, beside that table's own."""
+    from ledgerlens.plans.segmentation import scoring_job
+
+    current = features.rfm_features(_customer_lines(spark, data_dir))
+    return scoring_job(spark, spark.read.parquet(_features_path(data_dir)), freeze(current), work_folder(spark, "scoring"))["customers"]
+
+
 def _segments(spark, data_dir):
     return _run(spark, data_dir).segments()
 

@@ -40,7 +40,22 @@ lines AS (
   FROM base
 )"""
 
-FEATURES_CTE = ANALYSIS_CTE + """,
+_SEGMENT = """CASE
+      WHEN recency_score <= 2 AND frequency_score <= 2 THEN 'hibernating'
+      WHEN recency_score <= 2 AND frequency_score <= 4 THEN 'at_risk'
+      WHEN recency_score <= 2 THEN 'cant_lose'
+      WHEN recency_score = 3 AND frequency_score <= 2 THEN 'about_to_sleep'
+      WHEN recency_score = 3 AND frequency_score = 3 THEN 'need_attention'
+      WHEN recency_score = 3 THEN 'loyal_customers'
+      WHEN recency_score = 4 AND frequency_score = 1 THEN 'promising'
+      WHEN recency_score = 4 AND frequency_score <= 3 THEN 'potential_loyalists'
+      WHEN recency_score = 4 THEN 'loyal_customers'
+      WHEN frequency_score = 1 THEN 'new_customers'
+      WHEN frequency_score <= 3 THEN 'potential_loyalists'
+      ELSE 'champions'
+    END"""
+
+_FEATURES_OF_LINES = """,
 core AS (
   SELECT customer_id, max(invoice_date) AS last_purchase_date, min(invoice_date) AS first_purchase_date,
          count(DISTINCT invoice) AS frequency, CAST(sum(revenue) AS DECIMAL(20,2)) AS monetary,
@@ -65,23 +80,12 @@ scored AS (
 ),
 segmented AS (
   SELECT scored.*, CAST(recency_score AS VARCHAR) || CAST(frequency_score AS VARCHAR) AS r_f_score,
-    CASE
-      WHEN recency_score <= 2 AND frequency_score <= 2 THEN 'hibernating'
-      WHEN recency_score <= 2 AND frequency_score <= 4 THEN 'at_risk'
-      WHEN recency_score <= 2 THEN 'cant_lose'
-      WHEN recency_score = 3 AND frequency_score <= 2 THEN 'about_to_sleep'
-      WHEN recency_score = 3 AND frequency_score = 3 THEN 'need_attention'
-      WHEN recency_score = 3 THEN 'loyal_customers'
-      WHEN recency_score = 4 AND frequency_score = 1 THEN 'promising'
-      WHEN recency_score = 4 AND frequency_score <= 3 THEN 'potential_loyalists'
-      WHEN recency_score = 4 THEN 'loyal_customers'
-      WHEN frequency_score = 1 THEN 'new_customers'
-      WHEN frequency_score <= 3 THEN 'potential_loyalists'
-      ELSE 'champions'
-    END AS segment
+    """ + _SEGMENT + """ AS segment
   FROM scored
 )"""
 
+FEATURES_CTE = ANALYSIS_CTE + _FEATURES_OF_LINES
+
 _RAW = "invoice, stock_code, description, quantity, invoice_date, price, customer_id, country"
 _ANALYSIS_COLS = _RAW + ", revenue, year, month, day, hour, day_of_week, date"
 
@@ -165,7 +169,7 @@ NUMERIC_SUMMARY_SQL = f"WITH {ANALYSIS_CTE}, long AS (" + " UNION ALL ".join(
 SELECT column_name, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
        quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q75,
        max(value) AS max
-FROM long WHERE value IS NOT NULL GROUP BY column_name"""
+FROM long GROUP BY column_name"""
 
 CATEGORICAL_PROFILE_SQL = "WITH long AS (" + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, {c} AS value FROM invoice_lines WHERE {c} IS NOT NULL"
@@ -470,6 +474,68 @@ SELECT raw_rows, missing_customer, missing_customer * 100.0 / raw_rows AS missin
 FROM r, d, b, top, peak"""
 
 
+LOADED_BASE_FEATURES_SQL = f"""WITH base AS ({LOAD_BASE_EXTRACT_SQL}),
+lines AS (SELECT customer_id, invoice, invoice_date, CAST(quantity * price AS DECIMAL(20,2)) AS revenue FROM base WHERE customer_id IS NOT NULL)
+{_FEATURES_OF_LINES} SELECT {_FEATURE_COLS} FROM segmented"""
+
+MATCH_RETURNS_TO_SALES_SQL = f"""WITH {ANALYSIS_CTE},
+r AS (SELECT row_number() OVER () AS id, * FROM lines WHERE quantity < 0),
+s AS (SELECT customer_id, stock_code, invoice, invoice_date FROM lines WHERE quantity > 0),
+found AS (
+  SELECT r.id, max({{'sale_date': s.invoice_date, 'sale_invoice': s.invoice}}) AS sale
+  FROM r JOIN s ON r.customer_id = s.customer_id AND r.stock_code = s.stock_code AND s.invoice_date <= r.invoice_date
+  GROUP BY r.id
+)
+SELECT customer_id, stock_code, invoice AS return_invoice, invoice_date AS return_date, quantity, revenue,
+       sale.sale_invoice AS sale_invoice, sale.sale_date AS sale_date,
+       (epoch_us(invoice_date) - epoch_us(sale.sale_date)) // 86400000000 AS days_to_return
+FROM r LEFT JOIN found USING (id)"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH kept_lines AS ({NON_PRODUCT_FREE_LINES_SQL}),
+b AS (SELECT DISTINCT invoice, stock_code FROM kept_lines WHERE quantity > 0 AND stock_code IS NOT NULL),
+held AS (SELECT stock_code, count(*) AS n FROM b GROUP BY 1),
+pairs AS (SELECT x.stock_code, y.stock_code AS companion, count(*) AS together
+          FROM b x JOIN b y ON x.invoice = y.invoice AND x.stock_code <> y.stock_code GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY stock_code ORDER BY together DESC, companion) AS rank FROM pairs)
+SELECT r.stock_code, rank, companion, together, together / h.n AS confidence,
+       (together / h.n) / (c.n / (SELECT count(DISTINCT invoice) FROM b)) AS lift
+FROM ranked r JOIN held h ON h.stock_code = r.stock_code JOIN held c ON c.stock_code = companion WHERE rank <= 10"""
+
+CUSTOMER_FEATURE_HISTORY_SQL = f"""WITH {ANALYSIS_CTE},
+months AS (SELECT unnest(generate_series(date_trunc('month', min(invoice_date)), date_trunc('month', max(invoice_date)), INTERVAL 1 MONTH)) AS m FROM lines),
+core AS (SELECT m, customer_id, max(invoice_date) AS last, count(DISTINCT invoice) AS frequency, CAST(sum(revenue) AS DECIMAL(20,2)) AS monetary
+         FROM months JOIN lines ON invoice_date < m + INTERVAL 1 MONTH GROUP BY 1, 2),
+feat AS (SELECT *, (epoch_us(max(last) OVER (PARTITION BY m)) - epoch_us(last)) // 86400000000 AS recency FROM core),
+scored AS (SELECT *, 6 - ntile(5) OVER (PARTITION BY m ORDER BY recency, customer_id) AS recency_score,
+                  ntile(5) OVER (PARTITION BY m ORDER BY frequency, customer_id) AS frequency_score,
+                  ntile(5) OVER (PARTITION BY m ORDER BY monetary, customer_id) AS monetary_score FROM feat)
+SELECT strftime(m, '%Y-%m') AS snapshot_month, {_SCORES}, CAST(recency_score AS VARCHAR) || CAST(frequency_score AS VARCHAR) AS r_f_score,
+       {_SEGMENT} AS segment FROM scored"""
+
+COHORT_RETENTION_SQL = f"""WITH {ANALYSIS_CTE},
+active AS (SELECT customer_id, date_trunc('month', invoice_date) AS m, sum(revenue) AS revenue FROM lines GROUP BY 1, 2),
+joined AS (SELECT *, min(m) OVER (PARTITION BY customer_id) AS cohort FROM active),
+sizes AS (SELECT cohort, count(DISTINCT customer_id) AS cohort_size FROM joined GROUP BY 1),
+grid AS (SELECT cohort, cohort_size, unnest(generate_series(cohort, (SELECT max(m) FROM active), INTERVAL 1 MONTH)) AS m FROM sizes)
+SELECT strftime(g.cohort, '%Y-%m') AS cohort_month, date_diff('month', g.cohort, g.m) AS months_since, any_value(cohort_size) AS cohort_size,
+       count(customer_id) AS customers, 100.0 * count(customer_id) / any_value(cohort_size) AS retention_pct,
+       coalesce(sum(revenue), 0) AS revenue
+FROM grid g LEFT JOIN joined j ON j.cohort = g.cohort AND j.m = g.m GROUP BY g.cohort, g.m"""
+
+_DAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
+WEEKDAY_MATRIX_SQL = " UNION ALL ".join(
+    f"SELECT '{measure}' AS measure, year, "
+    + ", ".join(f"CAST(max({measure}) FILTER (WHERE weekday_no = {i + 1}) AS DOUBLE) AS {day}" for i, day in enumerate(_DAYS))
+    + f" FROM ({WEEKDAY_LINE_STATS_SQL}) GROUP BY year"
+    for measure in ("median", "lines")
+)
+
+REVENUE_GROWTH_MATRIX_SQL = " UNION ALL ".join(
+    f"SELECT '{measure}' AS measure, year, " + ", ".join(f"max({measure}_pct) FILTER (WHERE month = {m}) AS m{m:02d}" for m in range(1, 13)) + f" FROM ({sql}) GROUP BY year"
+    for measure, sql in (("mom", REVENUE_MOM_SQL), ("yoy", REVENUE_YOY_SQL))
+)
+
+
 def all_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result the SQL fully states."""
     return {
@@ -531,4 +597,11 @@ def all_sql() -> dict[str, str]:
         "density_curve": DENSITY_CURVE_SQL,
         "country_revenue_share": COUNTRY_REVENUE_SHARE_SQL,
         "ledger_summary": LEDGER_SUMMARY_SQL,
+        "loaded_base_features": LOADED_BASE_FEATURES_SQL,
+        "match_returns_to_sales": MATCH_RETURNS_TO_SALES_SQL,
+        "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+        "customer_feature_history": CUSTOMER_FEATURE_HISTORY_SQL,
+        "cohort_retention": COHORT_RETENTION_SQL,
+        "weekday_matrix": WEEKDAY_MATRIX_SQL,
+        "revenue_growth_matrix": REVENUE_GROWTH_MATRIX_SQL,
     }

@@ -30,15 +30,23 @@ log = logging.getLogger("ledgerlens.segmentation")
 
 
 class SegmentationRun:
-    def __init__(self, feats: DataFrame, ks=K_RANGE, starts: int = 10, seed: int = 42, floor: int = 3):
+    """One segmentation of a feature table.
+
+    ``anchors`` bounds the cost of choosing k: the silhouette is then estimated from that many
+    customers, each compared with all others. By default it is exact, which compares all pairs.
+    """
+
+    def __init__(self, feats: DataFrame, ks=K_RANGE, starts: int = 10, seed: int = 42, floor: int = 3, anchors: int | None = None):
         self.spark = feats.sparkSession
-        self.ks, self.starts, self.seed, self.floor = tuple(ks), starts, seed, floor
+        self.ks, self.starts, self.seed, self.floor, self.anchors = tuple(ks), starts, seed, floor, anchors
         model_rows, self.dropped = cl.model_input(feats)
         self.input = freeze(model_rows)
-        self.z = freeze(cl.standardize(self.input)).persist(StorageLevel.MEMORY_AND_DISK)
+        self.means, self.deviations = cl.scaling(self.input)
+        self.z = freeze(cl.scaled(self.input, self.means, self.deviations)).persist(StorageLevel.MEMORY_AND_DISK)
         self._fits: dict[int, cl.KMeansResult] = {}
         self._labelled: list[tuple[list[int], DataFrame]] = []
         self._sil: dict[int, DataFrame] = {}
+        self._mean_sil: dict[int, float] = {}
         self._lock = threading.RLock()
 
     def fit(self, k: int, *more: int) -> cl.KMeansResult:
@@ -52,20 +60,24 @@ class SegmentationRun:
             return self._fits[k]
 
     def silhouette(self, k: int) -> DataFrame:
-        """Exact per-customer silhouette at ``k``; all k of a sweep are scored in one pass."""
+        """Silhouette at ``k`` of every customer or anchor; all k of a sweep are scored in one pass."""
         with self._lock:
             if k not in self._sil:
                 self.fit(k)
                 ks, labelled = next((ks, lab) for ks, lab in self._labelled if k in ks)
                 todo = [x for x in ks if x not in self._sil]
-                allk = freeze(cl.silhouettes_all(labelled, todo))
+                anchors = None if self.anchors is None else cl.sample_anchors(labelled, self.anchors)
+                allk = freeze(cl.silhouettes_all(labelled, todo, anchors=anchors))
+                self._mean_sil |= {r.k: float(r.s) for r in allk.groupBy("k").agg(F.avg("s").alias("s")).collect()}
                 for x in todo:
                     self._sil[x] = allk.where(F.col("k") == x).drop("k")
             return self._sil[k]
 
     def k_eval(self) -> list[tuple[int, float, float]]:
         self.fit(*self.ks)
-        return [(k, self.fit(k).inertia, cl.mean_silhouette(self.silhouette(k))) for k in self.ks]
+        for k in self.ks:
+            self.silhouette(k)
+        return [(k, self.fit(k).inertia, self._mean_sil[k]) for k in self.ks]
 
     def k_eval_frame(self) -> DataFrame:
         return self.spark.createDataFrame(self.k_eval(), "k int, inertia double, silhouette double")
@@ -115,3 +127,40 @@ def segmentation_job(spark: SparkSession, feats: DataFrame, root: str, **kwargs)
         "segments": segments,
         "csv_path": csv_path,
     }
+
+
+def store_model(run: SegmentationRun, path: str) -> str:
+    """Write the chosen clustering as a table: a row per cluster with its name, centre and scaling."""
+    fit = run.fit(run.chosen()[1])
+    names = {r.cluster: r.segment_name for r in run.names().collect()}  # one row a cluster
+    rows = [(j, names[j], centre.tolist(), run.means, run.deviations) for j, centre in enumerate(fit.means) if j in names]
+    schema = "cluster int, segment_name string, centre array<double>, means array<double>, deviations array<double>"
+    return write_table(run.spark.createDataFrame(rows, schema), path)
+
+
+def with_segment(feats: DataFrame, model: DataFrame, cluster: str | None = None) -> DataFrame:
+    """Model rows of ``feats`` with the segment of the nearest cluster of a stored model.
+
+    Each row is placed by its own values and the model alone. With ``cluster``, the column that
+    holds a row's cluster already, only its name and the distance to its centre are added.
+    """
+    found = model.orderBy("cluster").collect()  # one row a cluster
+    keep = [*cl.RFM, *([cluster] if cluster else [])]
+    z = cl.scaled(feats, found[0].means, found[0].deviations, keep=keep)
+    away = [F.sqrt(sum((F.col(c) - F.lit(x)) ** 2 for c, x in zip(cl.Z, m.centre))) for m in found]
+    options = F.array(*[F.struct(d.alias("distance"), F.lit(m.cluster).alias("cluster"), F.lit(m.segment_name).alias("segment_name")) for d, m in zip(away, found)])
+    own = F.filter(options, lambda o: o["cluster"] == F.col(cluster)) if cluster else options
+    placed = z.withColumn("own", F.array_min(own))
+    return placed.select("customer_id", *cl.RFM, "own.cluster", "own.segment_name", "own.distance")
+
+
+def scoring_job(spark: SparkSession, fitted_on: DataFrame, current: DataFrame, root: str, **kwargs) -> dict:
+    """Fit and store a segmentation on one feature table, then place the customers of another in it."""
+    run = SegmentationRun(fitted_on, **kwargs)
+    path = store_model(run, os.path.join(root, "model"))
+    model = spark.read.parquet(path)
+    fitted = with_segment(run.clustered(), model, "cluster")
+    rows, dropped = cl.model_input(current)
+    scored = with_segment(rows, model)
+    both = fitted.select(F.lit("fitted").alias("source"), "*").union(scored.select(F.lit("scored"), "*"))
+    return {"model_path": path, "customers": both, "dropped_out_of_range": dropped}

@@ -1,15 +1,17 @@
 """Scans of the raw invoice ledger.
 
 The raw ledger has eight columns and no key. It is always read with a declared
-schema; header names from CSV exports (``Customer ID``, ``InvoiceDate``) are
-matched to its columns first.
+schema; header names (``Customer ID``, ``InvoiceDate``) become snake_case first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.sources.csv_files import read_csv_files, snake_case_names
+
 RAW_SCHEMA = T.StructType(
     [
         T.StructField("invoice", T.StringType()),
@@ -43,22 +45,9 @@ BASE_SCHEMA = T.StructType(
 BASE_COLUMNS = [f.name for f in BASE_SCHEMA.fields]
 
 
-def declared_names(header: list[str]) -> list[str]:
-    """The declared column each header name stands for, whatever its case and separators.
-
-    Names of other columns stay as they are. Two names for one column are refused.
-    """
-    declared = {c.replace("_", ""): c for c in BASE_COLUMNS}
-    names = [declared.get("".join(filter(str.isalnum, h)).casefold(), h) for h in header]
-    twice = sorted({n for n in names if names.count(n) > 1})
-    if twice:
-        raise ValueError(f"several columns of the header {header} stand for {', '.join(twice)}")
-    return names
-
-
 def normalize_columns(df: DataFrame) -> DataFrame:
-    """Rename the columns that stand for declared ones."""
-    return df.toDF(*declared_names(df.columns))
+    """Rename every column to snake_case; names that become the same one are refused."""
+    return df.toDF(*snake_case_names(df.columns))
 
 
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -66,17 +55,24 @@ def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     return normalize_columns(spark.read.schema(RAW_SCHEMA).parquet(path))
 
 
-def read_ledger_csv(spark: SparkSession, path: str, infer: bool = False, multi_line: bool = False) -> DataFrame:
-    """A ledger CSV export with a header row and doubled quotes.
+def read_ledger_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Raw invoice lines from CSV exports with a header row and doubled quotes.
 
-    With ``infer`` the column types are guessed (exploration only); otherwise the
-    header is matched and the raw schema is applied by position. Line breaks inside
-    quotes need ``multi_line``, which reads each file in one task.
+    Headers are matched by name and the declared types applied. With ``infer`` all columns are
+    kept and their types guessed, for exploration: each file is then read in one task.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
     if infer:
+        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
         return normalize_columns(reader.option("inferSchema", True).csv(path))
-    head = reader.csv(path).columns
-    names = declared_names(head)
-    typed = T.StructType([T.StructField(n, RAW_SCHEMA[n].dataType if n in RAW_COLUMNS else T.StringType()) for n in names])
-    return reader.schema(typed).option("enforceSchema", True).csv(path)
+    return read_csv_files(spark, path, RAW_SCHEMA).drop("file")
+
+
+def merge_ledger_exports(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Yearly CSV exports, each in a subfolder named by its year, as one stored raw ledger.
+
+    Adds ``export_year``. Every exported line is a row, repeated ones too.
+    """
+    lines = read_csv_files(spark, f"{folder}/*", RAW_SCHEMA)
+    year = F.element_at(F.split("file", "/"), -2).cast("int")
+    lines.select(year.alias("export_year"), *RAW_COLUMNS).write.parquet(target)
+    return spark.read.parquet(target)

@@ -8,7 +8,8 @@ import pytest
 
 from ledgerlens.operators import approx, cleaning, clustering, features, reports
 from ledgerlens.plans.segmentation import run_for
-from ledgerlens.sources.ledger import RAW_SCHEMA, declared_names
+from ledgerlens.sources.csv_files import snake_case_names
+from ledgerlens.sources.ledger import RAW_SCHEMA
 from ledgerlens.streaming.ledger import CustomerRfmSink, MonthlyRevenueSink
 
 DAY = dt.datetime(2022, 5, 4, 9, 30)
@@ -74,7 +75,9 @@ def test_streams_accept_batches_without_new_lines(spark, scratch):
     assert [(r.customer_id, r.frequency, r.monetary) for r in customers.current(spark).collect()] == [(1, 1, 3)]
 
 
-def test_headers_match_declared_columns():
-    assert declared_names(["Invoice", "Customer ID", "invoiceDate", "stock-code", "Other Name"]) == ["invoice", "customer_id", "invoice_date", "stock_code", "Other Name"]
-    with pytest.raises(ValueError, match="customer_id"):
-        declared_names(["CustomerID", "customer id"])
+def test_headers_become_snake_case():
+    header = ["Invoice", "Customer ID", "invoiceDate", "stock-code", "Unit Cost", " Line2Total ", "VATRate", "Größe"]
+    assert snake_case_names(header) == ["invoice", "customer_id", "invoice_date", "stock_code", "unit_cost", "line2_total", "vatrate", "gr_e"]
+    for clash in (["CustomerID", "customer id"], ["Unit Cost", "unit_cost"]):
+        with pytest.raises(ValueError, match="are named"):
+            snake_case_names(clash)

@@ -28,6 +28,27 @@ def test_feature_job_publishes_layers_and_checks(spark, scratch):
     assert csv.count() == 7
 
 
+def test_a_failed_check_keeps_published_features(spark, scratch):
+    import pytest
+
+    from ledgerlens.operators.checks import DataCheckError
+    from ledgerlens.plans.jobs import extract_feature_job
+    from tests.test_io import EXTRACT_SCHEMA, _line
+
+    # made-up extracts: the newest of the second run is valid text, but lacks a price
+    good = spark.createDataFrame([_line(1, 1, quantity="2", price="3.00"), _line(1, 2, customer_id=None), _line(2, 1, quantity="x")], EXTRACT_SCHEMA)
+    made = extract_feature_job(spark, good, os.path.join(scratch, "first"))
+    assert made["loaded"]["rejected"] == {2: 1}
+    assert [(r.customer_id, r.monetary) for r in made["features"].collect()] == [(12026, Decimal("6.00"))]
+    bad = spark.createDataFrame([_line(3, 1, customer_id="7"), _line(3, 2, price=None)], EXTRACT_SCHEMA)
+    with pytest.raises(DataCheckError, match="staging.price"):
+        extract_feature_job(spark, bad, os.path.join(scratch, "second"))
+    for view in ("dim.dim_customers", "mart.mart_customer_rfm_features"):
+        assert [r.customer_id for r in spark.table(view).collect()] == [12026]
+    none = extract_feature_job(spark, good.where("extract_id = 2"), os.path.join(scratch, "third"))
+    assert none["features"] is None
+
+
 def _raw_batches(spark):
     raw = golden_raw(spark)
     cut = F.lit("2011-06-02").cast("timestamp_ntz")
