@@ -31,17 +31,36 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), "ledgerlens", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+#: Spark then removes a query's shuffle files as soon as it has ended.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def freeze(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint root and read it back.
 
     Like a reliable checkpoint it cuts the lineage, fixes nondeterministic
     columns (partition ids, sampled range bounds) and survives executor loss,
-    but it stores columns compressed instead of serialised rows.
+    but it stores columns compressed instead of serialised rows. Shuffle files are
+    removed once the table is written; :func:`release` removes the table.
     """
     spark = df.sparkSession
     path = work_folder(spark, "frozen")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    table = spark.read.parquet(path)
+    table.frozen_path = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that :func:`freeze` returned and nothing reads any more."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(table.frozen_path)
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
