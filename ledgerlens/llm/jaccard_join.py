@@ -17,17 +17,18 @@ few pairs are left for the second, which passes on all that may still link.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
 from ledgerlens.llm.shingles import shingle_set
-from ledgerlens.runtime import broadcast_if_small, freeze
+from ledgerlens.runtime import broadcast_if_small, freeze, release
 
 PERCENT = 75
 FREQUENCY_BUCKETS = 1 << 18
@@ -62,25 +63,38 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _measure(batches):
-    """Per row its set size, key and bitmap; per task the filled frequency buckets, which have no row number."""
+    """Per row its doc_id, set size, key and bitmap; then one row with the task's filled frequency buckets."""
     counts = np.zeros(FREQUENCY_BUCKETS, np.int64)
     for batch in batches:
-        docs, sizes, keys, bits, filled = [], [], [], [], [np.empty(0, np.int64)]
-        for doc, s in _rows(batch):
-            docs.append(doc)
+        sizes, keys, bits, filled = [], [], [], [np.empty(0, np.int64)]
+        for _, s in _rows(batch):
             sizes.append(len(s))
             keys.append(_set_key(s))
             bits.append(_bitmap(s))
             filled.append(_bucket(s))
         counts += np.bincount(np.concatenate(filled), minlength=FREQUENCY_BUCKETS)
-        yield _measured(pa.array(docs, pa.int64()), sizes, keys, bits)
-    full = np.flatnonzero(counts)
-    yield _measured(pa.nulls(len(full), pa.int64()), counts[full], full, [None] * len(full))
+        yield _measured(batch.column(0), sizes, keys, bits, pa.nulls(len(sizes), pa.binary()))
+    yield _measured(pa.nulls(1, pa.int64()), [None], [None], [None], pa.array([zlib.compress(counts.tobytes(), 1)]))
+
+
+def _measured(docs: pa.Array, sizes, keys, bits, counts: pa.Array) -> pa.RecordBatch:
+    columns = [docs, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bits, pa.list_(pa.int64())), counts]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "key", "bits", "counts"])
+
+
+def _summed(batches):
+    total = np.zeros(FREQUENCY_BUCKETS, np.int64)
+    for batch in batches:
+        for counts in batch.column(0):
+            total += np.frombuffer(zlib.decompress(counts.as_py()), np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(total.tobytes(), 1)])], ["counts"])
 
 
-def _measured(docs: pa.Array, sizes, keys, bits) -> pa.RecordBatch:
-    columns = [docs, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bits, pa.list_(pa.int64()))]
-    return pa.RecordBatch.from_arrays(columns, ["row", "n", "key", "bits"])
+def _frequencies(measured: DataFrame) -> np.ndarray:
+    """Shingles per bucket over all tasks, added up on the cluster first."""
+    parts = measured.where("counts IS NOT NULL").select("counts").mapInArrow(_summed, "counts binary")
+    few = parts.repartition(4).mapInArrow(_summed, "counts binary").collect()
+    return sum(np.frombuffer(zlib.decompress(r.counts), np.int64) for r in few)
 
 
 def _prefixes(percent: int, frequency: np.ndarray):
@@ -106,10 +120,14 @@ def _prefixes(percent: int, frequency: np.ndarray):
 
 
 def _sets(batches):
+    seen: set[int] = set()
     for batch in batches:
         keys, sets, cells = [], [], []
         for _, s in _rows(batch):
-            keys.append(_set_key(s))
+            if (key := _set_key(s)) in seen:  # rows without a doc_id or with the same one
+                continue
+            seen.add(key)
+            keys.append(key)
             sets.append(s.view(np.int64))
             cells.append(np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=SUFFIX_CELLS).astype(np.int32))
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.int64())), pa.array(cells, pa.list_(pa.int32()))], ["key", "shingles", "cells"])
@@ -205,11 +223,19 @@ def _candidates(lists: DataFrame, joined: DataFrame, bitmaps: DataFrame, percent
     return dealt.repartition("group").sortWithinPartitions("group").mapInArrow(_compare(percent, closest), "a long, b long").distinct()
 
 
+def _plausible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) of pairs (a, b, both) whose bitmaps leave room for a link; ``both`` adds up the set sizes."""
+    for side in ("a", "b"):
+        pairs = pairs.join(bitmaps.toDF(side, f"bits_{side}"), side)
+    differ = "aggregate(zip_with(bits_a, bits_b, (x, y) -> bit_count(x ^ y)), 0, (t, x) -> t + x)"
+    return pairs.where(F.expr(f"{100 + percent} * {differ} <= {100 - percent} * both")).select("a", "b")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose full sets are similar enough."""
     keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    one = members.groupBy("key").agg(F.min("row").alias("row")).join(keys, "key", "left_semi").select("row")
-    text = docs.join(broadcast_if_small(freeze(one), 1_000_000), "row", "left_semi").select("row", "text")
+    one = freeze(members.groupBy("key").agg(F.min("doc_id").alias("one")).join(keys, "key", "left_semi").select("one"))
+    text = docs.join(broadcast_if_small(one, 1_000_000), F.col("doc_id").eqNullSafe(F.col("one")), "left_semi").select("doc_id", "text")
     sets = freeze(text.mapInArrow(_sets, "key long, shingles array<long>, cells array<int>"))
     a = sets.select(F.col("key").alias("a"), F.col("shingles").alias("s1"), F.col("cells").alias("c1"))
     b = sets.select(F.col("key").alias("b"), F.col("shingles").alias("s2"), F.col("cells").alias("c2"))
@@ -219,12 +245,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: in
     enough = "CASE WHEN {p} * {b} > {q} * ({b} - {d}) / 2 THEN false ELSE {q}L * size(array_intersect(s1, s2)) >= {p}L * {b} END".format(
         p=percent, q=100 + percent, b=both, d=apart
     )
-    return pairs.join(a, "a").join(b, "b").where(F.expr(enough)).select("a", "b")
+    links = freeze(pairs.join(a, "a").join(b, "b").where(F.expr(enough)).select("a", "b"))
+    release(one, sets)
+    return links
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a unique number ``row`` for each row, as ids may be null or repeated."""
-    return freeze(docs.withColumn("row", F.monotonically_increasing_id()))
+def _first() -> Column:
+    """What the first row of a group is chosen by: the smallest doc_id, rows without one last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -236,23 +264,55 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     repeated rows of one document give repeated results. Rows without a doc_id are linked like
     others; a group of such rows only has no component_id. An empty table gives an empty result.
     """
-    rows = numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
-    return linked_rows(rows, percent).select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    linked = linked_rows(docs, percent)
+    component = F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
+    return linked.select("doc_id", "n_shingles", component.alias("component_id"))
+
+
+def without_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one row of each group of similar documents: the one with the smallest doc_id.
+
+    All columns and all texts without words stay. Of rows that repeat the doc_id and the words of
+    the one that stays, one stays.
+    """
+    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    linked = freeze(linked_rows(named, percent))
+    extra = freeze(linked.where((F.col("n_shingles") > 0) & (F.col("first") != _first())).select("doc_id").distinct())
+    unclear = freeze(linked.groupBy("doc_id").agg(F.count("*").alias("rows")).where("doc_id IS NULL OR rows > 1").select("doc_id"))
+
+    def matching(ids: DataFrame) -> tuple[DataFrame, Column]:
+        return broadcast_if_small(ids.toDF("_near_copies_id"), 1_000_000), F.col("doc_id").cast("long").eqNullSafe(F.col("_near_copies_id"))
+
+    clear = docs.join(*matching(unclear.union(extra)), "left_anti")
+    if unclear.isEmpty():
+        return clear
+    # rows that their doc_id does not tell apart get a number
+    number, key = "_near_copies_row", "_near_copies_key"
+    rows = freeze(docs.join(*matching(unclear), "left_semi").withColumn(number, F.monotonically_increasing_id()))
+    keyed = rows.select(number, "text").mapInArrow(_keys, f"{number} long, key long").join(rows.select(number, F.col("doc_id").cast("long").alias("doc_id")), number)
+    stay = linked.where("n_shingles > 0").select(F.col("first").alias(key)).distinct()
+    first = keyed.join(stay, _first().eqNullSafe(F.col(key))).groupBy(key).agg(F.min(number).alias(number)).select(number)
+    wordless = keyed.where("key IS NULL").select(number)
+    return clear.unionByName(rows.join(first.union(wordless), number, "left_semi").drop(number))
+
+
+def _keys(batches):
+    """The set key of each numbered text; null without words."""
+    for batch in batches:
+        keys = [_set_key(s) if len(s) else None for _, s in _rows(batch)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.int64())], ["number", "key"])
 
 
 def linked_rows(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(row, doc_id, n_shingles, first) for rows of :func:`numbered`.
+    """(doc_id, n_shingles, key, first) for every row of (doc_id, text).
 
-    ``first`` holds the doc_id and row of the group's row with the smallest doc_id; it is null
-    for texts without shingles.
+    ``key`` stands for a text's shingles and ``first`` holds the doc_id and key of the first row
+    of its group; it is null for texts without shingles.
     """
-    ids = docs.select("row", F.col("doc_id").cast("long").alias("doc_id"))
-    docs = docs.select("row", "text")
-    measured = freeze(docs.mapInArrow(_measure, "row long, n long, key long, bits array<long>"))
-    frequency = np.zeros(FREQUENCY_BUCKETS, np.int64)
-    for row in measured.where("row is null").groupBy("key").agg(F.sum("n")).collect():  # one row a bucket
-        frequency[row[0]] = row[1]
-    members = measured.where("row is not null").select("row", "n", "key")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    measured = freeze(docs.mapInArrow(_measure, "doc_id long, n long, key long, bits array<long>, counts binary"))
+    frequency = _frequencies(measured)
+    members = measured.where("counts IS NULL").select("doc_id", "n", "key")
     sized = members.where("n > 0")
 
     prefixes = docs.mapInArrow(_prefixes(percent, frequency), "shingle long, key long, n int, pos int")
@@ -267,23 +327,24 @@ def linked_rows(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.least("key", "before.key").alias("a"), F.greatest("key", "before.key").alias("b"),
         F.col("n").alias("n1"), F.col("pos").alias("pos1"), F.col("before.n").alias("n2"), F.col("before.pos").alias("pos2"),
     )
-    pairs = freeze(close.where(_may_link(percent)).select("a", "b").distinct())
-    links = freeze(_verified(pairs, docs, sized, percent))
+    bitmaps = freeze(measured.where("n > 0").select("key", "bits").dropDuplicates(["key"]))
+    close = close.where(_may_link(percent)).select("a", "b", (F.col("n1") + F.col("n2")).alias("both")).distinct()
+    pairs = freeze(_plausible(close, bitmaps, percent))
+    links = _verified(pairs, docs, sized, percent)
     joined = components(links)
 
     lists = shared.select("shingle", "key", "n", "pos")
-    bitmaps = measured.where("row is not null").select("key", "bits").dropDuplicates(["key"])
     for closest in (True, False):
         rest = freeze(_candidates(lists, joined, bitmaps, percent, closest).join(pairs, ["a", "b"], "left_anti"))
-        more = freeze(_verified(rest, docs, sized, percent))
+        more = _verified(rest, docs, sized, percent)
         if not more.isEmpty():
             pairs, links = pairs.union(rest), links.union(more)
             joined = components(links)
+    release(shared, bitmaps)
 
-    members = members.join(ids, "row")
-    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
-    first = members.where("n > 0").groupBy("key").agg(F.min(order).alias("first"))
+    first = sized.groupBy("key").agg(F.min(_first()).alias("first"))
     grouped = first.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("first"))
     by_key = grouped.drop("first").join(smallest, "component").select("key", "first")
-    return members.join(by_key, "key", "left").select("row", "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("first")).alias("first"))
+    linked = members.join(by_key, "key", "left")
+    return linked.select("doc_id", F.col("n").alias("n_shingles"), "key", F.when(F.col("n") > 0, F.col("first")).alias("first"))
