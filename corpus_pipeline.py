@@ -24,9 +24,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near copies, that with the smallest id, and all others."""
-    rows = jaccard_join.numbered(docs)
-    extra = jaccard_join.linked_rows(rows).where("row <> first.row").select("row")
-    return rows.join(extra, "row", "left_anti").select(docs.columns)
+    return jaccard_join.without_near_copies(docs)
 
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
