@@ -13,7 +13,9 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,10 @@ from ledgerlens.runtime import freeze
 MODEL = "piece_bpe_32k.model"
 #: Characters of a chunk; longer documents are cut.
 CHUNK = 32_768
-REMEMBERED = 300_000
+#: Chunks whose matrices one task joins.
+BLOCK = 256
+#: Parts a worker remembers.
+REMEMBERED = 500_000
 SPACE = "▁"
 _PART = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NONE = -math.inf
@@ -60,7 +65,11 @@ class Pieces:
         self.longest = max(map(len, self.id))
         # no piece goes on past a space, so every new run of spaces starts a piece
         self.parted = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.id)
-        self.known: dict[str, tuple[float, bytes]] = {}
+        self.unknown = sp.unk_id()
+        # every beginning of a piece, so that a search can stop where no piece goes on
+        self.begins = {p[:n]: NONE for p in self.id for n in range(1, len(p))} | self.score
+        self.ids: dict[str, bytes] = {}
+        self.scores: dict[str, float] = {}
 
     def step(self, text: str, a: int, b: int) -> float:
         """Score of the piece text[a:b]; a single unknown character counts by its bytes."""
@@ -70,46 +79,62 @@ class Pieces:
         return self.worst * len(text[a].encode("utf-8", "surrogatepass")) if b == a + 1 else NONE
 
     def _best(self, text: str) -> tuple[float, bytes]:
-        n = len(text)
+        n, longest, begins = len(text), self.longest, self.begins.get
         best, back = [0.0] + [NONE] * n, [0] * (n + 1)
-        for b in range(1, n + 1):
-            for a in range(max(0, b - self.longest), b):
-                s = best[a] + self.step(text, a, b)
-                if s > best[b]:
-                    best[b], back[b] = s, a
-        cuts, at = [], n
+        for a in range(n):
+            so_far = best[a]
+            for b in range(a + 1, min(n, a + longest) + 1):
+                score = begins(text[a:b])
+                if b == a + 1 and (score is None or score == NONE):
+                    unknown = so_far + self.step(text, a, b)
+                    if unknown > best[b]:
+                        best[b], back[b] = unknown, a
+                if score is None:
+                    break
+                if so_far + score > best[b]:
+                    best[b], back[b] = so_far + score, a
+        ids, at = array("i"), n
         while at:
-            cuts.append((back[at], at))
+            piece = text[back[at] : at]
+            i = self.id.get(piece)
+            ids.extend([i] if i is not None else [self.bytes.get(x, self.unknown) for x in reversed(piece.encode("utf-8", "surrogatepass"))])
             at = back[at]
-        ids: list[int] = []
-        for a, b in reversed(cuts):
-            i = self.id.get(text[a:b])
-            ids += [i] if i is not None else [self.bytes[x] for x in text[a:b].encode("utf-8", "surrogatepass")]
-        return best[n], np.array(ids, "<i4").tobytes()
-
-    def encode(self, text: str) -> tuple[float, bytes]:
-        """Best score and ids of a text whose spaces are already marked."""
-        if not self.parted:
-            return self._best(text)
-        known, parts = self.known, _PART.findall(text)
-        if len(known) > REMEMBERED:
-            known.clear()
-        for part in parts:
-            if part not in known:
-                known[part] = self._best(part)
-        found = [known[p] for p in parts]
-        return sum([f[0] for f in found]), b"".join([f[1] for f in found])
+        ids.reverse()
+        return best[n], ids.tobytes()
+
+    def _found(self, text: str, known: dict, which: int) -> list:
+        """Scores or ids of the parts that no piece crosses.
+
+        The first parts that a worker meets are remembered; these include all frequent ones.
+        """
+        parts = _PART.findall(text) if self.parted else [text] if text else []
+        try:
+            return [known[p] for p in parts]
+        except KeyError:
+            new = {p: self._best(p)[which] for p in set(parts).difference(known)}
+        if len(known) < REMEMBERED:
+            known.update(new)
+            return [known[p] for p in parts]
+        return [new[p] if p in new else known[p] for p in parts]
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text whose spaces are already marked."""
+        return b"".join(self._found(text, self.ids, 1))
+
+    def total(self, text: str) -> float:
+        """The best score of such a text."""
+        return sum(self._found(text, self.scores, 0))
 
     def transfer(self, chunk: str, ahead: str) -> np.ndarray:
         """Best score from each number of consumed characters to each number of overrun ones."""
         size, n, text = self.longest, len(chunk), chunk + ahead
         out = np.full((size, size), NONE)
         parts = [m.start() for m in re.finditer(f"(?<!{SPACE}){SPACE}", chunk) if m.start() >= size] if self.parted else []
-        middle = self.encode(chunk[parts[0] : parts[-1]])[0] if parts else 0.0
+        middle = self.total(chunk[parts[0] : parts[-1]]) if parts else 0.0
         tail = self._ends(text, parts[-1], n) if parts else None
         for i in range(min(size, n + 1)):
             if parts:
-                out[i] = self.encode(chunk[i : parts[0]])[0] + middle + tail
+                out[i] = self.total(chunk[i : parts[0]]) + middle + tail
             else:
                 out[i] = self._ends(text, i, n)
         return out
@@ -136,20 +161,29 @@ class Pieces:
         return data.decode("utf-8", "surrogatepass").replace(SPACE, " ")[1:]
 
 
+@lru_cache(maxsize=2)
+def pieces_of(path: str) -> Pieces:
+    """The worker's vocabulary; what it remembers lasts from task to task."""
+    return Pieces(path)
+
+
 def compose(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Max-plus product: best scores over two neighbouring spans."""
     return (a[:, :, None] + b[None, :, :]).max(1)
 
 
-def crossings(matrices: list[np.ndarray]) -> list[int]:
-    """Characters already consumed at the start of each chunk on the best path, and 0 at the end."""
-    after = [None] * len(matrices)  # products of all later chunks, applied to "ends exactly"
+def crossings(matrices: list[np.ndarray], enter: int = 0, leave: int = 0) -> list[int]:
+    """Characters already consumed at the start of each span on the best path, and at the end.
+
+    The first span is entered with ``enter`` characters consumed, the last overrun by ``leave``.
+    """
+    after = [None] * len(matrices)  # products of all later spans, applied to the end
     end = np.full(matrices[0].shape[0], NONE)
-    end[0] = 0.0
+    end[leave] = 0.0
     for k in range(len(matrices) - 1, -1, -1):
         after[k] = end
         end = (matrices[k] + end[None, :]).max(1)
-    at, out = 0, [0]
+    at, out = enter, [enter]
     for m, rest in zip(matrices, after):
         at = int(np.argmax(m[at] + rest))
         out.append(at)
@@ -160,7 +194,7 @@ def _marked(text: str | None) -> str:
     return SPACE + text.replace(" ", SPACE) if text else ""
 
 
-def encode_pieces(docs: DataFrame, model: str | None = None, chunk: int = CHUNK) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str | None = None, chunk: int = CHUNK, block: int = BLOCK) -> DataFrame:
     """(doc_id, part, n_tokens, ids) of every document of (doc_id, text), ``ids`` as 32-bit integers.
 
     Documents up to ``chunk`` characters are one part; longer ones have a part for each chunk,
@@ -172,31 +206,42 @@ def encode_pieces(docs: DataFrame, model: str | None = None, chunk: int = CHUNK)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def encoded(rows, pieces: Pieces) -> pa.RecordBatch:
-        ids = [pieces.encode(t)[1] for _, _, t in rows]
+        ids = [pieces.encode(t) for _, _, t in rows]
         flat = np.frombuffer(b"".join(ids), "<i4")
         ends = np.cumsum([0, *[len(x) // 4 for x in ids]])
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
         return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32()), pa.array(np.diff(ends), pa.int64()), lists], ["doc_id", "part", "n_tokens", "ids"])
 
     def short(batches):
-        pieces = Pieces(path)
+        pieces = pieces_of(path)
         for batch in batches:
             yield encoded([(d, 0, _marked(t.as_py())) for d, t in zip(batch.column(0).to_pylist(), batch.column(1))], pieces)
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(path)
+        pieces = pieces_of(path)
         for batch in batches:
             batch["matrix"] = [pieces.transfer(c, a).tobytes() for c, a in zip(batch["chunk"], batch["ahead"])]
             yield batch[["row", "part", "matrix"]]
 
-    def crossed(matrices: pd.DataFrame) -> pd.DataFrame:
-        matrices = matrices.sort_values("part")
-        loaded = [np.frombuffer(m).reshape(int((len(m) / 8) ** 0.5), -1) for m in matrices["matrix"]]
-        cuts = crossings(loaded)
-        return pd.DataFrame({"row": matrices["row"], "part": matrices["part"], "skip": cuts[:-1], "over": cuts[1:]})
+    def loaded(spans: pd.DataFrame) -> list[np.ndarray]:
+        return [np.frombuffer(m).reshape(int((len(m) / 8) ** 0.5), -1) for m in spans["matrix"]]
+
+    def joined(spans: pd.DataFrame) -> pd.DataFrame:
+        spans = spans.sort_values("part")
+        return spans.head(1)[["row", "block"]].assign(matrix=[reduce(compose, loaded(spans)).tobytes()])
+
+    def bordered(blocks: pd.DataFrame) -> pd.DataFrame:
+        blocks = blocks.sort_values("block")
+        cuts = crossings(loaded(blocks))
+        return pd.DataFrame({"row": blocks["row"], "block": blocks["block"], "enter": cuts[:-1], "leave": cuts[1:]})
+
+    def crossed(spans: pd.DataFrame) -> pd.DataFrame:
+        spans = spans.sort_values("part")
+        cuts = crossings(loaded(spans), spans["enter"].iloc[0], spans["leave"].iloc[0])
+        return pd.DataFrame({"row": spans["row"], "part": spans["part"], "skip": cuts[:-1], "over": cuts[1:]})
 
     def placed(batches):
-        pieces = Pieces(path)
+        pieces = pieces_of(path)
         for batch in batches:
             rows = [(r["doc_id"], r["part"], (r["chunk"] + r["ahead"])[r["skip"] : len(r["chunk"]) + r["over"]]) for r in batch.to_pylist()]
             yield encoded(rows, pieces)
@@ -210,7 +255,11 @@ def encode_pieces(docs: DataFrame, model: str | None = None, chunk: int = CHUNK)
     start = F.col("part") * chunk + 1
     parts = freeze(parts.select("row", "doc_id", "part", F.substring("marked", start, F.lit(chunk)).alias("chunk"), F.substring("marked", start + chunk, F.lit(64)).alias("ahead")))
     states = parts.repartition("row", "part").mapInPandas(measured, "row long, part int, matrix binary")
-    cuts = states.groupBy("row").applyInPandas(crossed, "row long, part int, skip int, over int")
+    states = freeze(states.withColumn("block", F.floor(F.col("part") / block)))
+    # matrices are joined block by block; the best way through the blocks then opens each of them
+    blocks = states.groupBy("row", "block").applyInPandas(joined, "row long, block long, matrix binary")
+    borders = blocks.groupBy("row").applyInPandas(bordered, "row long, block long, enter int, leave int")
+    cuts = states.join(borders, ["row", "block"]).groupBy("row", "block").applyInPandas(crossed, "row long, part int, skip int, over int")
     return small.union(parts.join(cuts, ["row", "part"]).mapInArrow(placed, schema))
 
 
@@ -220,7 +269,7 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = Pieces(path)
+        pieces = pieces_of(path)
         for ids in batches:
             yield pd.Series([pieces.decode(np.asarray(i)) for i in ids], dtype=object)
 

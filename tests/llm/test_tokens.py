@@ -78,7 +78,7 @@ def test_best_fit_takes_the_tightest_row():
 
 
 def test_pieces_round_trip(spark, table):
-    encoded = piece_scan.encode_pieces(table, chunk=700)
+    encoded = piece_scan.encode_pieces(table, chunk=700, block=5)
     assert encoded.where("part > 0").count() > 10
     back = dict(piece_scan.decode_pieces(encoded).collect())
     assert back == {doc: (text or "").replace("▁", " ") for doc, text, _ in table.collect()}
@@ -99,7 +99,7 @@ def test_chunks_reach_the_best_score(spark):
     pieces = piece_scan.Pieces(piece_scan.model_path())
     for text in ("internationalization" * 30, "the cat sat on the mat " * 20, "ab" * 200 + " x" * 50):
         marked = piece_scan._marked(text)
-        best, ids = pieces.encode(marked)
+        best = pieces.total(marked)
         for size in (17, 40, 133):
             chunks = [(marked[i : i + size], marked[i + size : i + size + 64]) for i in range(0, len(marked), size)]
             matrices = [pieces.transfer(*c) for c in chunks]
@@ -110,7 +110,18 @@ def test_chunks_reach_the_best_score(spark):
             cuts = piece_scan.crossings(matrices)
             spans = [(c + a)[i : len(c) + j] for (c, a), i, j in zip(chunks, cuts, cuts[1:])]
             assert "".join(spans) == marked
-            assert sum(pieces.encode(s)[0] if s else 0.0 for s in spans) == pytest.approx(best)
+            assert sum(pieces.total(s) for s in spans) == pytest.approx(best)
+            assert b"".join(map(pieces.encode, spans)) == pieces.encode(marked)
+
+
+def test_best_segmentation_of_all(spark):
+    """Made-up short words against every way to cut them."""
+    from itertools import combinations
+
+    pieces = piece_scan.Pieces(piece_scan.model_path())
+    for word in ("▁unhappy", "▁ab你x", "▁▁tokens", "▁éclair"):
+        ways = [[0, *cut, len(word)] for n in range(len(word)) for cut in combinations(range(1, len(word)), n)]
+        assert pieces.total(word) == pytest.approx(max(sum(pieces.step(word, a, b) for a, b in zip(w, w[1:])) for w in ways))
 
 
 def test_whole_tables_and_empty_ones(spark, data_dir):
