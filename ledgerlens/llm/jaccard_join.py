@@ -51,12 +51,18 @@ def _set_key(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def _bitmap(shingles: np.ndarray) -> np.ndarray:
+def _bitmap(shingles: np.ndarray, words: int = BITMAP_WORDS) -> np.ndarray:
     """One bit per hash value, flipped by each shingle that falls on it."""
-    flips = np.bincount((shingles & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64), minlength=64 * BITMAP_WORDS)
+    flips = np.bincount((shingles & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words)
     return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
+def _wide_bitmap(shingles: np.ndarray) -> np.ndarray | None:
+    """For large sets, a bitmap of at least two bits a shingle; its length in words is a power of two."""
+    words = 1 << (max(1, len(shingles) // 32) - 1).bit_length()
+    return _bitmap(shingles, words) if words > BITMAP_WORDS else None
+
+
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
     for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
         yield doc, shingle_set(text.as_py())
@@ -66,20 +72,22 @@ def _measure(batches):
     """Per row its doc_id, set size, key and bitmap; then one row with the task's filled frequency buckets."""
     counts = np.zeros(FREQUENCY_BUCKETS, np.int64)
     for batch in batches:
-        sizes, keys, bits, filled = [], [], [], [np.empty(0, np.int64)]
+        sizes, keys, bits, wide, filled = [], [], [], [], [np.empty(0, np.int64)]
         for _, s in _rows(batch):
             sizes.append(len(s))
             keys.append(_set_key(s))
             bits.append(_bitmap(s))
+            wide.append(_wide_bitmap(s))
             filled.append(_bucket(s))
         counts += np.bincount(np.concatenate(filled), minlength=FREQUENCY_BUCKETS)
-        yield _measured(batch.column(0), sizes, keys, bits, pa.nulls(len(sizes), pa.binary()))
-    yield _measured(pa.nulls(1, pa.int64()), [None], [None], [None], pa.array([zlib.compress(counts.tobytes(), 1)]))
+        yield _measured(batch.column(0), sizes, keys, bits, wide, pa.nulls(len(sizes), pa.binary()))
+    yield _measured(pa.nulls(1, pa.int64()), [None], [None], [None], [None], pa.array([zlib.compress(counts.tobytes(), 1)]))
 
 
-def _measured(docs: pa.Array, sizes, keys, bits, counts: pa.Array) -> pa.RecordBatch:
-    columns = [docs, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bits, pa.list_(pa.int64())), counts]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "key", "bits", "counts"])
+def _measured(docs: pa.Array, sizes, keys, bits, wide, counts: pa.Array) -> pa.RecordBatch:
+    bitmaps = [pa.array(b, pa.list_(pa.int64())) for b in (bits, wide)]
+    columns = [docs, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), *bitmaps, counts]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "key", "bits", "wide", "counts"])
 
 
 def _summed(batches):
@@ -217,18 +225,45 @@ def _candidates(lists: DataFrame, joined: DataFrame, bitmaps: DataFrame, percent
         still_open.withColumn("block", F.expr("pmod(xxhash64(key), blocks)"))
         .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
         .withColumn("group", F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")))
-        .join(bitmaps, "key")
+        .join(bitmaps.select("key", "bits"), "key")
     )
     dealt = dealt.select("group", "key", "n", "pos", "component", "block", "other", "bits")
     return dealt.repartition("group").sortWithinPartitions("group").mapInArrow(_compare(percent, closest), "a long, b long").distinct()
 
 
 def _plausible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) of pairs (a, b, both) whose bitmaps leave room for a link; ``both`` adds up the set sizes."""
+    """(a, b, apart) for the pairs (a, b) whose bitmaps leave room for a link.
+
+    ``apart`` is the share of both sets that differs at least. Of two wide bitmaps of different
+    length, the longer one is folded to the length of the other.
+    """
     for side in ("a", "b"):
-        pairs = pairs.join(bitmaps.toDF(side, f"bits_{side}"), side)
-    differ = "aggregate(zip_with(bits_a, bits_b, (x, y) -> bit_count(x ^ y)), 0, (t, x) -> t + x)"
-    return pairs.where(F.expr(f"{100 + percent} * {differ} <= {100 - percent} * both")).select("a", "b")
+        pairs = pairs.join(bitmaps.select(F.col("key").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("n", "bits", "wide")]), side)
+
+    def folded(x: str, y: str) -> str:
+        half = f"size(wide_{y})"
+        return f"IF(size(wide_{x}) > {half}, zip_with(slice(wide_{x}, 1, {half}), slice(wide_{x}, {half} + 1, {half}), (x, y) -> x ^ y), wide_{x})"
+
+    def differ(x: str, y: str) -> str:
+        return f"aggregate(zip_with({x}, {y}, (x, y) -> bit_count(x ^ y)), 0, (t, x) -> t + x)"
+
+    wide = "wide_a IS NOT NULL AND wide_b IS NOT NULL AND greatest(size(wide_a), size(wide_b)) <= 2 * least(size(wide_a), size(wide_b))"
+    least = F.expr(f"CASE WHEN {wide} THEN {differ(folded('a', 'b'), folded('b', 'a'))} ELSE {differ('bits_a', 'bits_b')} END")
+    pairs = pairs.select("a", "b", F.expr("n_a + n_b").alias("both"), least.alias("differ")).where(f"{100 + percent} * differ <= {100 - percent} * both")
+    return pairs.select("a", "b", (F.col("differ") / F.col("both")).alias("apart"))
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """The pair of each set with the one that seems closest to it."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("key"), F.struct("apart", "a", "b").alias("pair"))
+    return ends.groupBy("key").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b").distinct()
+
+
+def _open(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """The pairs whose sets are not in one component yet."""
+    for side in ("a", "b"):
+        pairs = pairs.join(joined.toDF(side, f"in_{side}"), side, "left")
+    return pairs.where("coalesce(in_a, a) <> coalesce(in_b, b)").select("a", "b")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -310,7 +345,7 @@ def linked_rows(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     of its group; it is null for texts without shingles.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    measured = freeze(docs.mapInArrow(_measure, "doc_id long, n long, key long, bits array<long>, counts binary"))
+    measured = freeze(docs.mapInArrow(_measure, "doc_id long, n long, key long, bits array<long>, wide array<long>, counts binary"))
     frequency = _frequencies(measured)
     members = measured.where("counts IS NULL").select("doc_id", "n", "key")
     sized = members.where("n > 0")
@@ -327,16 +362,20 @@ def linked_rows(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.least("key", "before.key").alias("a"), F.greatest("key", "before.key").alias("b"),
         F.col("n").alias("n1"), F.col("pos").alias("pos1"), F.col("before.n").alias("n2"), F.col("before.pos").alias("pos2"),
     )
-    bitmaps = freeze(measured.where("n > 0").select("key", "bits").dropDuplicates(["key"]))
-    close = close.where(_may_link(percent)).select("a", "b", (F.col("n1") + F.col("n2")).alias("both")).distinct()
+    bitmaps = freeze(measured.where("n > 0").select("key", "n", "bits", "wide").dropDuplicates(["key"]))
+    close = close.where(_may_link(percent)).select("a", "b").distinct()
     pairs = freeze(_plausible(close, bitmaps, percent))
-    links = _verified(pairs, docs, sized, percent)
+    # most sets find their group through the closest one, which leaves few pairs to compare in full
+    links = _verified(freeze(_closest(pairs)), docs, sized, percent)
+    joined = components(links)
+    links = links.union(_verified(freeze(_open(pairs, joined)), docs, sized, percent))
     joined = components(links)
+    pairs = pairs.select("a", "b")
 
     lists = shared.select("shingle", "key", "n", "pos")
     for closest in (True, False):
         rest = freeze(_candidates(lists, joined, bitmaps, percent, closest).join(pairs, ["a", "b"], "left_anti"))
-        more = _verified(rest, docs, sized, percent)
+        more = _verified(freeze(_plausible(rest, bitmaps, percent).select("a", "b")), docs, sized, percent)
         if not more.isEmpty():
             pairs, links = pairs.union(rest), links.union(more)
             joined = components(links)

@@ -71,6 +71,16 @@ def test_rows_with_null_and_repeated_ids(spark):
     assert sorted(kept, key=str) == sorted([texts[i] for i in (0, 2, 4, 6, 7)], key=str)
 
 
+def test_long_texts_on_both_sides_of_the_limit(spark):
+    """Made-up texts of thousands of words, whose wide bitmaps differ in length."""
+    rng = random.Random(4)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(2100)]
+    docs = [(0, base), (1, base[:1990]), (2, base[:1700]), (3, base[:1560]), (4, base[500:]), (5, base[:400]), (6, base[:600])]
+    docs = [(d, " ".join(w)) for d, w in docs]
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    assert {tuple(r) for r in jaccard_join.similar_documents(df).collect()} == brute_force(docs)
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.similar_documents(empty).count() == 0
