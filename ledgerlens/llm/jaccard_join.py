@@ -210,8 +210,8 @@ def _compare(percent: int, closest: bool):
     return run
 
 
-def _candidates(lists: DataFrame, joined: DataFrame, bitmaps: DataFrame, percent: int, closest: bool) -> DataFrame:
-    """Pairs (a, b) of different components that share a listed shingle and may link.
+def _candidates(lists: DataFrame, joined: DataFrame, bitmaps: DataFrame, percent: int, closest: bool) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of different components that share a listed shingle and may link, and the lists that hold them.
 
     Lists of two are left out: their entries are neighbours, which have been compared.
     """
@@ -220,7 +220,7 @@ def _candidates(lists: DataFrame, joined: DataFrame, bitmaps: DataFrame, percent
         F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("entries")
     )
     sizes = sizes.where("lo <> hi AND entries > 2").select("shingle", F.ceil(F.col("entries") / BLOCK).alias("blocks"))
-    still_open = lists.join(sizes, "shingle")
+    still_open = freeze(lists.join(sizes, "shingle"))
     dealt = (
         still_open.withColumn("block", F.expr("pmod(xxhash64(key), blocks)"))
         .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
@@ -228,28 +228,27 @@ def _candidates(lists: DataFrame, joined: DataFrame, bitmaps: DataFrame, percent
         .join(bitmaps.select("key", "bits"), "key")
     )
     dealt = dealt.select("group", "key", "n", "pos", "component", "block", "other", "bits")
-    return dealt.repartition("group").sortWithinPartitions("group").mapInArrow(_compare(percent, closest), "a long, b long").distinct()
+    found = dealt.repartition("group").sortWithinPartitions("group").mapInArrow(_compare(percent, closest), "a long, b long").distinct()
+    return found, still_open.select("shingle", "key", "n", "pos")
 
 
 def _plausible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     """(a, b, apart) for the pairs (a, b) whose bitmaps leave room for a link.
 
-    ``apart`` is the share of both sets that differs at least. Of two wide bitmaps of different
-    length, the longer one is folded to the length of the other.
+    ``apart`` is the share of both sets that differs at least. Sets that may link have bitmaps of
+    one length, or one of them is twice as long and is folded in the middle.
     """
+    widest = F.coalesce("wide", "bits")
     for side in ("a", "b"):
-        pairs = pairs.join(bitmaps.select(F.col("key").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("n", "bits", "wide")]), side)
+        pairs = pairs.join(bitmaps.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), widest.alias(f"bits_{side}")), side)
 
     def folded(x: str, y: str) -> str:
-        half = f"size(wide_{y})"
-        return f"IF(size(wide_{x}) > {half}, zip_with(slice(wide_{x}, 1, {half}), slice(wide_{x}, {half} + 1, {half}), (x, y) -> x ^ y), wide_{x})"
+        half = f"size(bits_{y})"
+        return f"IF(size(bits_{x}) > {half}, zip_with(slice(bits_{x}, 1, {half}), slice(bits_{x}, {half} + 1, {half}), (x, y) -> x ^ y), bits_{x})"
 
-    def differ(x: str, y: str) -> str:
-        return f"aggregate(zip_with({x}, {y}, (x, y) -> bit_count(x ^ y)), 0, (t, x) -> t + x)"
-
-    wide = "wide_a IS NOT NULL AND wide_b IS NOT NULL AND greatest(size(wide_a), size(wide_b)) <= 2 * least(size(wide_a), size(wide_b))"
-    least = F.expr(f"CASE WHEN {wide} THEN {differ(folded('a', 'b'), folded('b', 'a'))} ELSE {differ('bits_a', 'bits_b')} END")
-    pairs = pairs.select("a", "b", F.expr("n_a + n_b").alias("both"), least.alias("differ")).where(f"{100 + percent} * differ <= {100 - percent} * both")
+    differ = f"aggregate(zip_with({folded('a', 'b')}, {folded('b', 'a')}, (x, y) -> bit_count(x ^ y)), 0, (t, x) -> t + x)"
+    pairs = pairs.where(f"100L * least(n_a, n_b) >= {percent}L * greatest(n_a, n_b)")
+    pairs = pairs.select("a", "b", F.expr("n_a + n_b").alias("both"), F.expr(differ).alias("differ")).where(f"{100 + percent} * differ <= {100 - percent} * both")
     return pairs.select("a", "b", (F.col("differ") / F.col("both")).alias("apart"))
 
 
@@ -374,7 +373,8 @@ def linked_rows(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     lists = shared.select("shingle", "key", "n", "pos")
     for closest in (True, False):
-        rest = freeze(_candidates(lists, joined, bitmaps, percent, closest).join(pairs, ["a", "b"], "left_anti"))
+        found, lists = _candidates(lists, joined, bitmaps, percent, closest)  # components only grow, so closed lists stay closed
+        rest = freeze(found.join(pairs, ["a", "b"], "left_anti"))
         more = _verified(freeze(_plausible(rest, bitmaps, percent).select("a", "b")), docs, sized, percent)
         if not more.isEmpty():
             pairs, links = pairs.union(rest), links.union(more)
