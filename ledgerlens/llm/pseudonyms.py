@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 
@@ -36,8 +37,22 @@ def permute_number(value: int, size_left: int, size_right: int, tweak: bytes, ke
     return left * size_right + right
 
 
+#: Symbols permuted at once: half of them, of up to 36 kinds, fit into a round's 128 bits.
+WIDEST = 48
+
+
 def permute_symbols(text: str, alphabet: str, tweak: bytes, key: bytes) -> str:
-    """A keyed bijection on strings of the same length over ``alphabet``."""
+    """A keyed bijection on strings of the same length over ``alphabet``.
+
+    Long strings are permuted piece by piece; each piece depends on all text before it.
+    """
+    if len(text) > WIDEST:
+        out, before = [], b""
+        for at in range(0, len(text), WIDEST):
+            piece = text[at : at + WIDEST]
+            out.append(permute_symbols(piece, alphabet, tweak + before, key))
+            before = hashlib.blake2b(before + piece.encode(), key=key, digest_size=16).digest()
+        return "".join(out)
     base, n, value = len(alphabet), len(text), 0
     for c in text:
         value = value * base + alphabet.index(c)
@@ -78,14 +93,17 @@ def _digits_into(template: str, digits: str) -> str:
 
 
 def card(value: str, key: bytes) -> str:
-    """Numbers of 13 to 19 digits: valid ones map to valid ones, others to others."""
+    """Payment card numbers: 13 to 19 digits from 2 to 6 on, with a valid check digit.
+
+    Other long numbers, such as times in milliseconds and book numbers, stay as they are.
+    """
     digits = "".join(c for c in value if c in DIGITS)
-    if luhn_digit(digits[:-1]) == digits[-1]:
+    if digits[0] not in "23456" or luhn_digit(digits[:-1]) != digits[-1]:
+        return value
+    while True:  # walk the cycle until the result is a card number too
         body = permute_symbols(digits[:-1], DIGITS, b"card", key)
-        return _digits_into(value, body + luhn_digit(body))
-    while True:  # walk the cycle until the result is also a number without a valid check digit
-        digits = permute_symbols(digits, DIGITS, b"number", key)
-        if luhn_digit(digits[:-1]) != digits[-1]:
+        digits = body + luhn_digit(body)
+        if body[0] in "23456":
             return _digits_into(value, digits)
 
 
@@ -126,6 +144,17 @@ def address(value: str, key: bytes) -> str:
     return ".".join(map(str, n.to_bytes(4, "big")))
 
 
+def long_address(value: str, key: bytes) -> str:
+    """IPv6 addresses, linked across their notations; other strings stay as they are."""
+    try:
+        n = int(ipaddress.IPv6Address(value))
+    except ValueError:
+        return value
+    low = permute_number(n % (1 << 125), 1 << 62, 1 << 63, b"ip6", key)  # the leading bits tell the kind of address
+    new = str(ipaddress.IPv6Address(n >> 125 << 125 | low))
+    return new.upper() if value.isupper() else new
+
+
 #: Month names by language, as they are written inside a sentence.
 MONTHS = tuple(
     tuple(names.split())
@@ -210,8 +239,8 @@ def date(value: str, key: bytes) -> str:
 
 
 def phone(value: str, key: bytes) -> str:
-    """Telephone numbers: the country code stays, the other digits are permuted."""
-    head = re.match(r"\+\d{1,3}(?=\D)", value)
+    """Telephone numbers: the country code or leading zero stays, the other digits are permuted."""
+    head = re.match(r"\+\d{1,3}(?=\D)|0", value)
     cut = head.end() if head else 0
     digits = "".join(c for c in value[cut:] if c in DIGITS)
     return value[:cut] + _digits_into(value[cut:], permute_symbols(digits, DIGITS, b"phone", key))
@@ -246,12 +275,22 @@ _CREDENTIAL = re.compile(
 )
 _CREDENTIAL_NAMES = ("passw", "passphrase", "pwd", "secret", "token", "key")
 
+#: Credentials that show what they are by how they begin; the part after that is replaced.
+_TOKEN = re.compile(
+    r"(?<![A-Za-z0-9])(?:gh[oprsu]_|github_pat_|glpat-|sk-|sk_live_|xox[abprs]-|AIza|[Bb]earer )(?P<a>[A-Za-z0-9_.~+/-]{16,}=*)"
+    r"|(?<![A-Za-z0-9])eyJ(?P<b>[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+)"
+    r"|-----BEGIN [A-Z ]*PRIVATE KEY-----(?P<c>[^-]+)-----END "
+)
+_TOKEN_STARTS = ("_", "-", "earer ", "AIza", "eyJ")
+
 #: What marks a kind of value (a cheap test of the whole text), how it looks, and its permutation.
 KINDS: tuple[tuple[str, re.Pattern, Callable[[str, bytes], str]], ...] = (
     ("@", re.compile(r"(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), email),
+    ("token", _TOKEN, secret),
     ("AKIA", re.compile(r"(?<=AKIA)[0-9A-Z]{16}(?![0-9A-Za-z])"), secret),
     ("credential", _CREDENTIAL, secret),
-    ("", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"), address),
+    ("", re.compile(r"(?<![\w.])(?<!ersion )(?<!elease )(?<!uild )\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"), address),
+    (":", re.compile(r"(?<![\w:.])[23Ff][0-9A-Fa-f]{3}:[0-9A-Fa-f:]{2,34}(?<!:)(?![\w:])"), long_address),
     (
         "",
         re.compile(
@@ -275,7 +314,7 @@ KINDS: tuple[tuple[str, re.Pattern, Callable[[str, bytes], str]], ...] = (
         "",
         re.compile(
             r"(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
-            r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}([.-])\d{3}\1\d{4}|\d{3}-\d{2}-\d{4})(?!\w)"
+            r"|\(0?\d{3}\) ?\d{3}-\d{4}|0[1-9]\d{1,3}[ /-]\d{3,4}[ -]?\d{3,4}|\d{3}([.-])\d{3}\1\d{4}|\d{3}-\d{2}-\d{4})(?!\w)"
         ),
         phone,
     ),
@@ -290,6 +329,8 @@ def _marked(mark: str, text: str, digits: bool) -> bool:
             return False
         low = text.lower()
         return any(name in low for name in _CREDENTIAL_NAMES)
+    if mark == "token":
+        return any(start in text for start in _TOKEN_STARTS)
     if mark == "month":
         return digits and _YEAR_BY_MONTH.search(text) is not None
     return mark in text if mark else digits
@@ -306,7 +347,7 @@ def _found(pattern: re.Pattern, change: Callable, text: str) -> Iterator[tuple[i
                 yield m.start(), at
         else:
             at = m.end()
-            yield m.span(next((g for g in "abc" if m[g] is not None), 0) if pattern is _CREDENTIAL else 0)
+            yield m.span(next((g for g in "abc" if m[g] is not None), 0) if pattern in (_CREDENTIAL, _TOKEN) else 0)
 
 
 def pseudonymize_text(text: str, key: bytes) -> str:

@@ -16,8 +16,9 @@ def test_pseudonyms_keep_format_and_links():
     # all values are made up for this test
     text = "Ann ann.b@mail.example.com, 4539 1488 0343 6467; +1 (212) 555-0101 on 2021-02-28 at 10.0.0.1. GB82 WEST 1234 5698 7654 32 ann.b@mail.example.com 1234567890123456"
     new = pseudonyms.pseudonymize_text(text, KEY)
-    for value in ("ann.b@", "4539 1488", "555-0101", "2021-02-28", "10.0.0.1", "5698", "1234567890123456"):
+    for value in ("ann.b@", "4539 1488", "555-0101", "2021-02-28", "10.0.0.1", "5698"):
         assert value not in new
+    assert new.endswith(" 1234567890123456")  # has no valid check digit
     assert [w for w in new.split() if "@" in w][0].rstrip(",") == [w for w in new.split() if "@" in w][1]
     card = new.split(", ")[1].split(";")[0]
     digits = card.replace(" ", "")
@@ -41,6 +42,37 @@ def test_personal_values_in_many_notations():
         assert pseudonyms.pseudonymize_text(kept, KEY) == kept
 
 
+def test_numbers_that_fail_their_check_stay():
+    for text in (
+        "ISBN 978-3-16-148410-0", "at 1700000000000 ms", "version 10.2.3.4", "order 4111 1111 1111 1112",
+        "std::abc::def", "2001:zz::1", "at 12:30:45",
+    ):
+        assert pseudonyms.pseudonymize_text(text, KEY) == text
+
+
+def test_tokens_keys_and_further_numbers():
+    # all values are made up for the test
+    body = "Ab3dE6gH" * 6
+    for before, value, after in (
+        ("use ghp_", body[:36], " here"), ("Authorization: Bearer ", body[:24], "\n"), ("eyJ", f"{body[:12]}.{body[:20]}.{body[:9]}", ""),
+        ("-----BEGIN RSA PRIVATE KEY-----", f"\n{body}\n{body}\n", "-----END RSA PRIVATE KEY-----"), ("call 0", "171 2345678", "."),
+    ):
+        new = pseudonyms.pseudonymize_text(before + value + after, KEY)
+        assert new.startswith(before) and new.endswith(after) and len(new) == len(before + value + after)
+        changed = new[len(before) : len(new) - len(after)]
+        assert changed != value and [c.isdigit() for c in changed] == [c.isdigit() for c in value]
+    short, whole = (pseudonyms.pseudonymize_text(a, KEY) for a in ("from 2001:db8::1 on", "from 2001:0db8:0:0:0:0:0:1 on"))
+    assert short == whole != "from 2001:db8::1 on"
+
+
+def test_every_part_of_a_long_value_changes():
+    long = "k" * 500
+    new = pseudonyms.permute_symbols(long, pseudonyms.LOWER, b"t", KEY)
+    assert len(new) == 500 and all(new[i : i + 20] != long[:20] for i in range(0, 480, 20))
+    other = pseudonyms.permute_symbols("j" + long[1:], pseudonyms.LOWER, b"t", KEY)
+    assert other[-20:] != new[-20:]
+
+
 def test_permutations_are_one_to_one():
     assert len({pseudonyms.permute_symbols(f"{i:03d}", "0123456789", b"t", KEY) for i in range(1000)}) == 1000
     days = {pseudonyms.date(f"2020-{m:02d}-{d:02d}", KEY) for m in range(1, 13) for d in range(1, 29)}
