@@ -1,4 +1,4 @@
-"""Customers over time: monthly feature snapshots and retention by month of first purchase.
+"""Customers over time: monthly feature snapshots, retention by month of first purchase, and what moves revenue.
 
 Months are counted as one number, so that gaps between them are differences.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.money import REVENUE_TYPE
+from ledgerlens.functions.money import PRICE_TYPE, REVENUE_TYPE, to_cents
 from ledgerlens.operators.features import ntile_scores, ranked_metrics, whole_days, with_segments
 from ledgerlens.runtime import freeze
 
@@ -86,3 +86,48 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
         (100.0 * customers / F.col("cohort_size")).alias("retention_pct"),
         F.coalesce("revenue", F.lit(0)).cast(REVENUE_TYPE).alias("revenue"),
     )
+
+
+REVENUE_DRIVERS = ["new", "kept", "returned", "paused", "guest"]
+
+
+def revenue_change_drivers(analysis: DataFrame) -> DataFrame:
+    """Each month's revenue next to the month before, split by what its customers did.
+
+    New customers have their first line in the month, kept ones also had lines in the month before,
+    returned ones only in earlier months, and paused ones had lines in the month before but none
+    now. Lines without a customer are guests. Every month from the first line's to the last one's
+    has all five rows, with zeros where nothing belongs, so a month's rows add up to its revenue
+    and to that of the month before.
+    """
+    revenue = F.col("quantity") * to_cents(F.col("price"), PRICE_TYPE)
+    lines = analysis.select("customer_id", month_number(F.col("invoice_date")).alias("month"), revenue.alias("revenue"))
+    monthly = freeze(lines.groupBy("customer_id", "month").agg(F.sum("revenue").alias("revenue")))
+    own = Window.partitionBy("customer_id").orderBy("month")
+    near = monthly.withColumn("earlier", F.lag(F.struct("month", "revenue")).over(own)).withColumn("later", F.lead("month").over(own))
+    guest, kept = F.isnull("customer_id"), F.col("earlier.month") == F.col("month") - 1
+    active = near.select(
+        "month",
+        F.when(guest, "guest").when(F.isnull("earlier"), "new").when(kept, "kept").otherwise("returned").alias("driver"),
+        "customer_id",
+        F.when(kept, F.col("earlier.revenue")).alias("previous"),
+        "revenue",
+    )
+    # a customer's last month before a gap shows once more, in the month after it
+    silent = near.where("later IS NULL OR later > month + 1").select(
+        (F.col("month") + 1).alias("month"), F.when(guest, "guest").otherwise("paused").alias("driver"), "customer_id", F.col("revenue").alias("previous")
+    )
+    sums = active.unionByName(silent, allowMissingColumns=True).groupBy("month", "driver").agg(
+        F.count("customer_id").alias("customers"), F.sum("previous").alias("previous"), F.sum("revenue").alias("revenue")
+    )
+    months = monthly.agg(F.min("month").alias("a"), F.max("month").alias("b")).select(F.explode(F.sequence("a", "b")).alias("month"))
+    grid = months.withColumn("driver", F.explode(F.array(*[F.lit(d) for d in REVENUE_DRIVERS])))
+    before, now = (F.coalesce(c, F.lit(0)).cast(REVENUE_TYPE) for c in ("previous", "revenue"))
+    return grid.join(sums, ["month", "driver"], "left").select(
+        month_label(F.col("month")).alias("month"),
+        "driver",
+        F.coalesce("customers", F.lit(0).cast("bigint")).alias("customers"),
+        before.alias("previous_revenue"),
+        now.alias("revenue"),
+        (now - before).cast(REVENUE_TYPE).alias("revenue_change"),
+    )

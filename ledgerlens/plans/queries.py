@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import checks, cleaning, features, profiling, purchases, reports
+from ledgerlens.operators import checks, cleaning, features, history, products, profiling, purchases, reports
 from ledgerlens.operators.history import cohort_retention as retention
 from ledgerlens.operators.history import feature_history
 from ledgerlens.runtime import freeze, work_folder
@@ -381,6 +381,17 @@ def cohort_retention(spark, data_dir):
     return retention(_customer_lines(spark, data_dir))
 
 
+def revenue_change_drivers(spark, data_dir):
+    """Each month's change in revenue by new, kept, returned and paused customers and by guests."""
+    return history.revenue_change_drivers(_analysis(spark, data_dir))
+
+
+def product_master(spark, data_dir):
+    """One row per product with its settled name, selling period, usual price, units and revenue, stored as a table."""
+    path = write_table(products.product_master(_analysis(spark, data_dir)), work_folder(spark, "products"))
+    return spark.read.parquet(path)
+
+
 def match_returns_to_sales(spark, data_dir):
     """Each returned line with the customer's latest earlier purchase of the product."""
     return purchases.match_returns(freeze(_customer_lines(spark, data_dir)))

@@ -522,6 +522,49 @@ SELECT strftime(g.cohort, '%Y-%m') AS cohort_month, date_diff('month', g.cohort,
        coalesce(sum(revenue), 0) AS revenue
 FROM grid g LEFT JOIN joined j ON j.cohort = g.cohort AND j.m = g.m GROUP BY g.cohort, g.m"""
 
+# Every customer is looked at in every month.
+REVENUE_CHANGE_DRIVERS_SQL = f"""WITH {ANALYSIS_CTE},
+cents AS (SELECT customer_id, date_trunc('month', invoice_date) AS m, quantity * CAST(price AS DECIMAL(10,2)) AS revenue FROM analysis),
+active AS (SELECT customer_id, m, sum(revenue) AS revenue FROM cents GROUP BY 1, 2),
+months AS (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m FROM cents),
+people AS (SELECT customer_id, min(m) AS first FROM active GROUP BY 1),
+seen AS (
+  SELECT months.m, p.customer_id, b.revenue AS previous, n.revenue AS revenue,
+         CASE WHEN p.customer_id IS NULL THEN 'guest' WHEN n.m IS NULL THEN 'paused' WHEN p.first = months.m THEN 'new'
+              WHEN b.m IS NULL THEN 'returned' ELSE 'kept' END AS driver
+  FROM months CROSS JOIN people p
+  LEFT JOIN active n ON n.customer_id IS NOT DISTINCT FROM p.customer_id AND n.m = months.m
+  LEFT JOIN active b ON b.customer_id IS NOT DISTINCT FROM p.customer_id AND b.m = months.m - INTERVAL 1 MONTH
+  WHERE n.m IS NOT NULL OR b.m IS NOT NULL
+)
+SELECT strftime(months.m, '%Y-%m') AS month, d.driver, count(customer_id) AS customers, coalesce(sum(previous), 0) AS previous_revenue,
+       coalesce(sum(revenue), 0) AS revenue, coalesce(sum(revenue), 0) - coalesce(sum(previous), 0) AS revenue_change
+FROM months CROSS JOIN (SELECT unnest(['new', 'kept', 'returned', 'paused', 'guest']) AS driver) d
+LEFT JOIN seen ON seen.m = months.m AND seen.driver = d.driver GROUP BY months.m, d.driver"""
+
+PRODUCT_MASTER_SQL = f"""WITH {ANALYSIS_CTE},
+items AS (
+  SELECT * FROM analysis
+  WHERE price > 0 AND stock_code NOT IN ('POST', 'DOT', 'M', 'D', 'C2', 'AMAZONFEE', 'BANK CHARGES', 'CRUK')
+),
+spellings AS (
+  SELECT stock_code, description, lower(regexp_replace(description, '[' || {_WS} || ']+', ' ', 'g')) AS same, count(*) AS n
+  FROM items WHERE quantity > 0 AND description IS NOT NULL GROUP BY 1, 2, 3
+),
+best AS (
+  SELECT stock_code, same FROM spellings GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY sum(n) DESC, min(description)) = 1
+),
+names AS (
+  SELECT stock_code, description AS name FROM spellings JOIN best USING (stock_code, same)
+  QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY n DESC, description) = 1
+)
+SELECT stock_code, any_value(name) AS name, min(invoice_date) FILTER (WHERE quantity > 0) AS first_sold,
+       max(invoice_date) FILTER (WHERE quantity > 0) AS last_sold, median(price) FILTER (WHERE quantity > 0) AS median_price,
+       sum(greatest(quantity, 0)) AS units_sold, sum(greatest(-quantity, 0)) AS units_returned,
+       sum(quantity * CAST(price AS DECIMAL(10,2))) AS revenue
+FROM items LEFT JOIN names USING (stock_code) GROUP BY stock_code"""
+
 _DAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
 WEEKDAY_MATRIX_SQL = " UNION ALL ".join(
     f"SELECT '{measure}' AS measure, year, "
@@ -602,6 +645,8 @@ def all_sql() -> dict[str, str]:
         "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
         "customer_feature_history": CUSTOMER_FEATURE_HISTORY_SQL,
         "cohort_retention": COHORT_RETENTION_SQL,
+        "revenue_change_drivers": REVENUE_CHANGE_DRIVERS_SQL,
+        "product_master": PRODUCT_MASTER_SQL,
         "weekday_matrix": WEEKDAY_MATRIX_SQL,
         "revenue_growth_matrix": REVENUE_GROWTH_MATRIX_SQL,
     }

@@ -21,7 +21,7 @@ ODD = ["analysis_lines", "clean_ledger", "customer_rfm_features", "cleaning_funn
        "categorical_profile", "guest_breakdown", "top_customers", "countries_top_with_others", "load_base_extract",
        "model_input", "standardize_rfm", "rfm_qcut_scores", "weekday_line_stats", "numeric_summary",
        "loaded_base_features", "match_returns_to_sales", "products_bought_together", "customer_feature_history", "cohort_retention",
-       "weekday_matrix", "revenue_growth_matrix"]
+       "weekday_matrix", "revenue_growth_matrix", "revenue_change_drivers", "product_master"]
 
 
 @pytest.mark.parametrize("name", ODD)
