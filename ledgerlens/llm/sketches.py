@@ -2,7 +2,9 @@
 
 Unlike a fixed number of minima, such a sketch grows with its document. Sketches of parts
 merge by union, and the share of one sketch found in another estimates containment even
-when one text is far longer. Everything is built from SQL functions.
+when one text is far longer. Short texts keep a larger fraction, so that they are not
+judged by a handful of hashes; two sketches are compared below the smaller of their
+thresholds, where both hold every hash. Everything is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -13,16 +15,18 @@ from pyspark.sql import functions as F
 from ledgerlens.runtime import shuffle_partitions
 
 WORDS = 5
-#: One in so many shingle hashes is kept.
+#: One in so many shingle hashes of a long text is kept.
 KEEP_ONE_IN = 8
+#: Texts of up to so many shingles keep all hashes, up to twice as many every other one, and so on.
+WHOLE = 128
 HASH_RANGE = 1 << 32
 
 
 def sketch(text: Column, keep_one_in: int = KEEP_ONE_IN) -> Column:
-    """Sorted distinct hashes of the text's five-word shingles below the threshold.
+    """The text's five-word shingles as (``upto``, ``hashes``): sorted distinct hashes not above the threshold ``upto``.
 
-    A text of fewer than five words is one shingle. If no hash is below the threshold, the
-    smallest one is kept, so that short texts are comparable too. No words: an empty sketch.
+    A text of fewer than five words is one shingle. If no hash of a repetitive text is below the
+    threshold, the smallest one is kept. No words: no hashes.
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
 
@@ -33,30 +37,60 @@ def sketch(text: Column, keep_one_in: int = KEEP_ONE_IN) -> Column:
         )
         return F.when(F.size(ws) > 0, many).otherwise(F.array().cast("array<bigint>"))
 
-    def kept(all_hashes: Column) -> Column:
-        low = F.filter(all_hashes, lambda h: h < HASH_RANGE // keep_one_in)
+    def threshold(shingles: Column) -> Column:
+        upto, one_in = F.lit(HASH_RANGE // keep_one_in - 1), keep_one_in
+        while one_in > 1:
+            one_in //= 2
+            upto = F.when(shingles <= WHOLE * one_in, F.lit(HASH_RANGE // one_in - 1)).otherwise(upto)
+        return upto
+
+    def below(all_hashes: Column, upto: Column) -> Column:
+        low = F.filter(all_hashes, lambda h: h <= upto)
         least = F.slice(F.array(F.array_min(all_hashes)), F.lit(1), F.least(F.size(all_hashes), F.lit(1)))
-        return F.array_sort(F.array_distinct(F.when(F.size(low) > 0, low).otherwise(least)))
+        hashes = F.array_sort(F.array_distinct(F.when(F.size(low) > 0, low).otherwise(least)))
+        return F.struct(upto.alias("upto"), hashes.alias("hashes"))
+
+    def kept(all_hashes: Column) -> Column:
+        return F.element_at(F.transform(F.array(threshold(F.size(all_hashes))), lambda upto: below(all_hashes, upto)), 1)
 
     # one-element transforms name a value, so that it is computed once
     return F.element_at(F.transform(F.array(words), lambda ws: F.element_at(F.transform(F.array(hashes(ws)), kept), 1)), 1)
 
 
 def fingerprint(kept: Column) -> Column:
-    """A sketch as text: eight hexadecimal digits a hash."""
-    return F.array_join(F.transform(kept, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")
+    """A sketch as text: eight hexadecimal digits for the threshold and for each hash."""
+    values = F.concat(F.array(kept["upto"]), kept["hashes"])
+    return F.array_join(F.transform(values, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")
+
+
+def _comparable(a: Column, b: Column) -> tuple[Column, Column]:
+    """The hashes of both sketches below the smaller threshold."""
+    upto = F.least(a["upto"], b["upto"])
+    return F.filter(a["hashes"], lambda h: h <= upto), F.filter(b["hashes"], lambda h: h <= upto)
+
+
+def merged(a: Column, b: Column) -> Column:
+    """The sketch of two texts together, from their sketches."""
+    return F.struct(F.least(a["upto"], b["upto"]).alias("upto"), F.array_sort(F.array_union(*_comparable(a, b))).alias("hashes"))
+
+
+def _shared(x: Column, y: Column) -> Column:
+    both = F.size(F.array_intersect(x, y))
+    return both / F.nullif(F.size(x) + F.size(y) - both, F.lit(0))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated Jaccard similarity of two texts; two empty sketches are alike."""
-    both = F.size(F.array_intersect(a, b))
-    union = F.size(a) + F.size(b) - both
-    return F.when(union == 0, F.lit(1.0)).otherwise(both / union)
+    """Estimated Jaccard similarity of two texts; two texts without words are alike."""
+    return F.coalesce(_shared(*_comparable(a, b)), _shared(a["hashes"], b["hashes"]), F.lit(1.0))
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the first text's shingles that the second one has."""
-    return F.when(F.size(a) == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
+    """Estimated share of the first text's shingles that the second one has.
+
+    It is 1 for a first text without words, and null if that has no hash below the second's threshold.
+    """
+    x, y = _comparable(a, b)
+    return F.when(F.size(a["hashes"]) == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(x, y)) / F.nullif(F.size(x), F.lit(0)))
 
 
 def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:

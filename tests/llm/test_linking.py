@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -134,6 +135,26 @@ def test_merged_sketches_estimate_containment(spark):
     a, b = sketches.sketch(F.col("a")), sketches.sketch(F.col("b"))
     inside, alike = row.select(sketches.containment(b, a), sketches.likeness(a, b)).first()
     assert inside == 1.0 and 0.05 < alike < 0.15
+    halves = [" ".join(f"w{i}" for i in r) for r in (range(2002), range(1998, 4000))]
+    row = spark.createDataFrame([(whole, *halves, "w1 w2", "")], "a string, b string, c string, d string, e string")
+    a, b, c, d, e = (sketches.sketch(F.col(x)) for x in "abcde")
+    again, short, none = row.select(sketches.merged(b, c) == a, sketches.likeness(d, a), sketches.likeness(e, e)).first()
+    assert again and short == 0 and none == 1
+
+
+def test_likeness_of_whole_texts(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    texts = [r.text or "" for r in docs.orderBy("doc_id").select("text").collect()]
+    errors = []
+    for row, text, other in zip(sketches.edited_likeness(docs).orderBy("doc_id").collect(), texts, texts[1:] + texts[:1]):
+        cut = len(text) // 4
+        sets = []
+        for t in (text, text[: len(text) - cut] + other[:cut]):
+            words = re.sub("[A-Z]", lambda m: m[0].lower(), t).split()
+            sets.append({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
+        union = len(sets[0] | sets[1])
+        errors.append(abs(row.near_edited - (len(sets[0] & sets[1]) / union if union else 1)))
+    assert np.mean(errors) < 0.03 and np.mean(np.array(errors) > 0.2) < 0.005
 
 
 def test_best_matches_equal_sorting(spark):
