@@ -3,6 +3,8 @@ import os
 
 import pytest
 
+from ledgerlens import runtime
+from ledgerlens.sources import csv_files, sinks
 from ledgerlens.sources.csv_files import csv_records, read_csv_files
 from ledgerlens.sources.ledger import RAW_SCHEMA, merge_ledger_exports, read_ledger_csv
 from ledgerlens.sources.sinks import export_csv
@@ -58,3 +60,24 @@ def test_yearly_exports_are_merged_by_name(spark, scratch):
     assert {r.export_year: r["count"] for r in merged.groupBy("export_year").count().collect()} == {2010: 1, 2011: 13}
     key = lambda r: tuple(str(v) for v in r)
     assert sorted(map(tuple, merged.select(*raw.columns).collect()), key=key) == sorted(map(tuple, raw.collect()), key=key)
+
+
+def test_only_headers_and_cut_records_are_stored(spark, scratch, monkeypatch):
+    written(spark, scratch + "/ledger")
+    stored = []
+
+    def counted(df):
+        stored.append(runtime.freeze(df))
+        return stored[-1]
+
+    monkeypatch.setattr(csv_files, "freeze", counted)
+    assert read_ledger_csv(spark, scratch + "/ledger").count() == len(TEXTS) * 8
+    assert sum(t.count() for t in stored) <= 2 * 3  # a block and a header for each file
+
+
+def test_compressed_exports_are_split_by_lines(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "LINES_PER_FILE", 10)
+    raw = golden_raw(spark).coalesce(1)
+    path = export_csv(raw.toDF(*HEADER), scratch + "/zipped", compress=True)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv.gz")]) == 2
+    assert collections.Counter(map(tuple, read_ledger_csv(spark, path).collect())) == collections.Counter(map(tuple, raw.collect()))
