@@ -19,12 +19,12 @@ from ledgerlens.sources.sinks import export_csv, parquet_ref, publish, publish_q
 
 
 def cleaning_job(spark: SparkSession, raw: DataFrame, root: str) -> dict:
-    """Raw lines -> analysis table (by year) -> base table (11 columns) -> base CSV export."""
+    """Raw lines -> analysis table (by year) -> base table (11 columns) -> gzipped base CSV export."""
     analysis_path = write_table(cleaning.analysis_lines(raw), os.path.join(root, "analysis"), ["year"])
     analysis = spark.read.parquet(analysis_path).select(*cleaning.ANALYSIS_COLUMNS)
     base_path = write_table(cleaning.base_ledger(analysis), os.path.join(root, "base"))
     base = spark.read.parquet(base_path)
-    csv_path = export_csv(base, os.path.join(root, "base_csv"), TIME_FORMAT)
+    csv_path = export_csv(base, os.path.join(root, "base_csv"), TIME_FORMAT, compress=True)
     return {"analysis": analysis, "base": base, "base_path": base_path, "csv_path": csv_path}
 
 

@@ -4,7 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, reports
-from ledgerlens.plans.jobs import feature_job, reports_job
+from ledgerlens.plans.jobs import cleaning_job, feature_job, reports_job
 from ledgerlens.streaming.ledger import CustomerRfmSink, MonthlyRevenueSink
 from tests.fixtures import golden_raw
 
@@ -28,6 +28,12 @@ def test_feature_job_publishes_layers_and_checks(spark, scratch):
     assert csv.count() == 7
 
 
+def test_cleaning_job_exports_a_gzipped_csv(spark, scratch):
+    out = cleaning_job(spark, golden_raw(spark), scratch)
+    csv = spark.read.option("header", True).csv(out["csv_path"])
+    assert csv.count() == 9 and all(f.endswith(".csv.gz") for f in csv.inputFiles())
+
+
 def test_a_failed_check_keeps_published_features(spark, scratch):
     import pytest
 
