@@ -80,13 +80,18 @@ def drop_invalid_cancellations(df: DataFrame) -> DataFrame:
     return df.where(~invalid_cancellation(F.col("invoice"), F.col("quantity")))
 
 
+#: What all lines of an invoice share. Equal lines are equal in these columns too.
+INVOICE_COLUMNS = ["invoice", "invoice_date", "country"]
+
+
 def drop_duplicate_lines(df: DataFrame) -> DataFrame:
     """Keep one copy of each group of lines equal in every column, nulls equal.
 
-    Copies are collapsed map-side before the shuffle, so even a group of copies
-    holding a large share of all lines sends one row per task to its reducer.
+    Lines are dealt by invoice before they are compared. A task then remembers the lines of its
+    own invoices only, not those of a whole part of the input, and the lines of an invoice,
+    much alike, are compressed together on their way.
     """
-    return df.dropDuplicates()
+    return df.repartition(*[c for c in INVOICE_COLUMNS if c in df.columns] or df.columns).dropDuplicates()
 
 
 def drop_non_products(df: DataFrame, codes=NON_PRODUCT_CODES, keywords=NON_PRODUCT_KEYWORDS) -> DataFrame:
@@ -115,8 +120,7 @@ def _nan_to_null(c: str) -> Column:
 def analysis_lines(raw: DataFrame) -> DataFrame:
     """Raw lines -> analysis ledger (guests included) with revenue and calendar parts.
 
-    One shuffle: the duplicate removal, hashed on all eight columns, with
-    map-side partial aggregation.
+    One shuffle, by invoice, for the duplicate removal.
     """
     df = normalize_columns(raw).select(*RAW_COLUMNS)
     df = df.withColumn("customer_id", _nan_to_null("customer_id"))
