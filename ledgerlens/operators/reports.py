@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import revenue_sum
 from ledgerlens.functions.calendar import WEEKDAYS, day_label, weekday_no, year_month
+from ledgerlens.operators.cleaning import drop_duplicate_lines
 from ledgerlens.operators.ranking import exact_quantiles
 from ledgerlens.runtime import broadcast_if_small, freeze
 from ledgerlens.sources.ledger import RAW_COLUMNS
@@ -316,7 +317,7 @@ def ledger_summary(raw: DataFrame, analysis: DataFrame, base: DataFrame) -> Data
         F.count_if(F.col("price") < 0).alias("negative_price"),
         F.count_if(F.col("price") == 0).alias("zero_price"),
     ).first()
-    distinct_raw = raw.select(*raw.columns).distinct().count()
+    distinct_raw = drop_duplicate_lines(raw).count()
     b = base.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("customer_id").alias("customers"),
