@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import math
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -190,48 +191,51 @@ def fit_kmeans(z: DataFrame, k: int, starts: int = 10, seed: int = 42, max_iter:
 
 
 #: Points of a block in a silhouette pass; a task compares two blocks.
-SILHOUETTE_BLOCK = 4_000
+SILHOUETTE_BLOCK = 16_000
+#: Of two blocks, so many points of each have their distances in memory at a time.
+SILHOUETTE_TILE = 250
 
 
 def _distance_sums(ks: list[int], key: str):
-    """For two blocks of points: per anchor, labelling and cluster, summed distances and counts."""
+    """For two blocks of points: a row per anchor with its summed distances to each cluster of each labelling."""
 
     def fn(anchors, points):
         import pandas as pd
 
         a, p = anchors[Z].to_numpy(dtype=float), points[[f"to_{z}" for z in Z]].to_numpy(dtype=float)
-        d = np.sqrt(sum((a[:, i, None] - p[None, :, i]) ** 2 for i in range(len(Z))))
-        frames = []
-        for k in ks:
-            member = np.eye(k)[points[f"to_{_label_col(k)}"].to_numpy(dtype=np.int64)].reshape(-1, k)
-            frames.append(
-                pd.DataFrame(
-                    {
-                        "k": k,
-                        key: np.repeat(anchors[key].to_numpy(), k),
-                        "cluster": np.repeat(anchors[_label_col(k)].to_numpy(), k),
-                        "cluster_to": np.tile(np.arange(k), len(a)),
-                        "dsum": (d @ member).ravel(),
-                        "cnt": np.tile(member.sum(axis=0), len(a)),
-                    }
-                )
-            )
-        return pd.concat(frames, ignore_index=True)
+        member = np.hstack([np.eye(k)[points[f"to_{_label_col(k)}"].to_numpy(dtype=np.int64)].reshape(-1, k) for k in ks])
+        sums = np.zeros((len(a), member.shape[1]))
+        for i, j in product(range(0, len(a), SILHOUETTE_TILE), range(0, len(p), SILHOUETTE_TILE)):
+            one, other = a[i : i + SILHOUETTE_TILE], p[j : j + SILHOUETTE_TILE]
+            d = np.zeros((len(one), len(other)))
+            for x in range(len(Z)):
+                away = np.subtract.outer(one[:, x], other[:, x])
+                d += np.multiply(away, away, out=away)
+            sums[i : i + len(one)] += np.sqrt(d, out=d) @ member[j : j + len(other)]
+        labels = anchors[[key, *[_label_col(k) for k in ks]]].reset_index(drop=True)
+        return pd.concat([labels, pd.DataFrame(sums, columns=_sum_columns(ks))], axis=1)
 
     return fn
 
 
+def _sum_columns(ks: list[int]) -> list[str]:
+    return [f"d{k}_{c}" for k in ks for c in range(k)]
+
+
 def silhouettes_all(labelled: DataFrame, ks, key: str = "customer_id", anchors: DataFrame | None = None) -> DataFrame:
     """Euclidean silhouette of every anchor for several labellings (columns ``cluster_k<k>``) in one pass.
 
     Anchors default to all points. Both sides are dealt by hash to blocks of bounded size,
-    each pair of blocks is compared in one task, and only sums per anchor and cluster leave it.
+    each pair of blocks is compared in one task, and only a row of sums per anchor leaves it.
     """
     ks = list(ks)
-    columns = [key, *Z, *[_label_col(k) for k in ks]]
+    labels = [_label_col(k) for k in ks]
+    columns = [key, *Z, *labels]
     anchors = (labelled if anchors is None else anchors).select(*columns)
     points = labelled.select(*[F.col(c).alias(f"to_{c}") for c in columns])
-    rows, cols = (max(1, math.ceil(side.count() / SILHOUETTE_BLOCK)) for side in (anchors, points))
+    sides = anchors.count(), points.count()
+    # small tables are cut further, so that there is work for many tasks
+    rows, cols = (max(1, math.ceil(n / SILHOUETTE_BLOCK), min(8, n // 2000)) for n in sides)
 
     def dealt(side: DataFrame, name: str, own: str, n: int, other: str, m: int) -> DataFrame:
         block = F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
@@ -239,9 +243,18 @@ def silhouettes_all(labelled: DataFrame, ks, key: str = "customer_id", anchors:
 
     left = dealt(anchors, key, "_row", rows, "_col", cols).groupBy("_row", "_col")
     right = dealt(points, f"to_{key}", "_col", cols, "_row", rows).groupBy("_row", "_col")
-    schema = f"k int, {key} long, cluster int, cluster_to long, dsum double, cnt double"
+    schema = ", ".join([f"{key} long", *[f"{c} int" for c in labels], *[f"{c} double" for c in _sum_columns(ks)]])
     parts = left.cogroup(right).applyInPandas(_distance_sums(ks, key), schema)
-    j = parts.groupBy("k", key, "cluster", "cluster_to").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
+    # dealt by key alone, which serves every grouping below; an anchor has one row for each block of points
+    sums = parts.repartition(key).groupBy(key, *labels).agg(*[F.sum(c).alias(c) for c in _sum_columns(ks)], (F.count("*") / cols).alias("copies"))
+    sizes = labelled.agg(*[F.count_if(F.col(_label_col(k)) == c).alias(f"d{k}_{c}") for k in ks for c in range(k)]).first()
+    each = [
+        F.struct(F.lit(k).alias("k"), F.col(_label_col(k)).alias("cluster"), F.lit(c).alias("cluster_to"), F.col(f"d{k}_{c}").alias("dsum"), (F.lit(sizes[f"d{k}_{c}"]) * F.col("copies")).alias("cnt"))
+        for k in ks
+        for c in range(k)
+    ]
+    j = sums.select(key, F.explode(F.array(*each)).alias("s")).select(key, "s.*")
+    j = j.groupBy("k", key, "cluster", "cluster_to").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
     own = F.col("cluster_to") == F.col("cluster")
     per = j.groupBy("k", key, "cluster").agg(
         F.max(F.when(own, F.col("dsum"))).alias("own_sum"),

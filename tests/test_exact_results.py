@@ -1,9 +1,11 @@
 """Hand-worked cases: exact ties and zeros, tables without customers, blocks of customers."""
 
 import datetime as dt
+import tracemalloc
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerlens.operators import approx, cleaning, clustering, features, reports
@@ -56,6 +58,16 @@ def test_silhouette_over_several_blocks(spark, monkeypatch):
         assert got[i] == pytest.approx((b - a) / max(a, b))
 
 
+def test_distances_of_two_blocks_are_not_held_at_once():
+    rng = np.random.default_rng(2)
+    anchors = pd.DataFrame({"customer_id": range(3000), **{z: rng.normal(size=3000) for z in clustering.Z}, "cluster_k2": rng.integers(0, 2, 3000)})
+    tracemalloc.start()
+    clustering._distance_sums([2], "customer_id")(anchors, anchors.add_prefix("to_"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3000 * 3000 * 8 / 4
+
+
 def test_segmentation_reads_the_current_table(spark, scratch):
     schema = "customer_id long, recency int, frequency long, monetary decimal(20,2), return_ratio double, avg_order_value double"
     for n in (10, 25):
