@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.features import whole_days
+from ledgerlens.operators.ranking import ordered_positions
 from ledgerlens.runtime import broadcast_if_small, freeze
 
 #: Products of one invoice that are paired with as many others in one group.
 BASKET_BLOCK = 500
+#: Pairs of products that a task holds before it counts them.
+PAIRS_AT_ONCE = 8_000_000
 
 
 def match_returns(lines: DataFrame) -> DataFrame:
@@ -51,17 +57,61 @@ def match_returns(lines: DataFrame) -> DataFrame:
     )
 
 
+def _count_pairs(batches):
+    """(a, b, together) of the numbers in ``left`` and ``right``, in portions of about :data:`PAIRS_AT_ONCE`.
+
+    Where ``alone``, both lists are the same sorted one, and each pair in it counts once.
+    """
+
+    def counted(keys: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.sort(np.concatenate(keys))
+        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        columns = [keys[starts] >> 32, keys[starts] & 0xFFFFFFFF, np.diff(np.append(starts, len(keys)))]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "together"])
+
+    held, size = [], 0
+    for batch in batches:
+        left, right = batch.column("left"), batch.column("right")
+        n, m = (pc.list_value_length(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in (left, right))
+        ones, others = (c.flatten().to_numpy(zero_copy_only=False) for c in (left, right))
+        group = np.repeat(np.arange(len(n)), n)
+        place = np.arange(len(ones)) - (np.cumsum(n) - n)[group]
+        end = np.cumsum(m)[group]
+        first = end - m[group] + np.where(batch.column("alone").to_numpy(zero_copy_only=False)[group], place + 1, 0)
+        partners = end - first
+        portion = np.cumsum(partners) // PAIRS_AT_ONCE
+        for rows in np.split(np.arange(len(ones)), np.flatnonzero(np.diff(portion)) + 1):
+            k = partners[rows]
+            a = np.repeat(ones[rows], k)
+            b = others[np.repeat(first[rows] - (np.cumsum(k) - k), k) + np.arange(k.sum())]
+            if len(a):
+                held.append(np.minimum(a, b) << 32 | np.maximum(a, b))
+                size += len(a)
+            if size >= PAIRS_AT_ONCE:
+                yield counted(held)
+                held, size = [], 0
+    if held:
+        yield counted(held)
+
+
 def pair_counts(baskets: DataFrame, block: int = BASKET_BLOCK) -> DataFrame:
     """(a, b, together): baskets that hold both products, a before b; rows (invoice, stock_code) are distinct.
 
-    Large baskets are dealt to blocks, and each pair of blocks is paired in a group of its own.
+    Products are numbered in the order of their codes, and tasks count pairs of numbers. Large
+    baskets are dealt to blocks, and each pair of blocks is paired by itself.
     """
+    codes = ordered_positions(freeze(baskets.select("stock_code").where("stock_code IS NOT NULL").distinct()), ["stock_code"])
+    numbers = broadcast_if_small(freeze(codes.select("stock_code", F.col("_pos").alias("number"))))
     sizes = baskets.groupBy("invoice").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    dealt = baskets.join(sizes, "invoice").withColumn("own", F.pmod(F.xxhash64("stock_code"), F.col("blocks")))
+    dealt = baskets.join(sizes, "invoice").join(numbers, "stock_code").withColumn("own", F.pmod(F.xxhash64("stock_code"), F.col("blocks")))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    left = dealt.select("invoice", F.col("own").alias("x"), F.col("other").alias("y"), F.col("stock_code").alias("a"))
-    right = dealt.select("invoice", F.col("other").alias("x"), F.col("own").alias("y"), F.col("stock_code").alias("b"))
-    return left.join(right, ["invoice", "x", "y"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("together"))
+    x, y = F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")
+    sides = [F.sort_array(F.collect_list(F.when(F.col("own") == F.col(c), F.col("number")))).alias(s) for c, s in (("x", "left"), ("y", "right"))]
+    groups = dealt.select("invoice", x, y, "own", "number").groupBy("invoice", "x", "y").agg(*sides)
+    pairs = groups.select((F.col("x") == F.col("y")).alias("alone"), "left", "right").mapInArrow(_count_pairs, "a long, b long, together long")
+    pairs = pairs.groupBy("a", "b").agg(F.sum("together").alias("together"))
+    first, second = numbers.toDF("code_a", "a"), numbers.toDF("code_b", "b")
+    return pairs.join(first, "a").join(second, "b").select(F.col("code_a").alias("a"), F.col("code_b").alias("b"), "together")
 
 
 def bought_together(sold: DataFrame, top: int = 10) -> DataFrame:

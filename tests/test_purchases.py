@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import purchases
@@ -60,6 +61,19 @@ def test_pairs_of_a_large_basket_are_all_counted(spark):
         assert {(r.a, r.b): r.together for r in purchases.pair_counts(df, block).collect()} == expected
 
 
+def test_tasks_count_pairs_in_portions(monkeypatch):
+    monkeypatch.setattr(purchases, "PAIRS_AT_ONCE", 10)
+    lists = [list(range(9)), [2, 5], [4], []]
+    batch = pa.RecordBatch.from_pydict({"alone": [True] * 4 + [False], "left": [*lists, [1, 8]], "right": [*lists, [3]]})
+    got = Counter()
+    for part in purchases._count_pairs([batch, batch]):
+        assert part.num_rows < 30
+        for r in part.to_pylist():
+            got[(r["a"], r["b"])] += r["together"]
+    once = Counter(pair for x in lists for pair in combinations(x, 2)) + Counter([(1, 3), (3, 8)])
+    assert got == once + once
+
+
 def test_companions_ties_and_shares(spark):
     sold = spark.createDataFrame(
         [("1", "A"), ("1", "A"), ("1", "B"), ("1", "C"), ("2", "A"), ("2", "C"), ("3", "D"), ("4", None), (None, "A")], "invoice string, stock_code string"
