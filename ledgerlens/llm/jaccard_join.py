@@ -13,12 +13,16 @@ components afterwards are compared pair by pair, and only across components. Lon
 are dealt out in pairs of blocks, and a bitmap of each set tells most pairs apart inside
 the task. A first pass links each set with the closest one of another component, so that
 few pairs are left for the second, which passes on all that may still link.
+
+The prefixes of all documents are the largest thing that is shuffled. They go in turns, each
+with its own share of the shingles, so that disks hold one share at a time.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +45,8 @@ BLOCK = 2_000
 PAIRS_AT_ONCE = 200_000
 #: Sets a task remembers in order not to repeat the prefix of an equal set.
 REMEMBERED = 500_000
+#: Shares of the prefix shingles that are shuffled one after another. Texts are read once for each.
+TURNS = 2
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
@@ -105,7 +111,9 @@ def _frequencies(measured: DataFrame) -> np.ndarray:
     return sum(np.frombuffer(zlib.decompress(r.counts), np.int64) for r in few)
 
 
-def _prefixes(percent: int, frequency: np.ndarray):
+def _prefixes(percent: int, frequency: np.ndarray, turn: int):
+    """The entries of each set's prefix whose shingles belong to this turn."""
+
     def run(batches):
         seen: set[int] = set()
         for batch in batches:
@@ -119,8 +127,9 @@ def _prefixes(percent: int, frequency: np.ndarray):
                 n = len(s)
                 keep = n - -(-percent * n // 100) + 1
                 rank = frequency[_bucket(s)]
-                order = np.lexsort((s, rank))[:keep]
-                parts.append((s[order].view(np.int64), np.full(keep, key), np.full(keep, n, np.int32), np.arange(keep, dtype=np.int32)))
+                first = s[np.lexsort((s, rank))[:keep]]
+                pos = np.flatnonzero(first % np.uint64(TURNS) == turn)
+                parts.append((first[pos].view(np.int64), np.full(len(pos), key), np.full(len(pos), n, np.int32), pos.astype(np.int32)))
             if parts:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], ["shingle", "key", "n", "pos"])
 
@@ -141,6 +150,15 @@ def _sets(batches):
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.int64())), pa.array(cells, pa.list_(pa.int32()))], ["key", "shingles", "cells"])
 
 
+def _shared(prefixes: DataFrame) -> DataFrame:
+    """Entries whose shingle is in several sets, each with the entry ``before`` it by size."""
+    listed = Window.partitionBy("shingle").orderBy("n", "key")
+    before = F.lag(F.struct("key", "n", "pos")).over(listed)
+    entries = prefixes.select("*", before.alias("before"), F.lead("key").over(listed).alias("after"))
+    entries = entries.where("before is not null or after is not null").drop("after")
+    return entries.where("before.key is null or before.key <> key")
+
+
 def _may_link(percent: int):
     """Length and positional filters for entries (n1, pos1) and (n2, pos2) of one shared shingle."""
     need = f"ceil({percent}D * (n1 + n2) / {100 + percent})"
@@ -349,14 +367,9 @@ def linked_rows(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = measured.where("counts IS NULL").select("doc_id", "n", "key")
     sized = members.where("n > 0")
 
-    prefixes = docs.mapInArrow(_prefixes(percent, frequency), "shingle long, key long, n int, pos int")
-    listed = Window.partitionBy("shingle").orderBy("n", "key")
-    before = F.lag(F.struct("key", "n", "pos")).over(listed)
-    shared = freeze(
-        prefixes.select("*", before.alias("before"), F.lead("key").over(listed).alias("after"))
-        .where("before is not null or after is not null")
-        .where("before.key is null or before.key <> key")
-    )
+    entry = "shingle long, key long, n int, pos int"
+    turns = [freeze(_shared(docs.mapInArrow(_prefixes(percent, frequency, turn), entry))) for turn in range(TURNS)]
+    shared = reduce(DataFrame.union, turns)
     close = shared.where("before is not null").select(
         F.least("key", "before.key").alias("a"), F.greatest("key", "before.key").alias("b"),
         F.col("n").alias("n1"), F.col("pos").alias("pos1"), F.col("before.n").alias("n2"), F.col("before.pos").alias("pos2"),
@@ -379,7 +392,7 @@ def linked_rows(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         if not more.isEmpty():
             pairs, links = pairs.union(rest), links.union(more)
             joined = components(links)
-    release(shared, bitmaps)
+    release(*turns, bitmaps)
 
     first = sized.groupBy("key").agg(F.min(_first()).alias("first"))
     grouped = first.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))

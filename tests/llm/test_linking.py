@@ -3,6 +3,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +83,21 @@ def test_long_texts_on_both_sides_of_the_limit(spark):
     assert {tuple(r) for r in jaccard_join.similar_documents(df).collect()} == brute_force(docs)
 
 
+def test_prefixes_are_shuffled_in_shares():
+    """Each share holds about as many entries, and together they are the whole prefixes."""
+    texts = [" ".join(f"w{d * 1000 + i}" for i in range(404)) for d in range(20)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(20)), pa.array(texts)], ["doc_id", "text"])
+    frequency = np.zeros(jaccard_join.FREQUENCY_BUCKETS, np.int64)
+    shares = []
+    for turn in range(jaccard_join.TURNS):
+        found = pa.Table.from_batches(jaccard_join._prefixes(75, frequency, turn)([batch]))
+        shares.append(set(zip(found["key"].to_pylist(), found["pos"].to_pylist())))
+    whole = set.union(*shares)
+    assert len(whole) == sum(map(len, shares)) == 20 * 101
+    assert {pos for _, pos in whole} == set(range(101))
+    assert max(map(len, shares)) < 0.6 * len(whole)
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.similar_documents(empty).count() == 0
