@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import jaccard_join, packing, pseudonyms, toxicity
 from ledgerlens.llm.queries import pseudonym_key
-from ledgerlens.runtime import freeze
+from ledgerlens.runtime import freeze, hand_over_few_texts
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold and those without text; without usable labels, all."""
+    hand_over_few_texts(spark)
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     kept = model.score(docs, name="_toxicity").where(F.col("_toxicity") < model.threshold)
     return kept.drop("_toxicity")
@@ -24,17 +25,20 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near copies, that with the smallest id, and all others."""
+    hand_over_few_texts(spark)
     return jaccard_join.without_near_copies(docs)
 
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Personal data and credentials replaced within their formats."""
+    hand_over_few_texts(spark)
     changed = pseudonyms.pseudonymize(docs, pseudonym_key(spark))
     return changed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents in windows of up to 4,096 tokens."""
+    hand_over_few_texts(spark)
     return packing.pack_documents(docs)
 
 

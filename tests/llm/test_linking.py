@@ -98,6 +98,25 @@ def test_prefixes_are_shuffled_in_shares():
     assert max(map(len, shares)) < 0.6 * len(whole)
 
 
+def test_pipeline_hands_few_texts_to_python_at_once(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'a text' AS text").coalesce(1)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    try:
+        changed = corpus_pipeline.with_pseudonyms(spark, docs, "")
+        assert [r.n for r in changed.mapInArrow(sizes, "n long").collect()] == [1000] * 3
+        spark.conf.set(setting, 500)  # a smaller setting stays
+        corpus_pipeline.with_pseudonyms(spark, docs, "")
+        assert spark.conf.get(setting) == "500"
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.similar_documents(empty).count() == 0
