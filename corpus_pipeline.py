@@ -14,6 +14,9 @@ from ledgerlens.llm import jaccard_join, packing, pseudonyms, toxicity
 from ledgerlens.llm.queries import pseudonym_key
 from ledgerlens.runtime import freeze, hand_over_few_texts
 
+#: Words whose token ids a worker keeps, few because the stages before have filled the executors' memory.
+REMEMBERED_WORDS = 100_000
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold and those without text; without usable labels, all."""
@@ -39,7 +42,7 @@ def with_pseudonyms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents in windows of up to 4,096 tokens."""
     hand_over_few_texts(spark)
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, remembered=REMEMBERED_WORDS)
 
 
 STAGES = [

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tokens import vocabulary_path, word_encoder
+from ledgerlens.llm.tokens import REMEMBERED, vocabulary_path, word_encoder
 
 CONTEXT = 4096
 #: The shortest tier; it holds all documents up to this length, several to a window.
@@ -93,11 +93,14 @@ def steps(windows: list[list[tuple[int, int, int]]], per_step: int = WINDOWS_PER
     return out
 
 
-def _pack(path: str, context: int):
+def _pack(path: str, context: int, remembered: int):
     def run(batches):
         from pyspark import TaskContext
 
-        encoder = word_encoder(path)
+        # what earlier tasks of this worker no longer use goes back to the system
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        encoder = word_encoder(path, remembered)
         end = END_ID.to_bytes(4, "little")
         next_id = next_step = TaskContext.get().partitionId() << 33
         docs: list[int] = []
@@ -135,11 +138,13 @@ def _pack(path: str, context: int):
     return run
 
 
-def pack_documents(docs: DataFrame, vocabulary: str | None = None, context: int = CONTEXT) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str | None = None, context: int = CONTEXT, remembered: int = REMEMBERED) -> DataFrame:
     """One row for each piece of a document of (doc_id, text), with its place in a window.
 
     A document's tokens are its text's ids and an end id; a null or empty text has the end
     id alone. Other columns are ignored, repeated rows are packed as often as they occur, and
     an empty table gives an empty result. ``sequence_id`` depends on how the input is split.
+    Workers remember the ids of at most ``remembered`` words: fewer take less memory and more time.
     """
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_pack(vocabulary_path(vocabulary), context), SCHEMA)
+    pack = _pack(vocabulary_path(vocabulary), context, remembered)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, SCHEMA)

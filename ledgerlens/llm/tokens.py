@@ -11,9 +11,10 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 VOCABULARY = "word_bpe_49k.json"
-#: Parts a worker remembers before it starts afresh.
+#: Parts a worker remembers before it forgets the later half.
 REMEMBERED = 1_000_000
 _STOP = re.compile(rb"[.,](?<=[a-z][.,])[.,]*(?=\s|\Z)")
 
@@ -26,12 +27,13 @@ def vocabulary_path(path: str | None = None) -> str:
 class WordEncoder:
     """Little-endian unsigned 32-bit ids of texts."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         # Spark already runs a task on every core, so the tokenizer needs no threads of its own
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.remembered = remembered
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
@@ -45,15 +47,16 @@ class WordEncoder:
             return b"".join([known[p] for p in parts])
         except KeyError:
             missing = list(set(parts).difference(known))
-        if len(known) + len(missing) > REMEMBERED:
-            known.clear()
-            missing = list(set(parts))
+        if len(known) + len(missing) > self.remembered:
+            # parts met early are the frequent ones
+            known = self.known = dict(islice(known.items(), self.remembered // 2))
+            missing = list(set(parts).difference(known))
         found = self.tokenizer.encode_batch_fast([p.decode() for p in missing], add_special_tokens=False)
         known.update(zip(missing, [array("I", f.ids).tobytes() for f in found]))
         return b"".join([known[p] for p in parts])
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, remembered: int = REMEMBERED) -> WordEncoder:
     """The worker's encoder for a vocabulary; its memory lasts from task to task."""
-    return WordEncoder(path)
+    return WordEncoder(path, remembered)

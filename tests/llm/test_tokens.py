@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import packing, piece_scan, queries, token_matrices
-from ledgerlens.llm.tokens import vocabulary_path
+from ledgerlens.llm.tokens import WordEncoder, vocabulary_path
 
 # made-up texts with odd spacing, scripts and symbols
 TEXTS = ["It's  a\ttest\n\nof 123 things", "", None, "naïve ÉCOLE 你好 👩‍💻", "don't<|endoftext|>stop", "a" * 300, "x y z\r\nq", " ", "é ▁"]
@@ -130,3 +130,12 @@ def test_whole_tables_and_empty_ones(spark, data_dir):
     assert packing.pack_documents(docs).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
     for make in (packing.pack_documents, token_matrices.token_matrices, piece_scan.encode_pieces):
         assert make(docs.limit(0)).count() == 0
+
+
+def test_an_encoder_remembers_a_bounded_number_of_words():
+    # made-up words: two in every text, the others in one
+    texts = [f"the price word{i} other{i}" for i in range(200)]
+    small, whole = WordEncoder(vocabulary_path(), 20), Tokenizer.from_file(vocabulary_path())
+    for text in texts:
+        assert np.frombuffer(small.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert len(small.known) <= 20 and {b"the", b"price"} <= small.known.keys()
