@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.calendar import add_calendar_parts
 from ledgerlens.functions.money import PRICE_TYPE, REVENUE_TYPE, line_revenue, to_cents
 from ledgerlens.functions.text import strip_text
+from ledgerlens.runtime import shuffle_partitions
 from ledgerlens.sources.ledger import BASE_COLUMNS, RAW_COLUMNS, normalize_columns
 
 ANALYSIS_COLUMNS = RAW_COLUMNS + ["revenue", "year", "month", "day", "hour", "day_of_week", "date"]
@@ -84,14 +85,23 @@ def drop_invalid_cancellations(df: DataFrame) -> DataFrame:
 INVOICE_COLUMNS = ["invoice", "invoice_date", "country"]
 
 
-def drop_duplicate_lines(df: DataFrame) -> DataFrame:
+#: Lines that one task compares, about, in tables of a known size.
+LINES_PER_TASK = 1_000_000
+
+
+def drop_duplicate_lines(df: DataFrame, lines: int = 0) -> DataFrame:
     """Keep one copy of each group of lines equal in every column, nulls equal.
 
     Lines are dealt by invoice before they are compared. A task then remembers the lines of its
     own invoices only, not those of a whole part of the input, and the lines of an invoice,
-    much alike, are compressed together on their way.
+    much alike, are compressed together on their way. Where ``lines``, the size of ``df``, is
+    too much for the session's number of shuffle partitions, there are more tasks, not larger ones.
     """
-    return df.repartition(*[c for c in INVOICE_COLUMNS if c in df.columns] or df.columns).dropDuplicates()
+    by = [c for c in INVOICE_COLUMNS if c in df.columns] or df.columns
+    tasks = -(-lines // LINES_PER_TASK)
+    # Spark joins small partitions only where no number is given
+    dealt = df.repartition(tasks, *by) if tasks > shuffle_partitions(df.sparkSession) else df.repartition(*by)
+    return dealt.dropDuplicates()
 
 
 def drop_non_products(df: DataFrame, codes=NON_PRODUCT_CODES, keywords=NON_PRODUCT_KEYWORDS) -> DataFrame:
@@ -117,14 +127,14 @@ def _nan_to_null(c: str) -> Column:
     return F.when(~F.isnan(F.col(c)), F.col(c))
 
 
-def analysis_lines(raw: DataFrame) -> DataFrame:
+def analysis_lines(raw: DataFrame, lines: int = 0) -> DataFrame:
     """Raw lines -> analysis ledger (guests included) with revenue and calendar parts.
 
-    One shuffle, by invoice, for the duplicate removal.
+    One shuffle, by invoice, for the duplicate removal. ``lines`` is the size of ``raw``, if known.
     """
     df = normalize_columns(raw).select(*RAW_COLUMNS)
     df = df.withColumn("customer_id", _nan_to_null("customer_id"))
-    df = drop_duplicate_lines(drop_invalid_cancellations(drop_zero_price(strip_descriptions(df))))
+    df = drop_duplicate_lines(drop_invalid_cancellations(drop_zero_price(strip_descriptions(df))), lines)
     df = df.withColumn("customer_id", F.col("customer_id").cast("bigint"))
     df = df.withColumn("revenue", line_revenue())
     return add_calendar_parts(df).select(*ANALYSIS_COLUMNS)

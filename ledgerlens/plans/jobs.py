@@ -18,9 +18,9 @@ from ledgerlens.sources.ledger import read_ledger_csv
 from ledgerlens.sources.sinks import export_csv, parquet_ref, publish, publish_query, write_table
 
 
-def cleaning_job(spark: SparkSession, raw: DataFrame, root: str) -> dict:
-    """Raw lines -> analysis table (by year) -> base table (11 columns) -> gzipped base CSV export."""
-    analysis_path = write_table(cleaning.analysis_lines(raw), os.path.join(root, "analysis"), ["year"])
+def cleaning_job(spark: SparkSession, raw: DataFrame, root: str, lines: int = 0) -> dict:
+    """Raw lines (``lines`` of them, if known) -> analysis table (by year) -> base table (11 columns) -> gzipped base CSV export."""
+    analysis_path = write_table(cleaning.analysis_lines(raw, lines), os.path.join(root, "analysis"), ["year"])
     analysis = spark.read.parquet(analysis_path).select(*cleaning.ANALYSIS_COLUMNS)
     base_path = write_table(cleaning.base_ledger(analysis), os.path.join(root, "base"))
     base = spark.read.parquet(base_path)
@@ -63,9 +63,9 @@ def publish_features(spark: SparkSession, base_path: str, root: str, run_checks:
     return result
 
 
-def feature_job(spark: SparkSession, raw: DataFrame, root: str, run_checks: bool = True) -> dict:
-    """Raw lines -> cleaned base ledger -> checked and published customer features."""
-    cleaned = cleaning_job(spark, raw, os.path.join(root, "clean"))
+def feature_job(spark: SparkSession, raw: DataFrame, root: str, run_checks: bool = True, lines: int = 0) -> dict:
+    """Raw lines (``lines`` of them, if known) -> cleaned base ledger -> checked and published customer features."""
+    cleaned = cleaning_job(spark, raw, os.path.join(root, "clean"), lines)
     return publish_features(spark, cleaned["base_path"], root, run_checks)
 
 

@@ -35,7 +35,8 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.analysis_lines(raw_lines(spark, data_dir))
+    raw = raw_lines(spark, data_dir)
+    return cleaning.analysis_lines(raw, raw.count())  # Parquet files know their number of rows
 
 
 def _customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,7 +358,8 @@ def customer_rfm_features(spark, data_dir):
     from ledgerlens.plans.jobs import feature_job
     from ledgerlens.runtime import work_folder
 
-    out = feature_job(spark, raw_lines(spark, data_dir), work_folder(spark, "features"))
+    raw = raw_lines(spark, data_dir)
+    out = feature_job(spark, raw, work_folder(spark, "features"), lines=raw.count())
     return out["features"]
 
 
@@ -441,7 +443,8 @@ def clean_ledger(spark, data_dir):
     from ledgerlens.plans.jobs import cleaning_job
     from ledgerlens.runtime import work_folder
 
-    out = cleaning_job(spark, raw_lines(spark, data_dir), work_folder(spark, "clean"))
+    raw = raw_lines(spark, data_dir)
+    out = cleaning_job(spark, raw, work_folder(spark, "clean"), raw.count())
     return out["base"]
 
 
@@ -592,7 +595,7 @@ def country_revenue_share(spark, data_dir):
 def ledger_summary(spark, data_dir):
     """One-row summary of the ledger before and after cleaning."""
     raw = raw_lines(spark, data_dir)
-    analysis = freeze(cleaning.analysis_lines(raw))
+    analysis = freeze(cleaning.analysis_lines(raw, raw.count()))
     return reports.ledger_summary(raw, analysis, cleaning.base_ledger(analysis))
 
 

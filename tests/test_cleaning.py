@@ -20,3 +20,13 @@ def test_lines_of_an_invoice_are_compared_in_one_task(spark):
 def test_duplicates_of_any_columns(spark):
     rows = spark.createDataFrame([(1, None), (1, None), (2, "a")], "n int, text string")
     assert sorted(map(tuple, cleaning.drop_duplicate_lines(rows).collect())) == [(1, None), (2, "a")]
+
+
+def test_large_ledgers_are_compared_by_more_tasks(spark, monkeypatch):
+    # made up for the test: 600 lines, every one twice
+    rows = [(f"{i % 60}", f"{i % 600}") for i in range(1200)]
+    lines = spark.createDataFrame(rows, "invoice string, stock_code string")
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 60)
+    kept = cleaning.drop_duplicate_lines(lines, 1200)
+    assert kept.rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, kept.collect())) == sorted(set(rows))
